@@ -32,3 +32,17 @@ def pct(num: Column, den: Column) -> Column:
 def money(col: Column) -> Column:
     """Round money half up to a whole number."""
     return F.round(col, 0)
+
+
+def pct_half_up_sql(num: str, den: str, places: int = 1) -> str:
+    """DuckDB text of ``pct_half_up`` (exact integer arithmetic)."""
+    scale = 10**places
+    return (
+        f"CASE WHEN ({den}) > 0 THEN CAST((CAST({num} AS BIGINT) * {200 * scale} + ({den})) // (2 * ({den})) AS DOUBLE)"
+        f" / {scale} END"
+    )
+
+
+def pct_sql(num: str, den: str) -> str:
+    """DuckDB text of ``pct`` (unrounded, NULL for a zero denominator)."""
+    return f"CASE WHEN ({den}) > 0 THEN CAST({num} AS DOUBLE) * 100.0 / ({den}) END"

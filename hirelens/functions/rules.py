@@ -27,14 +27,10 @@ class Rule:
 def load_rules(rules: DataFrame) -> dict[str, list[Rule]]:
     """Read a ``(rule_id, rule_kind, rule_pos, label, keyword)`` table into
     ordered rule lists per kind. Ties on position keep ``rule_id`` order."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_RULES} are supported")
-    rows = (
-        rules.select("rule_id", "rule_kind", "rule_pos", "label", "keyword")
-        .orderBy("rule_kind", "rule_pos", "rule_id")
-        .collect()
-    )
+    rows = rules.select("rule_id", "rule_kind", "rule_pos", "label", "keyword").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"rule table has more than {MAX_RULES} rows")
+    rows.sort(key=lambda r: (r["rule_kind"], r["rule_pos"], r["rule_id"]))
     out: dict[str, list[Rule]] = {}
     for r in rows:
         kind = out.setdefault(r["rule_kind"], [])

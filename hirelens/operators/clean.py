@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from hirelens import schemas
 from hirelens.functions import rules as R
 from hirelens.functions.ids import DEFAULT_BUCKET_WIDTH, number_rows
-from hirelens.functions.text import NULL_TOKENS, empty_to_null, null_if_token, strip_space
+from hirelens.functions.text import NULL_TOKENS, WHITE_SPACE, empty_to_null, null_if_token, strip_space
 
 STRIPPED = ("job_title", "company", "location", "description")
 DEDUP_KEYS = ("job_title", "company", "location")
@@ -180,3 +180,87 @@ def clean_postings(
         .transform(normalize_salaries)
     )
     return conform_postings(enriched)
+
+
+def _sql_string_list(values: Sequence[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_chars(chars: str) -> str:
+    return " || ".join(f"chr({ord(c)})" for c in chars)
+
+
+def _sql_null_token(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_sql_string_list(NULL_TOKENS)}) THEN NULL ELSE {col} END AS {col}"
+
+
+def _sql_strip(col: str) -> str:
+    return f"nullif(trim({col}, {_sql_chars(WHITE_SPACE)}), 'nan') AS {col}"
+
+
+_RAW_TEXT = ("job_title", "company", "location", "salary_text", "seniority", "description", "date_posted", "url", "source")
+
+# Reference SQL (DuckDB, tables as views by name) for the cleaned postings:
+# common table expressions ending in ``postings``. Reports build on it.
+CLEAN_POSTINGS_CTES = f"""
+raw_tokens AS (
+  SELECT src_seq, {", ".join(_sql_null_token(c) for c in _RAW_TEXT)}, salary_min, salary_max
+  FROM raw_postings
+),
+raw_stripped AS (
+  SELECT src_seq, {", ".join(_sql_strip(c) for c in STRIPPED)},
+         salary_text, seniority, date_posted, url, source, salary_min, salary_max
+  FROM raw_tokens
+),
+survivors AS (
+  SELECT min(src_seq) AS src_seq FROM raw_stripped GROUP BY job_title, company, location
+),
+numbered AS (
+  SELECT r.*, row_number() OVER (ORDER BY r.src_seq) AS job_id
+  FROM raw_stripped r JOIN survivors s ON r.src_seq = s.src_seq
+),
+rule_hits AS (
+  SELECT n.job_id, m.rule_kind, arg_min(m.label, m.rule_pos * 100000000 + m.rule_id) AS label
+  FROM numbered n JOIN match_rules m
+    ON (m.rule_kind IN ('category', 'seniority') AND contains(lower(n.job_title), m.keyword))
+    OR (m.rule_kind = 'city' AND contains(lower(n.location), m.keyword))
+  GROUP BY n.job_id, m.rule_kind
+),
+postings AS (
+  SELECT
+    CAST(n.job_id AS BIGINT) AS job_id,
+    nullif(n.job_title, '') AS job_title,
+    coalesce(cat.label, 'Other') AS job_category,
+    nullif(n.company, '') AS company,
+    nullif(n.location, '') AS location,
+    CASE WHEN n.location IS NULL THEN 'Unknown' ELSE coalesce(city.label, 'Other') END AS city,
+    CASE WHEN contains(lower(coalesce(n.location, '')), 'remote') THEN 'Remote'
+         WHEN contains(lower(coalesce(n.location, '')), 'hybrid') THEN 'Hybrid'
+         ELSE 'On-site' END AS work_model,
+    nullif(CASE WHEN n.seniority IS NULL OR n.seniority = '' THEN coalesce(sen.label, 'Not Specified')
+                ELSE n.seniority END, '') AS seniority,
+    CAST(n.salary_min AS DOUBLE) AS salary_min,
+    CAST(n.salary_max AS DOUBLE) AS salary_max,
+    CAST(coalesce((n.salary_min + n.salary_max) / 2, n.salary_min, n.salary_max) AS DOUBLE) AS salary_avg,
+    nullif(n.salary_text, '') AS salary_text,
+    nullif(n.description, '') AS description,
+    CASE WHEN regexp_full_match(n.date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(n.date_posted, '%Y-%m-%d') AS DATE) END AS date_posted,
+    nullif(n.url, '') AS url,
+    nullif(n.source, '') AS source
+  FROM numbered n
+  LEFT JOIN rule_hits cat ON cat.job_id = n.job_id AND cat.rule_kind = 'category'
+  LEFT JOIN rule_hits city ON city.job_id = n.job_id AND city.rule_kind = 'city'
+  LEFT JOIN rule_hits sen ON sen.job_id = n.job_id AND sen.rule_kind = 'seniority'
+)"""
+
+CLEAN_POSTINGS_SQL = "WITH " + CLEAN_POSTINGS_CTES + "\nSELECT * FROM postings"
+
+
+def star_sql(select: str, *ctes: str) -> str:
+    """Reference SQL over the cleaned postings and tagged skills CTEs, plus
+    further named ``ctes``."""
+    from hirelens.operators.skills import TAG_SKILLS_CTES
+
+    extra = "".join(",\n" + c.strip() for c in ctes)
+    return "WITH " + CLEAN_POSTINGS_CTES + "," + TAG_SKILLS_CTES + extra + "\n" + select

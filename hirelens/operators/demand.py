@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import pct_half_up
+from hirelens.functions.numbers import pct_half_up, pct_half_up_sql
+from hirelens.operators.clean import star_sql
 
 
 def skill_counts(tags: DataFrame) -> DataFrame:
@@ -190,3 +191,89 @@ def skill_cooccurrence(bridge: DataFrame, dim: DataFrame, overall: DataFrame, k:
     return grid.join(counted, ["i", "j"], "left").select(
         "skill_a", "skill_b", F.coalesce(F.col("postings"), F.lit(0)).cast("long").alias("postings")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the cleaned postings and
+# tagged skills CTEs. Tests compare each report with its SQL.
+TOTAL_POSTINGS_SQL = "(SELECT count(*) FROM postings)"
+OVERALL_CTE = f"""overall AS (
+  SELECT skill_name, skill_category, count(*) AS job_count,
+         {pct_half_up_sql("count(*)", TOTAL_POSTINGS_SQL)} AS pct
+  FROM tags GROUP BY skill_name, skill_category
+)"""
+
+
+def top_skills_cte(k: int) -> str:
+    return f"top AS (SELECT skill_name FROM overall ORDER BY job_count DESC, skill_name LIMIT {k})"
+
+
+SKILL_DEMAND_SQL = star_sql(
+    f"""SELECT skill_name, skill_category, count(*) AS job_count,
+       {pct_half_up_sql("count(*)", "(SELECT count(DISTINCT job_id) FROM tags)")} AS pct_of_jobs
+FROM tags GROUP BY skill_name, skill_category"""
+)
+
+SKILL_DEMAND_OVERALL_SQL = star_sql("SELECT * FROM overall", OVERALL_CTE)
+
+TOP_SKILLS_SQL = star_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY job_count DESC, skill_name) AS INTEGER) AS rank,
+       skill_name, skill_category, job_count, pct
+FROM overall QUALIFY rank <= 10""",
+    OVERALL_CTE,
+)
+
+SKILL_CATEGORY_TOTALS_SQL = star_sql(
+    """SELECT skill_category, count(*) AS total_mentions, count(DISTINCT skill_name) AS unique_skills
+FROM tags GROUP BY skill_category"""
+)
+
+SKILL_HIERARCHY_SQL = star_sql(
+    """SELECT 'skill' AS level, skill_category, skill_name, count(*) AS mentions
+FROM tags GROUP BY skill_category, skill_name
+UNION ALL
+SELECT 'category', skill_category, NULL, count(*) FROM tags GROUP BY skill_category"""
+)
+
+SKILL_STATS_SELECT = f"""SELECT d.skill_id, d.skill_name, d.skill_category, count(t.job_id) AS job_count,
+       {pct_half_up_sql("count(t.job_id)", TOTAL_POSTINGS_SQL)} AS pct_of_jobs,
+       round(avg(p.salary_avg)) AS avg_salary_for_skill
+FROM dim d LEFT JOIN tags t ON t.skill_id = d.skill_id LEFT JOIN postings p ON p.job_id = t.job_id
+GROUP BY d.skill_id, d.skill_name, d.skill_category"""
+
+SKILL_STATS_SQL = star_sql(SKILL_STATS_SELECT)
+
+SKILL_CATEGORY_MATRIX_SQL = star_sql(
+    f"""SELECT g.skill_name, g.job_category, {pct_half_up_sql("coalesce(c.cnt, 0)", "z.n")} AS pct
+FROM grid g LEFT JOIN cells c ON c.skill_name = g.skill_name AND c.job_category = g.job_category
+JOIN cat_sizes z ON z.job_category = g.job_category""",
+    OVERALL_CTE,
+    top_skills_cte(15),
+    "cat_sizes AS (SELECT job_category, count(*) AS n FROM postings GROUP BY job_category)",
+    """main AS (
+  SELECT job_category FROM (SELECT * FROM cat_sizes ORDER BY n DESC, job_category LIMIT 5)
+  WHERE job_category <> 'Other'
+)""",
+    """cells AS (
+  SELECT t.skill_name, p.job_category, count(*) AS cnt
+  FROM tags t JOIN postings p ON p.job_id = t.job_id
+  WHERE t.skill_name IN (SELECT skill_name FROM top) AND p.job_category IN (SELECT job_category FROM main)
+  GROUP BY t.skill_name, p.job_category
+)""",
+    """grid AS (
+  SELECT s.skill_name, c.job_category
+  FROM (SELECT DISTINCT skill_name FROM cells) s, (SELECT DISTINCT job_category FROM cells) c
+)""",
+)
+
+SKILL_COOCCURRENCE_SQL = star_sql(
+    """SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, CAST(coalesce(co.n, 0) AS BIGINT) AS postings
+FROM top a CROSS JOIN top b LEFT JOIN co ON co.skill_a = a.skill_name AND co.skill_b = b.skill_name""",
+    OVERALL_CTE,
+    top_skills_cte(10),
+    "top_tags AS (SELECT job_id, skill_name FROM tags WHERE skill_name IN (SELECT skill_name FROM top))",
+    """co AS (
+  SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*) AS n
+  FROM top_tags a JOIN top_tags b ON a.job_id = b.job_id AND a.skill_name <> b.skill_name
+  GROUP BY a.skill_name, b.skill_name
+)""",
+)

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import pct, pct_half_up
-from hirelens.operators.demand import demand_order
+from hirelens.functions.numbers import pct, pct_half_up, pct_half_up_sql, pct_sql
+from hirelens.operators.clean import star_sql
+from hirelens.operators.demand import OVERALL_CTE, SKILL_STATS_SELECT, demand_order
 
 HAVE = "✅ You Have"
 GAP = "❌ Gap"
@@ -198,3 +199,95 @@ def top_skill_coverage(overall: DataFrame, profiles: DataFrame, k: int = 25) ->
         "pct",
         F.when(F.col("held"), F.lit(HAVE)).otherwise(F.lit(GAP)).alias("status"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the cleaned postings and
+# tagged skills CTEs and the candidate_profiles table.
+HELD_CTE = "held AS (SELECT DISTINCT profile_id, skill_name FROM candidate_profiles WHERE skill_name IS NOT NULL)"
+PROFILE_IDS_CTE = "pids AS (SELECT DISTINCT profile_id FROM candidate_profiles)"
+PER_PROFILE_CTE = """per_profile AS (
+  SELECT i.profile_id, o.skill_name, o.job_count, o.pct, h.skill_name IS NOT NULL AS held
+  FROM pids i CROSS JOIN overall o
+  LEFT JOIN held h ON h.profile_id = i.profile_id AND h.skill_name = o.skill_name
+)"""
+
+PROFILE_FIT_SCORE_SQL = star_sql(
+    f"""SELECT i.profile_id, (SELECT count(*) FROM dim) AS demanded_skills,
+       count(d.skill_name) AS held_skills,
+       {pct_sql("count(d.skill_name)", "(SELECT count(*) FROM dim)")} AS fit_score
+FROM pids i LEFT JOIN held h ON h.profile_id = i.profile_id LEFT JOIN dim d ON d.skill_name = h.skill_name
+GROUP BY i.profile_id""",
+    HELD_CTE,
+    PROFILE_IDS_CTE,
+)
+
+PROFILE_OVERLAP_SQL = star_sql(
+    "SELECT profile_id, skill_name FROM held WHERE skill_name IN (SELECT skill_name FROM dim)", HELD_CTE
+)
+
+QUALIFICATION_CTES = (
+    HELD_CTE,
+    PROFILE_IDS_CTE,
+    """required AS (
+  SELECT p.job_id, p.job_category, count(t.skill_id) AS n FROM postings p LEFT JOIN tags t ON t.job_id = p.job_id
+  GROUP BY p.job_id, p.job_category
+)""",
+    """matched AS (
+  SELECT h.profile_id, t.job_id, count(*) AS n FROM tags t JOIN held h ON h.skill_name = t.skill_name
+  GROUP BY h.profile_id, t.job_id
+)""",
+    f"""qualified AS (
+  SELECT i.profile_id, r.job_id, r.job_category, r.n AS required_skills, coalesce(m.n, 0) AS matched_skills,
+         r.n = 0 OR coalesce(m.n, 0) / r.n >= {DEFAULT_THRESHOLD} AS qualifies
+  FROM pids i CROSS JOIN required r LEFT JOIN matched m ON m.profile_id = i.profile_id AND m.job_id = r.job_id
+)""",
+)
+
+POSTING_QUALIFICATION_SQL = star_sql(
+    "SELECT profile_id, job_id, required_skills, matched_skills, qualifies FROM qualified", *QUALIFICATION_CTES
+)
+
+QUALIFICATION_BY_CATEGORY_SQL = star_sql(
+    f"""SELECT profile_id, job_category, count(*) AS total, count_if(qualifies) AS qualifies,
+       {pct_half_up_sql("count_if(qualifies)", "count(*)")} AS fit_pct
+FROM qualified GROUP BY profile_id, job_category""",
+    *QUALIFICATION_CTES,
+)
+
+SKILL_FIT_SQL = star_sql(
+    f"""SELECT s.*, CASE WHEN h.skill_name IS NULL THEN 'No' ELSE 'Yes' END AS you_have,
+       CASE WHEN h.skill_name IS NULL THEN '{GAP}' ELSE '{HAVE}' END AS status
+FROM stats s LEFT JOIN (SELECT skill_name FROM held WHERE profile_id = 9001) h ON h.skill_name = s.skill_name""",
+    f"stats AS ({SKILL_STATS_SELECT})",
+    HELD_CTE,
+)
+
+
+def _ranked_per_profile_sql(where: str, k: int) -> str:
+    return star_sql(
+        f"""SELECT profile_id,
+       CAST(row_number() OVER (PARTITION BY profile_id ORDER BY job_count DESC, skill_name) AS INTEGER) AS rank,
+       skill_name, job_count, pct
+FROM per_profile WHERE {where} QUALIFY rank <= {k}""",
+        OVERALL_CTE,
+        HELD_CTE,
+        PROFILE_IDS_CTE,
+        PER_PROFILE_CTE,
+    )
+
+
+OWNED_SKILLS_SQL = _ranked_per_profile_sql("held", 15)
+SKILL_GAPS_SQL = _ranked_per_profile_sql("NOT held", 15)
+
+TOP_SKILL_COVERAGE_SQL = star_sql(
+    f"""SELECT i.profile_id, t.rank, t.skill_name, t.job_count, t.pct,
+       CASE WHEN h.skill_name IS NULL THEN '{GAP}' ELSE '{HAVE}' END AS status
+FROM pids i CROSS JOIN top25 t LEFT JOIN held h ON h.profile_id = i.profile_id AND h.skill_name = t.skill_name""",
+    OVERALL_CTE,
+    HELD_CTE,
+    PROFILE_IDS_CTE,
+    """top25 AS (
+  SELECT CAST(row_number() OVER (ORDER BY job_count DESC, skill_name) AS INTEGER) AS rank, *
+  FROM overall QUALIFY rank <= 25
+)""",
+)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import money, pct, pct_half_up
+from hirelens.functions.numbers import money, pct, pct_half_up, pct_half_up_sql, pct_sql
+from hirelens.operators.clean import star_sql
 
 # Employer tiers by number of postings: (order, label, lowest count); the top
 # tier is open-ended.
@@ -200,3 +201,100 @@ def modal_values(postings: DataFrame, attributes=MODAL_ATTRIBUTES) -> DataFrame:
         F.col("b.value").alias("value"),
         F.coalesce(F.col("b.count"), F.lit(0)).cast("long").alias("count"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the cleaned postings and
+# tagged skills CTEs. Tests compare each report with its SQL.
+def _most_frequent_sql(col: str, where: str = "") -> str:
+    cond = f"WHERE {col} IS NOT NULL" + (f" AND {where}" if where else "")
+    return f"(SELECT {col} FROM postings {cond} GROUP BY {col} ORDER BY count(*) DESC, {col} LIMIT 1)"
+
+
+SUMMARY_STATS_SQL = star_sql(
+    f"""SELECT count(*) AS total_jobs, count(DISTINCT company) AS total_companies,
+       count(DISTINCT city) AS total_cities, round(avg(salary_avg)) AS avg_salary,
+       round(quantile_cont(salary_avg, 0.5)) AS median_salary, round(min(salary_avg)) AS min_salary,
+       round(max(salary_avg)) AS max_salary,
+       {_most_frequent_sql("job_category")} AS top_category, {_most_frequent_sql("city")} AS top_city
+FROM postings WHERE salary_avg IS NOT NULL"""
+)
+
+MARKET_OVERVIEW_SQL = star_sql(
+    f"""SELECT count(*) AS total_jobs, count(DISTINCT company) AS total_companies,
+       avg(salary_avg) AS avg_salary, quantile_cont(salary_avg, 0.5) AS median_salary,
+       {pct_sql("count(salary_avg)", "count(*)")} AS pct_with_salary,
+       {_most_frequent_sql("job_category")} AS top_category
+FROM postings"""
+)
+
+CATEGORY_SHARE_SQL = star_sql(
+    f"""SELECT job_category, count(*) AS job_count,
+       {pct_half_up_sql("count(*)", "(SELECT count(*) FROM postings)")} AS pct
+FROM postings GROUP BY job_category"""
+)
+
+ATTRIBUTE_DISTRIBUTION_SQL = star_sql(
+    "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS attribute, {a} AS value, count(*) AS count FROM postings WHERE {a} IS NOT NULL GROUP BY {a}"
+        for a in DISTRIBUTION_ATTRIBUTES
+    )
+    + "\nUNION ALL\nSELECT 'skill_category', skill_category, count(*) FROM dim"
+    " WHERE skill_category IS NOT NULL GROUP BY skill_category"
+)
+
+COVERAGE_PROFILE_SQL = star_sql(
+    f"""SELECT (SELECT count(*) FROM raw_postings) AS raw_rows, count(*) AS postings,
+       (SELECT count(*) FROM raw_postings) - count(*) AS duplicates_removed,
+       (SELECT count(*) FROM dim) AS skills, (SELECT count(*) FROM tags) AS pairs,
+       min(date_posted) AS first_date, max(date_posted) AS last_date,
+       {pct_sql("count(salary_avg)", "count(*)")} AS pct_with_salary,
+       {pct_sql("count(description)", "count(*)")} AS pct_with_description
+FROM postings"""
+)
+
+EMPLOYERS_CTE = """employers AS (
+  SELECT company, count(*) AS job_count, avg(salary_avg) AS avg_salary
+  FROM postings WHERE company IS NOT NULL GROUP BY company
+)"""
+
+COMPANY_TIERS_SQL = star_sql(
+    """SELECT t.tier_order, t.tier, CAST(count(e.company) AS BIGINT) AS companies
+FROM (VALUES """
+    + ", ".join(f"({o}, '{label}', {low})" for o, label, low in COMPANY_TIERS)
+    + """) t(tier_order, tier, low)
+LEFT JOIN employers e ON e.job_count >= t.low
+  AND e.job_count < coalesce((SELECT min(low) FROM (VALUES """
+    + ", ".join(f"({low})" for _o, _label, low in COMPANY_TIERS)
+    + """) x(low) WHERE x.low > t.low), 9223372036854775807)
+GROUP BY t.tier_order, t.tier""",
+    EMPLOYERS_CTE,
+)
+
+TOP_COMPANIES_SQL = star_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY job_count DESC, company) AS INTEGER) AS rank,
+       company, job_count, avg_salary
+FROM employers QUALIFY rank <= 20""",
+    EMPLOYERS_CTE,
+)
+
+CITIES_CTE = """cities AS (
+  SELECT city, count(*) AS job_count, round(avg(salary_avg)) AS avg_salary FROM postings GROUP BY city
+)"""
+
+JOBS_BY_CITY_SQL = star_sql("SELECT city, job_count, avg_salary FROM cities", CITIES_CTE)
+
+TOP_CITIES_SQL = star_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY job_count DESC, city) AS INTEGER) AS rank,
+       city, job_count, avg_salary
+FROM cities QUALIFY rank <= 8""",
+    CITIES_CTE,
+)
+
+MODAL_VALUES_SQL = star_sql(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{a}' AS attribute,
+       (SELECT CAST({a} AS VARCHAR) FROM postings WHERE {a} IS NOT NULL GROUP BY {a} ORDER BY count(*) DESC, {a} LIMIT 1) AS value,
+       coalesce((SELECT count(*) FROM postings WHERE {a} IS NOT NULL GROUP BY {a} ORDER BY count(*) DESC, {a} LIMIT 1), 0) AS count"""
+        for a in MODAL_ATTRIBUTES
+    )
+)

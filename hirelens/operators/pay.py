@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import money
+from hirelens.operators.clean import star_sql
 
 # Histogram bins per seniority level.
 HISTOGRAM_BINS = 10
@@ -165,3 +166,80 @@ def skill_salary_premium(tags: DataFrame, postings: DataFrame, min_postings: int
         .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         .select("rank", "skill_name", "avg_salary", "job_count")
     )
+
+
+# Reference SQL (DuckDB) for the exact reports above, over the cleaned
+# postings CTEs. Tests compare each report with its SQL.
+SALARIED_CTE = "salaried AS (SELECT * FROM postings WHERE salary_avg IS NOT NULL)"
+
+SALARIED_POSTINGS_SQL = star_sql(
+    "SELECT job_id, job_category, seniority, city, salary_min, salary_max, salary_avg FROM salaried",
+    SALARIED_CTE,
+)
+
+SALARY_BY_CATEGORY_SQL = star_sql(
+    """SELECT job_category, count(*) AS job_count, round(avg(salary_avg)) AS avg_salary,
+       round(min(salary_min)) AS min_salary, round(max(salary_max)) AS max_salary
+FROM salaried GROUP BY job_category""",
+    SALARIED_CTE,
+)
+
+SALARY_SUMMARY_SQL = star_sql(
+    """SELECT job_category, count(*) AS count, round(avg(salary_avg)) AS mean,
+       round(quantile_cont(salary_avg, 0.5)) AS median, round(min(salary_avg)) AS min,
+       round(max(salary_avg)) AS max, round(stddev_samp(salary_avg)) AS std
+FROM salaried GROUP BY job_category""",
+    SALARIED_CTE,
+)
+
+
+def box_stats_sql(group: str, where: str, with_histogram: bool = False, bins: int = HISTOGRAM_BINS) -> str:
+    hist_cols = ""
+    hist_ctes: list[str] = []
+    if with_histogram:
+        cells = ", ".join(f"count_if(b.bin = {i})" for i in range(1, bins + 1))
+        hist_ctes = [
+            f"""binned AS (
+  SELECT v.{group},
+         CASE WHEN q.hi > q.lo THEN least({bins}, CAST(floor((v.salary_avg - q.lo) * {bins} / (q.hi - q.lo)) AS BIGINT) + 1)
+              ELSE 1 END AS bin
+  FROM vals v JOIN quart q ON q.{group} = v.{group}
+)""",
+            f"hist AS (SELECT {group}, [{cells}] AS histogram FROM binned b GROUP BY {group})",
+        ]
+        hist_cols = ", h.histogram"
+    select = f"""SELECT q.{group}, q.n, q.q1, q.median, q.q3,
+       min(CASE WHEN v.salary_avg BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) THEN v.salary_avg END) AS lower_whisker,
+       max(CASE WHEN v.salary_avg BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) THEN v.salary_avg END) AS upper_whisker,
+       CAST(count_if(NOT (v.salary_avg BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))) AS BIGINT) AS outliers{hist_cols}
+FROM quart q JOIN vals v ON v.{group} = q.{group}
+{"JOIN hist h ON h." + group + " = q." + group if with_histogram else ""}
+GROUP BY q.{group}, q.n, q.q1, q.median, q.q3{hist_cols}"""
+    return star_sql(
+        select,
+        SALARIED_CTE,
+        f"vals AS (SELECT {group}, salary_avg FROM salaried WHERE {where})",
+        f"""quart AS (
+  SELECT {group}, count(*) AS n,
+         quantile_cont(salary_avg, 0.25) AS q1, quantile_cont(salary_avg, 0.5) AS median,
+         quantile_cont(salary_avg, 0.75) AS q3, min(salary_avg) AS lo, max(salary_avg) AS hi
+  FROM vals GROUP BY {group}
+)""",
+        *hist_ctes,
+    )
+
+
+SALARY_BOX_STATS_SQL = box_stats_sql("job_category", "job_category <> 'Other'")
+
+SALARY_BY_SENIORITY_SQL = box_stats_sql(
+    "seniority", "seniority IS NOT NULL AND seniority <> 'Not Specified'", with_histogram=True
+)
+
+SKILL_SALARY_PREMIUM_SQL = star_sql(
+    """SELECT CAST(row_number() OVER (ORDER BY avg(s.salary_avg) DESC, t.skill_name) AS INTEGER) AS rank,
+       t.skill_name, avg(s.salary_avg) AS avg_salary, count(*) AS job_count
+FROM tags t JOIN salaried s ON s.job_id = t.job_id
+GROUP BY t.skill_name HAVING count(*) >= 10
+QUALIFY rank <= 20""",
+    SALARIED_CTE,
+)

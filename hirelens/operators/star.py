@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.operators.clean import star_sql
 from hirelens.sources.tables import conform
 
 
@@ -78,3 +79,29 @@ def star_integrity_audit(facts: DataFrame, dim: DataFrame, bridge: DataFrame) ->
             F.array(*[F.struct(F.lit(name).alias("check"), value.cast("long").alias("violations")) for name, value in checks])
         ).alias("c")
     ).select("c.check", "c.violations")
+
+
+# Reference SQL (DuckDB) for the reports above, over the cleaned postings and
+# tagged skills CTEs.
+POSTING_SKILLS_SQL = star_sql(
+    """SELECT t.job_id, t.skill_id, t.skill_name, t.skill_category, p.job_category, p.city, p.seniority,
+       p.work_model, p.salary_avg
+FROM tags t JOIN postings p ON p.job_id = t.job_id"""
+)
+
+ENRICH_POSTINGS_SQL = star_sql(
+    """SELECT p.*, CASE WHEN p.salary_avg IS NOT NULL THEN 'Yes' ELSE 'No' END AS has_salary,
+       coalesce(p.salary_avg, 0.0) AS salary_avg_filled, coalesce(c.n, 0) AS skill_count
+FROM postings p LEFT JOIN (SELECT job_id, count(*) AS n FROM tags GROUP BY job_id) c ON c.job_id = p.job_id"""
+)
+
+STAR_INTEGRITY_AUDIT_SQL = star_sql(
+    """SELECT 'fact_null_key' AS check, (SELECT count(*) FROM postings WHERE job_id IS NULL) AS violations
+UNION ALL SELECT 'fact_duplicate_key', (SELECT count(*) FROM (SELECT job_id FROM postings WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1))
+UNION ALL SELECT 'dim_null_key', (SELECT count(*) FROM dim WHERE skill_id IS NULL)
+UNION ALL SELECT 'dim_duplicate_key', (SELECT count(*) FROM (SELECT skill_id FROM dim WHERE skill_id IS NOT NULL GROUP BY skill_id HAVING count(*) > 1))
+UNION ALL SELECT 'bridge_null_key', (SELECT count(*) FROM tags WHERE job_id IS NULL OR skill_id IS NULL)
+UNION ALL SELECT 'bridge_duplicate_pair', (SELECT count(*) FROM (SELECT job_id, skill_id FROM tags WHERE job_id IS NOT NULL AND skill_id IS NOT NULL GROUP BY job_id, skill_id HAVING count(*) > 1))
+UNION ALL SELECT 'bridge_orphan_job', (SELECT count(*) FROM tags WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM postings))
+UNION ALL SELECT 'bridge_orphan_skill', (SELECT count(*) FROM tags WHERE skill_id IS NOT NULL AND skill_id NOT IN (SELECT skill_id FROM dim))"""
+)

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.functions.numbers import pct_half_up_sql, pct_sql
 from hirelens.functions.sampling import sample_exact
+from hirelens.operators.clean import star_sql
+from hirelens.operators.demand import OVERALL_CTE
 from hirelens.operators import demand, fit, market, pay, star as star_ops
 from hirelens.plans.star import star_for
 from hirelens.sources import tables
@@ -258,3 +261,42 @@ def key_findings(spark: SparkSession, data_dir: str, profile_id: int = DEFAULT_P
     for part in (median_pay, fit_row, gaps, lead_cat, work_model, company_row, top5):
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the seeded sample and the findings table.
+SAMPLE_POSTINGS_SQL = star_sql(
+    "SELECT job_id, job_category FROM postings ORDER BY md5('42:' || CAST(job_id AS VARCHAR)), job_id LIMIT 500"
+)
+
+_FINDING_SECTIONS = [
+    "SELECT 'top_skill' AS section, rank, skill_name AS label, pct AS value FROM ranked_skills WHERE rank <= 3",
+    f"""SELECT 'median_pay', r.rank, r.job_category, m.value
+FROM (VALUES {", ".join(f"({i + 1}, '{role}')" for i, role in enumerate(FINDING_ROLES))}) r(rank, job_category)
+LEFT JOIN (SELECT job_category, quantile_cont(salary_avg, 0.5) AS value FROM postings
+           WHERE salary_avg IS NOT NULL GROUP BY job_category) m ON m.job_category = r.job_category""",
+    f"""SELECT 'fit', 1, 'fit_score',
+       {pct_sql("(SELECT count(*) FROM dim WHERE skill_name IN (SELECT skill_name FROM held))", "(SELECT count(*) FROM dim)")}
+WHERE EXISTS (SELECT 1 FROM held)""",
+    """SELECT 'gap', CAST(row_number() OVER (ORDER BY job_count DESC, skill_name) AS INTEGER) AS gap_rank,
+       skill_name, job_count
+FROM ranked_skills WHERE skill_name NOT IN (SELECT skill_name FROM held) AND EXISTS (SELECT 1 FROM held)
+QUALIFY gap_rank <= 5""",
+    f"""SELECT 'category', 1, job_category, {pct_half_up_sql("count(*)", "(SELECT count(*) FROM postings)")}
+FROM postings GROUP BY job_category ORDER BY count(*) DESC, job_category LIMIT 1""",
+    """SELECT 'work_model', 1, work_model, CAST(count(*) AS DOUBLE) * 100.0 / (SELECT count(*) FROM postings)
+FROM postings WHERE work_model IS NOT NULL GROUP BY work_model ORDER BY count(*) DESC, work_model LIMIT 1""",
+    "SELECT 'companies', 1, 'unique_companies', CAST(count(DISTINCT company) AS DOUBLE) FROM postings",
+    """SELECT 'top_company', CAST(row_number() OVER (ORDER BY count(*) DESC, company) AS INTEGER) AS rank, company, count(*)
+FROM postings WHERE company IS NOT NULL GROUP BY company QUALIFY rank <= 5""",
+]
+
+KEY_FINDINGS_SQL = star_sql(
+    "SELECT section, CAST(rank AS INTEGER) AS rank, label, CAST(value AS DOUBLE) AS value FROM ("
+    + "\nUNION ALL\n".join(f"(SELECT * FROM ({q}))" for q in _FINDING_SECTIONS)
+    + ")",
+    OVERALL_CTE,
+    """ranked_skills AS (
+  SELECT CAST(row_number() OVER (ORDER BY job_count DESC, skill_name) AS INTEGER) AS rank, * FROM overall
+)""",
+    f"held AS (SELECT DISTINCT skill_name FROM candidate_profiles WHERE profile_id = {DEFAULT_PROFILE})",
+)

@@ -51,11 +51,17 @@ def load_terms(dictionary: DataFrame) -> list[Term]:
 
     The dictionary is configuration of bounded size; refuse one that is not.
     """
-    terms = dictionary_terms(dictionary)
-    rows = terms.orderBy("term_pos").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"dictionary has more than {MAX_TERMS} terms")
-    return [Term(r["term_pos"], r["skill_name"], r["skill_category"]) for r in rows]
+    rows = dictionary.select("cat_pos", "category", "terms").limit(MAX_TERMS + 1).collect()
+    listed = [
+        (r["category"], t) for r in sorted(rows, key=lambda r: r["cat_pos"]) for t in (r["terms"] or [])
+    ]
+    if len(listed) > MAX_TERMS:
+        raise ValueError(f"dictionary lists more than {MAX_TERMS} terms")
+    out: dict[str, Term] = {}
+    for pos, (category, name) in enumerate(listed, start=1):
+        if name is not None and name not in out:
+            out[name] = Term(pos, name, category)
+    return list(out.values())
 
 
 def read_dictionary_json(spark: SparkSession, path: str) -> DataFrame:
