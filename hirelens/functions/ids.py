@@ -1,18 +1,20 @@
-"""Gap-free row numbers in the order of a unique key, without a global sort
-into one partition.
+"""Gap-free row numbers in a unique sort order, without a global sort into
+one partition.
 
 A plain ``row_number().over(Window.orderBy(key))`` moves every row to a single
-task. Instead the key range is cut into fixed-width buckets: each bucket is
-numbered locally by a window partitioned on the bucket (at most ``width`` rows
-per bucket because the key is unique), and a running sum over the small table
-of bucket sizes gives each bucket its offset. The offsets table has one row per
-non-empty bucket; its join on the bucket reuses the window's partitioning, so
-only the small side moves, and adaptive execution broadcasts it when its
-measured size allows.
+task. Instead the range of one numeric order column is cut into fixed-width
+buckets (together with any order columns before it): each bucket is numbered
+locally by a window partitioned on the bucket, and a running sum over the
+small table of bucket sizes gives each bucket its offset. The offsets table
+has one row per non-empty bucket; its join on the bucket reuses the window's
+partitioning, so only the small side moves, and adaptive execution broadcasts
+it when its measured size allows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,31 +23,41 @@ DEFAULT_BUCKET_WIDTH = 1 << 17
 
 def number_rows(
     df: DataFrame,
-    order_col: str,
+    order: str | Sequence[str],
     out_col: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out_col`` = 1..N following ascending unique ``order_col``."""
-    bucket = "__bucket"
+    """Add ``out_col`` = 1..N following ascending ``order`` (NULLs first).
+
+    ``order`` must be unique per row. ``bucket_col`` (a long column of
+    ``order``; by default the first one that is not a leading constant-like
+    group, i.e. ``order[0]`` for one column, ``order[1]`` for several) is cut
+    into ranges of ``bucket_width``; rows sharing a bucket are numbered in one
+    task, so choose a column whose values are spread (unique keys are ideal).
+    """
+    cols = [order] if isinstance(order, str) else list(order)
+    if bucket_col is None:
+        bucket_col = cols[0] if len(cols) == 1 else cols[1]
+    prefix = cols[: cols.index(bucket_col)]
     width = int(bucket_width)
+    bucket = "__bucket"
     # exact floor division, also for keys beyond 2^53
-    keyed = df.withColumn(
-        bucket, F.expr(f"(`{order_col}` - pmod(`{order_col}`, {width})) div {width}")
-    )
-    sizes = keyed.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = df.withColumn(bucket, F.expr(f"(`{bucket_col}` - pmod(`{bucket_col}`, {width})) div {width}"))
+    keys = [*prefix, bucket]
+    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
-        bucket,
+        *keys,
         F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("__n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__offset"),
     )
-    local = F.row_number().over(Window.partitionBy(bucket).orderBy(order_col))
+    order_cols = [F.col(c).asc_nulls_first() for c in cols]
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
     return (
         keyed.withColumn("__local", local)
-        .join(offsets, bucket)
+        .join(offsets, keys)
         .withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long"))
         .drop(bucket, "__local", "__offset")
     )

@@ -1,7 +1,7 @@
 """Pairs of (report, reference SQL) checked against each other."""
 
 from hirelens.operators import clean, demand, fit, market, pay, skills, star
-from hirelens.plans import reports
+from hirelens.plans import ingest, inputs, reports
 
 REPORT_SQL = {
     "clean_postings": (reports.clean_postings_rows, clean.CLEAN_POSTINGS_SQL),
@@ -44,3 +44,16 @@ REPORT_SQL = {
     "sample_postings": (reports.sample_postings, reports.SAMPLE_POSTINGS_SQL),
     "key_findings": (reports.key_findings, reports.KEY_FINDINGS_SQL),
 }
+
+
+
+REPORT_SQL.update(
+    {
+        "skill_dictionary_terms": (inputs.skill_dictionary_terms, skills.SKILL_DICTIONARY_TERMS_SQL),
+        "parse_pay_text": (inputs.parse_pay_text, inputs.PARSE_PAY_TEXT_SQL),
+        "document_term_matches": (inputs.document_term_matches, inputs.DOCUMENT_TERM_MATCHES_SQL),
+        "ingest_sources": (ingest.ingest_sources, ingest.INGEST_SOURCES_SQL),
+        "ingest_coverage": (ingest.ingest_coverage, ingest.INGEST_COVERAGE_SQL),
+        "ingest_feed_limited": (ingest.ingest_feed_limited, ingest.INGEST_FEED_LIMITED_SQL),
+    }
+)
