@@ -200,12 +200,21 @@ def _sql_strip(col: str) -> str:
 
 _RAW_TEXT = ("job_title", "company", "location", "salary_text", "seniority", "description", "date_posted", "url", "source")
 
-# Reference SQL (DuckDB, tables as views by name) for the cleaned postings:
-# common table expressions ending in ``postings``. Reports build on it.
-CLEAN_POSTINGS_CTES = f"""
+def clean_postings_ctes(source: str = "raw_postings", date_is_text: bool = True) -> str:
+    """Reference SQL (DuckDB, tables as views by name) for the cleaned
+    postings of ``source``: common table expressions ending in ``postings``."""
+    text_cols = _RAW_TEXT if date_is_text else tuple(c for c in _RAW_TEXT if c != "date_posted")
+    date_pass = "" if date_is_text else ", date_posted"
+    date_expr = (
+        """CASE WHEN regexp_full_match(n.date_posted, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(n.date_posted, '%Y-%m-%d') AS DATE) END"""
+        if date_is_text
+        else "n.date_posted"
+    )
+    return f"""
 raw_tokens AS (
-  SELECT src_seq, {", ".join(_sql_null_token(c) for c in _RAW_TEXT)}, salary_min, salary_max
-  FROM raw_postings
+  SELECT src_seq, {", ".join(_sql_null_token(c) for c in text_cols)}, salary_min, salary_max{date_pass}
+  FROM {source}
 ),
 raw_stripped AS (
   SELECT src_seq, {", ".join(_sql_strip(c) for c in STRIPPED)},
@@ -244,8 +253,7 @@ postings AS (
     CAST(coalesce((n.salary_min + n.salary_max) / 2, n.salary_min, n.salary_max) AS DOUBLE) AS salary_avg,
     nullif(n.salary_text, '') AS salary_text,
     nullif(n.description, '') AS description,
-    CASE WHEN regexp_full_match(n.date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-         THEN CAST(try_strptime(n.date_posted, '%Y-%m-%d') AS DATE) END AS date_posted,
+    {date_expr} AS date_posted,
     nullif(n.url, '') AS url,
     nullif(n.source, '') AS source
   FROM numbered n
@@ -254,13 +262,17 @@ postings AS (
   LEFT JOIN rule_hits sen ON sen.job_id = n.job_id AND sen.rule_kind = 'seniority'
 )"""
 
+
+CLEAN_POSTINGS_CTES = clean_postings_ctes()
+
 CLEAN_POSTINGS_SQL = "WITH " + CLEAN_POSTINGS_CTES + "\nSELECT * FROM postings"
 
 
-def star_sql(select: str, *ctes: str) -> str:
+def star_sql(select: str, *ctes: str, before: str = "", source_ctes: str | None = None) -> str:
     """Reference SQL over the cleaned postings and tagged skills CTEs, plus
-    further named ``ctes``."""
+    further named ``ctes``; ``before`` CTEs come first (for another source)."""
     from hirelens.operators.skills import TAG_SKILLS_CTES
 
     extra = "".join(",\n" + c.strip() for c in ctes)
-    return "WITH " + CLEAN_POSTINGS_CTES + "," + TAG_SKILLS_CTES + extra + "\n" + select
+    lead = before.strip() + ",\n" if before else ""
+    return "WITH " + lead + (source_ctes or CLEAN_POSTINGS_CTES) + "," + TAG_SKILLS_CTES + extra + "\n" + select

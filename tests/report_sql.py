@@ -1,7 +1,7 @@
 """Pairs of (report, reference SQL) checked against each other."""
 
 from hirelens.operators import clean, demand, fit, market, pay, skills, star
-from hirelens.plans import ingest, inputs, reports
+from hirelens.plans import ingest, inputs, reports, warehouse
 
 REPORT_SQL = {
     "clean_postings": (reports.clean_postings_rows, clean.CLEAN_POSTINGS_SQL),
@@ -55,5 +55,10 @@ REPORT_SQL.update(
         "ingest_sources": (ingest.ingest_sources, ingest.INGEST_SOURCES_SQL),
         "ingest_coverage": (ingest.ingest_coverage, ingest.INGEST_COVERAGE_SQL),
         "ingest_feed_limited": (ingest.ingest_feed_limited, ingest.INGEST_FEED_LIMITED_SQL),
+        "load_star_schema": (warehouse.load_star_schema, warehouse.LOAD_STAR_SCHEMA_SQL),
+        "export_bi_tables": (warehouse.export_bi_tables, warehouse.EXPORT_BI_TABLES_SQL),
+        "postings_csv_round_trip": (warehouse.postings_csv_round_trip, warehouse.POSTINGS_CSV_ROUND_TRIP_SQL),
+        "load_validation_report": (warehouse.load_validation_report, warehouse.LOAD_VALIDATION_REPORT_SQL),
+        "full_market_refresh": (warehouse.full_market_refresh, warehouse.FULL_MARKET_REFRESH_SQL),
     }
 )
