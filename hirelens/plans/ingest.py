@@ -171,3 +171,13 @@ INGEST_FEED_LIMITED_SQL = f"""WITH {INGEST_CTES}
 SELECT {_RAW_SELECT} FROM ingested WHERE part = 0
 ORDER BY md5('42:' || CAST(seq AS VARCHAR) || ':' || coalesce(CAST(sub AS VARCHAR), '')), seq, sub NULLS FIRST
 LIMIT 2000"""
+
+
+def extract_job_cards(spark: SparkSession, data_dir: str, source: str = "cards") -> DataFrame:
+    """Cards of the stored result pages as raw-posting rows, written as a table."""
+    from hirelens.sources.pages import extract_job_cards as cards_of
+
+    cards = cards_of(tables.result_pages(spark, data_dir), source)
+    path = output_path(spark, data_dir, "job_cards")
+    cards.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
