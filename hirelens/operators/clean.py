@@ -163,15 +163,13 @@ def conform_postings(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def clean_postings(
-    raw: DataFrame,
-    rules: dict[str, list[R.Rule]],
-    keys: Sequence[str] = DEDUP_KEYS,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """The whole cleaning pipeline as one lazy plan."""
-    prepared = clean_text(normalize_missing(raw))
-    numbered = deduplicate_and_number(prepared, keys, bucket_width=bucket_width)
+def prepare_raw(raw: DataFrame) -> DataFrame:
+    """Missing-value tokens to NULL, then white space stripped (steps 1-2)."""
+    return clean_text(normalize_missing(raw))
+
+
+def finish_postings(numbered: DataFrame, rules: dict[str, list[R.Rule]]) -> DataFrame:
+    """Derived labels and pay, then conformed columns (steps 4-5)."""
     enriched = (
         numbered.transform(classify_titles, rules.get("category", []))
         .transform(extract_city, rules.get("city", []))
@@ -182,6 +180,17 @@ def clean_postings(
     return conform_postings(enriched)
 
 
+def clean_postings(
+    raw: DataFrame,
+    rules: dict[str, list[R.Rule]],
+    keys: Sequence[str] = DEDUP_KEYS,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """The whole cleaning pipeline as one lazy plan."""
+    numbered = deduplicate_and_number(prepare_raw(raw), keys, bucket_width=bucket_width)
+    return finish_postings(numbered, rules)
+
+
 def _sql_string_list(values: Sequence[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 

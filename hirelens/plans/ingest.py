@@ -181,3 +181,5 @@ def extract_job_cards(spark: SparkSession, data_dir: str, source: str = "cards")
     path = output_path(spark, data_dir, "job_cards")
     cards.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+STREAM_FEED_INGEST_SQL = f"WITH {INGEST_CTES}\nSELECT {_RAW_SELECT} FROM ingested WHERE part = 0"

@@ -29,3 +29,16 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def stream_glob(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as it is, a single file as a
+    one-file glob (file streams need a folder or a pattern)."""
+    if is_dir(spark, path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"

@@ -2,6 +2,7 @@
 
 from hirelens.operators import clean, demand, fit, market, pay, skills, star
 from hirelens.plans import ingest, inputs, reports, warehouse
+from hirelens.streaming import clean_stream, feed_stream
 
 REPORT_SQL = {
     "clean_postings": (reports.clean_postings_rows, clean.CLEAN_POSTINGS_SQL),
@@ -60,5 +61,7 @@ REPORT_SQL.update(
         "postings_csv_round_trip": (warehouse.postings_csv_round_trip, warehouse.POSTINGS_CSV_ROUND_TRIP_SQL),
         "load_validation_report": (warehouse.load_validation_report, warehouse.LOAD_VALIDATION_REPORT_SQL),
         "full_market_refresh": (warehouse.full_market_refresh, warehouse.FULL_MARKET_REFRESH_SQL),
+        "stream_feed_ingest": (feed_stream.stream_feed_ingest, ingest.STREAM_FEED_INGEST_SQL),
+        "stream_clean_postings": (clean_stream.stream_clean_postings, clean.CLEAN_POSTINGS_SQL),
     }
 )
