@@ -2,10 +2,13 @@
 which postings it qualifies for.
 
 A profile holds the distinct skill names of its rows, compared exactly (case
-counts). Profiles are small configuration compared with postings, so the
-per-profile skill sets are compiled into literal arrays (in chunks, with no
-limit on their number) and every posting is scored against them map-side;
-a posting's own skills are collected per posting (at most one entry per
+counts). Scoring needs every (profile, posting) pair. When a bounded read
+shows the profile table is small, the per-profile skill sets are compiled
+into literal arrays and every posting is scored against them map-side;
+otherwise the pairs come from a replicated-bucket join (profiles copied to
+each of B buckets, postings hashed to one), and held skills are matched with
+an equi-join on the skill name, so nothing passes through the driver. A
+posting's own skills are collected per posting (at most one entry per
 dictionary term).
 """
 
@@ -21,8 +24,8 @@ from hirelens.operators.demand import OVERALL_CTE, SKILL_STATS_SELECT, demand_or
 HAVE = "✅ You Have"
 GAP = "❌ Gap"
 
-# Profiles scored per pass over the postings.
-PROFILE_CHUNK = 256
+# Profiles compiled into literal arrays when the table has at most this many.
+LITERAL_PROFILES = 256
 
 DEFAULT_THRESHOLD = 0.4
 
@@ -63,15 +66,31 @@ def profile_overlap(profiles: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _profile_sets(profiles: DataFrame) -> list[tuple[int, list[str]]]:
-    """Per-profile held skill names, ordered by profile id (configuration)."""
+def _small_profile_sets(profiles: DataFrame, limit: int) -> list[tuple[int, list[str]]] | None:
+    """Per-profile held skill names when there are at most ``limit`` profiles
+    (read with a bound, never the whole table), else None."""
     rows = (
         profiles.groupBy("profile_id")
         .agg(F.array_sort(F.collect_set("skill_name")).alias("skills"))
-        .orderBy("profile_id")
+        .limit(limit + 1)
         .collect()
     )
-    return [(r["profile_id"], list(r["skills"])) for r in rows]
+    if len(rows) > limit:
+        return None
+    return sorted((r["profile_id"], list(r["skills"])) for r in rows)
+
+
+def all_pairs(left: DataFrame, right: DataFrame, buckets: int) -> DataFrame:
+    """Every (left row, right row). ``right`` (the smaller side) is copied to
+    each of ``buckets`` keys and each ``left`` row hashed to one key, so the
+    pairs are spread evenly over ``buckets`` tasks."""
+    keyed = left.withColumn("__b", F.pmod(F.xxhash64(*left.columns), F.lit(buckets)))
+    copies = right.withColumn("__b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return keyed.join(copies, "__b").drop("__b")
+
+
+def _buckets(df: DataFrame) -> int:
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _profile_literal(chunk: list[tuple[int, list[str]]]) -> Column:
@@ -95,32 +114,61 @@ def posting_skill_sets(postings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def posting_qualification(
-    profiles: DataFrame, postings: DataFrame, tags: DataFrame, threshold: float = DEFAULT_THRESHOLD
+    profiles: DataFrame,
+    postings: DataFrame,
+    tags: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    literal_limit: int = LITERAL_PROFILES,
 ) -> DataFrame:
     """One row per (profile, posting): skills required and held, and whether
     the profile holds at least ``threshold`` of them (a posting with no
-    skills qualifies)."""
+    skills qualifies). Also carries the posting's ``job_category``."""
     sets = posting_skill_sets(postings, tags)
-    chunks = _profile_sets(profiles)
-    spark = postings.sparkSession
-    if not chunks:
-        return spark.createDataFrame(
-            [], "profile_id bigint, job_id bigint, required_skills bigint, matched_skills bigint, qualifies boolean, job_category string"
+    small = _small_profile_sets(profiles, literal_limit)
+    if small is not None:
+        if not small:
+            return postings.sparkSession.createDataFrame(
+                [],
+                "profile_id bigint, job_id bigint, required_skills bigint, matched_skills bigint, "
+                "qualifies boolean, job_category string",
+            )
+        scored = sets.select("job_id", "job_category", "skills", F.explode(_profile_literal(small)).alias("p"))
+        required = F.size("skills").cast("long")
+        matched = F.size(F.array_intersect("skills", "p.held")).cast("long")
+        pairs = scored.select(
+            F.col("p.profile_id").alias("profile_id"),
+            "job_id",
+            required.alias("required_skills"),
+            matched.alias("matched_skills"),
+            "job_category",
+        )
+    else:
+        held = held_skills(profiles)
+        matched = (
+            tags.select("job_id", "skill_name")
+            .join(held, "skill_name")
+            .groupBy("profile_id", "job_id")
+            .agg(F.count(F.lit(1)).alias("matched_skills"))
         )
-    parts = []
-    for i in range(0, len(chunks), PROFILE_CHUNK):
-        lit = _profile_literal(chunks[i : i + PROFILE_CHUNK])
-        parts.append(sets.select("job_id", "job_category", "skills", F.explode(lit).alias("p")))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    required = F.size("skills").cast("long")
-    matched = F.size(F.array_intersect("skills", "p.held")).cast("long")
-    return scored.select(
-        F.col("p.profile_id").alias("profile_id"),
+        base = sets.select("job_id", "job_category", F.size("skills").cast("long").alias("required_skills"))
+        pairs = (
+            all_pairs(base, profile_ids(profiles), _buckets(postings))
+            .join(matched, ["profile_id", "job_id"], "left")
+            .select(
+                "profile_id",
+                "job_id",
+                "required_skills",
+                F.coalesce(F.col("matched_skills"), F.lit(0)).cast("long").alias("matched_skills"),
+                "job_category",
+            )
+        )
+    required = F.col("required_skills")
+    matched = F.col("matched_skills")
+    return pairs.select(
+        "profile_id",
         "job_id",
-        required.alias("required_skills"),
-        matched.alias("matched_skills"),
+        "required_skills",
+        "matched_skills",
         ((required == 0) | (matched.cast("double") / required >= F.lit(float(threshold)))).alias("qualifies"),
         "job_category",
     )
@@ -154,22 +202,25 @@ def skill_fit(stats: DataFrame, profiles: DataFrame, profile_id: int) -> DataFra
     )
 
 
-def _per_profile(overall: DataFrame, profiles: DataFrame) -> DataFrame:
+def _per_profile(overall: DataFrame, profiles: DataFrame, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
     """Every (profile, demanded skill) with ``held``; profiles x dictionary-sized."""
-    chunks = _profile_sets(profiles)
-    parts = []
-    for i in range(0, len(chunks), PROFILE_CHUNK):
-        parts.append(overall.select("*", F.explode(_profile_literal(chunks[i : i + PROFILE_CHUNK])).alias("p")))
-    if not parts:
-        return overall.select("*", F.lit(None).cast("long").alias("profile_id"), F.lit(False).alias("held")).where("false")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "*",
-        F.col("p.profile_id").alias("profile_id"),
-        F.array_contains("p.held", F.col("skill_name")).alias("held"),
-    ).drop("p")
+    small = _small_profile_sets(profiles, literal_limit)
+    if small is not None:
+        if not small:
+            return overall.select("*", F.lit(None).cast("long").alias("profile_id"), F.lit(False).alias("held")).where(
+                "false"
+            )
+        out = overall.select("*", F.explode(_profile_literal(small)).alias("p"))
+        return out.select(
+            "*",
+            F.col("p.profile_id").alias("profile_id"),
+            F.array_contains("p.held", F.col("skill_name")).alias("held"),
+        ).drop("p")
+    held = held_skills(profiles).withColumn("held", F.lit(True))
+    pairs = all_pairs(profile_ids(profiles), overall, _buckets(overall))
+    return pairs.join(held, ["profile_id", "skill_name"], "left").withColumn(
+        "held", F.coalesce(F.col("held"), F.lit(False))
+    )
 
 
 def _rank_per_profile(df: DataFrame, k: int) -> DataFrame:
@@ -177,21 +228,23 @@ def _rank_per_profile(df: DataFrame, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def owned_skills(overall: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
-    rows = _per_profile(overall, profiles).where("held")
+def owned_skills(overall: DataFrame, profiles: DataFrame, k: int = 15, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
+    rows = _per_profile(overall, profiles, literal_limit).where("held")
     return _rank_per_profile(rows, k).select("profile_id", "rank", "skill_name", "job_count", "pct")
 
 
-def skill_gaps(overall: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
-    rows = _per_profile(overall, profiles).where(~F.col("held"))
+def skill_gaps(overall: DataFrame, profiles: DataFrame, k: int = 15, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
+    rows = _per_profile(overall, profiles, literal_limit).where(~F.col("held"))
     return _rank_per_profile(rows, k).select("profile_id", "rank", "skill_name", "job_count", "pct")
 
 
-def top_skill_coverage(overall: DataFrame, profiles: DataFrame, k: int = 25) -> DataFrame:
+def top_skill_coverage(
+    overall: DataFrame, profiles: DataFrame, k: int = 25, literal_limit: int = LITERAL_PROFILES
+) -> DataFrame:
     top = overall.orderBy(*demand_order()).limit(k).withColumn(
         "rank", F.row_number().over(Window.orderBy(*demand_order())).cast("int")
     )
-    return _per_profile(top, profiles).select(
+    return _per_profile(top, profiles, literal_limit).select(
         "profile_id",
         "rank",
         "skill_name",

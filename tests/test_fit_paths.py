@@ -1,0 +1,28 @@
+"""Profile scoring gives the same rows on its literal path (few profiles) and
+its join path (many profiles)."""
+
+import pytest
+from compare import normalized
+
+from hirelens.operators import demand, fit
+from hirelens.plans.star import star_for
+from hirelens.sources import tables
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, sf001):
+    s = star_for(spark, sf001)
+    return s, tables.candidate_profiles(spark, sf001), demand.skill_demand_overall(s.tags(), s.postings)
+
+
+def test_qualification_paths_agree(inputs):
+    s, profiles, _ = inputs
+    small = fit.posting_qualification(profiles, s.postings, s.tags())
+    large = fit.posting_qualification(profiles, s.postings, s.tags(), literal_limit=0)
+    assert normalized(small.collect()) == normalized(large.collect())
+
+
+@pytest.mark.parametrize("op", [fit.owned_skills, fit.skill_gaps, fit.top_skill_coverage])
+def test_ranked_paths_agree(inputs, op):
+    _, profiles, overall = inputs
+    assert normalized(op(overall, profiles).collect()) == normalized(op(overall, profiles, literal_limit=0).collect())
