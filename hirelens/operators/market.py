@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import money, pct, pct_half_up, pct_half_up_sql, pct_sql
+from hirelens.functions.quantiles import exact_quantiles
 from hirelens.operators.clean import star_sql
 
 # Employer tiers by number of postings: (order, label, lowest count); the top
@@ -41,11 +42,17 @@ def most_frequent(df: DataFrame, col: str) -> Column:
     )
 
 
+def salaried_median(postings: DataFrame) -> Column:
+    """Scalar subquery: the interpolated median of ``salary_avg`` (NULL if none)."""
+    return exact_quantiles(postings, [], "salary_avg", [0.5], names=["median"]).select("median").scalar()
+
+
 def summary_stats(postings: DataFrame) -> DataFrame:
     """One KPI row: counts and pay over salaried postings; the most common
     category and city over all postings."""
     top_category = most_frequent(postings, "job_category")
     top_city = most_frequent(postings, "city")
+    median = salaried_median(postings)
     v = F.col("salary_avg")
     return (
         postings.where(v.isNotNull())
@@ -54,28 +61,37 @@ def summary_stats(postings: DataFrame) -> DataFrame:
             F.count_distinct("company").alias("total_companies"),
             F.count_distinct("city").alias("total_cities"),
             money(F.avg(v)).alias("avg_salary"),
-            money(F.median(v)).alias("median_salary"),
             money(F.min(v)).alias("min_salary"),
             money(F.max(v)).alias("max_salary"),
         )
-        .select("*", top_category.alias("top_category"), top_city.alias("top_city"))
+        .select(
+            "total_jobs",
+            "total_companies",
+            "total_cities",
+            "avg_salary",
+            money(median).alias("median_salary"),
+            "min_salary",
+            "max_salary",
+            top_category.alias("top_category"),
+            top_city.alias("top_city"),
+        )
     )
 
 
 def market_overview(postings: DataFrame) -> DataFrame:
     top_category = most_frequent(postings, "job_category")
+    median = salaried_median(postings)
     v = F.col("salary_avg")
     return postings.agg(
         F.count(F.lit(1)).alias("total_jobs"),
         F.count_distinct("company").alias("total_companies"),
         F.avg(v).alias("avg_salary"),
-        F.median(v).alias("median_salary"),
         F.count(v).alias("salaried"),
     ).select(
         "total_jobs",
         "total_companies",
         "avg_salary",
-        "median_salary",
+        median.alias("median_salary"),
         pct(F.col("salaried"), F.col("total_jobs")).alias("pct_with_salary"),
         top_category.alias("top_category"),
     )

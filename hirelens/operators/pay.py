@@ -1,11 +1,10 @@
 """Pay analyses over salaried postings (``salary_avg`` not NULL).
 
-Exact quartiles use Spark's ``percentile`` aggregate, which keeps one entry
-per distinct value of a group (partial on the map side, merged per group);
-for groups whose distinct values do not fit one task, ``approx_box_stats``
-uses ``percentile_approx``, a mergeable sketch of fixed size. Whiskers and
-outliers are a second aggregate pass with the per-group fences broadcast
-(one row per group).
+Exact quartiles and medians come from ``functions.quantiles``, whose
+per-task state stays bounded even for a group holding most of the rows;
+``salary_box_stats_approx`` returns the fixed-size sketch's answer directly.
+Whiskers and outliers are a second aggregate pass with the per-group fences
+(one row per group) joined back.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import money
+from hirelens.functions.quantiles import exact_quantiles
 from hirelens.operators.clean import star_sql
 
 # Histogram bins per seniority level.
@@ -52,17 +52,19 @@ def salary_by_category(postings: DataFrame) -> DataFrame:
 
 def salary_summary(postings: DataFrame) -> DataFrame:
     v = F.col("salary_avg")
+    paid = salaried(postings)
+    medians = exact_quantiles(paid, ["job_category"], "salary_avg", [0.5], names=["median"]).drop("n")
     return (
-        salaried(postings)
-        .groupBy("job_category")
+        paid.groupBy("job_category")
         .agg(
             F.count(F.lit(1)).alias("count"),
             money(F.avg(v)).alias("mean"),
-            money(F.median(v)).alias("median"),
             money(F.min(v)).alias("min"),
             money(F.max(v)).alias("max"),
             money(F.stddev_samp(v)).alias("std"),
         )
+        .join(medians, "job_category")
+        .select("job_category", "count", "mean", money(F.col("median")).alias("median"), "min", "max", "std")
         .orderBy(F.col("median").desc(), F.col("job_category"))
     )
 
@@ -71,16 +73,7 @@ def box_stats(values: DataFrame, group: str, value: str = "salary_avg") -> DataF
     """Quartiles (linear interpolation), whiskers at the last value inside
     1.5 IQR, and the number of values outside, per ``group``."""
     v = F.col(value)
-    quart = values.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("q"),
-    ).select(
-        group,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    )
+    quart = exact_quantiles(values, [group], value, [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
     fences = quart.select(
         group,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
@@ -88,7 +81,7 @@ def box_stats(values: DataFrame, group: str, value: str = "salary_avg") -> DataF
     )
     inside = v.between(F.col("lo"), F.col("hi"))
     whiskers = (
-        values.join(F.broadcast(fences), group)
+        values.join(fences, group)
         .groupBy(group)
         .agg(
             F.min(F.when(inside, v)).alias("lower_whisker"),

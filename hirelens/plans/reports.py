@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import pct_half_up_sql, pct_sql
+from hirelens.functions.quantiles import exact_quantiles
 from hirelens.functions.sampling import sample_exact
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE
@@ -233,9 +234,13 @@ def key_findings(spark: SparkSession, data_dir: str, profile_id: int = DEFAULT_P
 
     top3 = rows(demand.top_skills(overall, 3), "top_skill", "skill_name", "pct")
     roles = spark.createDataFrame([(i + 1, r) for i, r in enumerate(FINDING_ROLES)], "rank int, job_category string")
-    medians = pay.salaried(postings).where(F.col("job_category").isin(list(FINDING_ROLES))).groupBy("job_category").agg(
-        F.median("salary_avg").alias("value")
-    )
+    medians = exact_quantiles(
+        pay.salaried(postings).where(F.col("job_category").isin(list(FINDING_ROLES))),
+        ["job_category"],
+        "salary_avg",
+        [0.5],
+        names=["value"],
+    ).drop("n")
     median_pay = rows(roles.join(medians, "job_category", "left"), "median_pay", "job_category", "value")
     score = fit.profile_fit_score(profiles, s.dim).select(
         F.lit(1).alias("rank"), F.lit("fit_score").alias("label"), F.col("fit_score").alias("value")
