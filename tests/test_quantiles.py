@@ -37,3 +37,26 @@ def test_no_group_and_nulls(spark):
     df = spark.createDataFrame([(1.0,), (None,), (3.0,), (2.0,)], "v double")
     row = exact_quantiles(df, [], "v", [0.5], names=["median"]).collect()[0]
     assert (row["n"], row["median"]) == (3, 2.0)
+
+
+def test_approx_box_stats_rank_tolerance(spark, sf001):
+    from hirelens.operators.pay import salary_box_stats_approx
+    from hirelens.plans.star import star_for
+
+    postings = star_for(spark, sf001).postings
+    paid = postings.where("salary_avg IS NOT NULL AND job_category <> 'Other'").collect()
+    groups: dict[str, list[float]] = {}
+    for r in paid:
+        groups.setdefault(r["job_category"], []).append(r["salary_avg"])
+    rows = salary_box_stats_approx(postings).collect()
+    assert {r["job_category"] for r in rows} == set(groups)
+    for r in rows:
+        xs = sorted(groups[r["job_category"]])
+        n = len(xs)
+        assert r["n"] == n
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            value = r[name]
+            assert value in xs
+            ranks = [i for i, x in enumerate(xs) if x == value]
+            target = p * (n - 1)
+            assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1
