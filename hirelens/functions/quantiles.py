@@ -14,6 +14,10 @@ two aggregate passes whose per-task state is bounded:
    distinct values at most). A running sum over that small, sorted bracket
    gives the values at ranks ``floor(pos)`` and ``ceil(pos)`` with
    ``pos = p * (n - 1)``, interpolated as ``percentile`` does.
+
+A first small aggregate finds the largest group; when it holds fewer than
+``2 * accuracy`` values, Spark's own ``percentile`` has the same bounded state
+and answers in one pass.
 """
 
 from __future__ import annotations
@@ -43,6 +47,13 @@ def exact_quantiles(
         vals = vals.withColumn("__all", F.lit(0))
     v = F.col("__v")
     k = len(probs)
+    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).collect()[0][0] or 0
+    if largest < 2 * accuracy:
+        one_pass = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("__q")
+        )
+        out = one_pass.select(*keys, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
+        return out.drop("__all") if not group else out
     eps = 2.0 / accuracy
     brackets = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
 
