@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import rules as R
 from hirelens.functions.numbers import pct_half_up
-from hirelens.functions.sampling import hash_rank_key
+from hirelens.functions.sampling import sample_exact
 from hirelens.session import path_fingerprint, work_path
 from hirelens.sources import feed as feed_ops
 from hirelens.sources import tables
@@ -86,8 +86,7 @@ def ingest_feed_limited(spark: SparkSession, data_dir: str, n: int = 2000, seed:
     """A seeded sample of n feed rows, drawn over the whole filtered and
     salary-joined feed, before deduplication."""
     feed_only = numbered_sources(spark, data_dir).where(F.col("_part") == 0)
-    rank = hash_rank_key(seed, [F.col("_seq"), F.col("_sub")])
-    sample = feed_only.orderBy(rank, F.col("_seq").asc_nulls_first(), F.col("_sub").asc_nulls_first()).limit(n)
+    sample = sample_exact(feed_only, n, seed, ["_seq", "_sub"])
     return write_raw_postings(sample, output_path(spark, data_dir, "ingest_feed_limited"))
 
 

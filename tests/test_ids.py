@@ -16,3 +16,13 @@ def test_number_rows_is_rank(spark, keys, width, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
     got = {r["k"]: r["n"] for r in number_rows(df, "k", "n", width).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_large_sample_path_equals_top_n(spark):
+    from hirelens.functions.sampling import sample_exact
+
+    df = spark.range(5000).withColumnRenamed("id", "job_id")
+    for n in (0, 1, 777, 4999, 5000, 6000):
+        direct = {r["job_id"] for r in sample_exact(df, n, 42, ["job_id"]).collect()}
+        bucketed = {r["job_id"] for r in sample_exact(df, n, 42, ["job_id"], direct_limit=-1).collect()}
+        assert direct == bucketed and len(direct) == min(n, 5000)
