@@ -51,7 +51,10 @@ def load_terms(dictionary: DataFrame) -> list[Term]:
 
     The dictionary is configuration of bounded size; refuse one that is not.
     """
-    rows = dictionary.select("cat_pos", "category", "terms").limit(MAX_TERMS + 1).collect()
+    listed_terms = dictionary.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).collect()[0][0]
+    if listed_terms > MAX_TERMS:
+        raise ValueError(f"dictionary lists {listed_terms} terms; at most {MAX_TERMS} are supported")
+    rows = dictionary.select("cat_pos", "category", "terms").collect()
     listed = [
         (r["category"], t) for r in sorted(rows, key=lambda r: r["cat_pos"]) for t in (r["terms"] or [])
     ]

@@ -72,7 +72,9 @@ def adapt_feed(joined: DataFrame, url_prefix: str = FEED_URL_PREFIX) -> DataFram
     lo = F.col("min_salary") * factor
     hi = F.col("max_salary") * factor
     ms = F.col("listed_time")
-    date = F.when(ms.between(_MIN_MS, _MAX_MS), F.to_date(F.timestamp_millis(ms)))
+    # UTC day number by integer arithmetic, independent of the session time zone
+    day = F.floor(ms / F.lit(86_400_000)).cast("int")
+    date = F.when(ms.between(_MIN_MS, _MAX_MS), F.date_from_unix_date(day))
     return joined.select(
         "feed_seq",
         "side_seq",
