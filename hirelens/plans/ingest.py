@@ -1,8 +1,10 @@
 """Ingest jobs: feed, side table and survey to a raw postings table.
 
 Outputs are written below the session's shared checkpoint folder, keyed by the
-input folder, replacing any earlier output of the same job, and read back, so
-each job's result is a table on shared storage rather than a lineage.
+input folder, each run into a new version folder that is published (marked
+complete) after writing; the newest published version replaces earlier ones
+for readers, and nothing is deleted. Results are read back, so each job's
+result is a table on shared storage rather than a lineage.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from hirelens.functions.numbers import pct_half_up
 from hirelens.functions.sampling import sample_exact
 from hirelens.session import path_fingerprint, work_path
 from hirelens.sources import feed as feed_ops
-from hirelens.sources import tables
+from hirelens.sources import storage, tables
 
 log = logging.getLogger("hirelens.ingest")
 
@@ -36,9 +38,12 @@ def numbered_sources(spark: SparkSession, data_dir: str, with_survey: bool = Tru
     return feed_ops.union_sources(feed_part, survey_part, keep_keys=True)
 
 
-def write_raw_postings(df: DataFrame, path: str) -> DataFrame:
-    """Write raw postings, replacing earlier output, and read them back."""
-    df.select(*feed_ops.RAW_COLUMNS).write.mode("overwrite").parquet(path)
+def write_raw_postings(df: DataFrame, base: str) -> DataFrame:
+    """Write raw postings as a new published version below ``base`` (which
+    replaces earlier output for readers) and read them back."""
+    path = storage.new_version(base)
+    df.select(*feed_ops.RAW_COLUMNS).write.parquet(path)
+    storage.publish(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -177,8 +182,9 @@ def extract_job_cards(spark: SparkSession, data_dir: str, source: str = "cards")
     from hirelens.sources.pages import extract_job_cards as cards_of
 
     cards = cards_of(tables.result_pages(spark, data_dir), source)
-    path = output_path(spark, data_dir, "job_cards")
-    cards.write.mode("overwrite").parquet(path)
+    path = storage.new_version(output_path(spark, data_dir, "job_cards"))
+    cards.write.parquet(path)
+    storage.publish(spark, path)
     return spark.read.parquet(path)
 
 STREAM_FEED_INGEST_SQL = f"WITH {INGEST_CTES}\nSELECT {_RAW_SELECT} FROM ingested WHERE part = 0"

@@ -66,17 +66,17 @@ def build_from_raw(
     dim_path = f"{root}/dim_skills"
     bridge_path = f"{root}/job_skills"
 
-    clean.clean_postings(raw, rules).write.mode("overwrite").parquet(postings_path)
+    clean.clean_postings(raw, rules).write.parquet(postings_path)
     postings = spark.read.parquet(postings_path)
 
-    skills.match_skills(postings, terms).write.mode("overwrite").parquet(pairs_path)
+    skills.match_skills(postings, terms).write.parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
 
     terms_df = skills.terms_frame(spark, terms)
-    skills.build_skill_dimension(pairs, terms_df).write.mode("overwrite").parquet(dim_path)
+    skills.build_skill_dimension(pairs, terms_df).write.parquet(dim_path)
     dim = spark.read.parquet(dim_path)
 
-    skills.build_job_skills(pairs, dim).write.mode("overwrite").parquet(bridge_path)
+    skills.build_job_skills(pairs, dim).write.parquet(bridge_path)
     bridge = spark.read.parquet(bridge_path)
     return Star(postings, dim, bridge, terms, rules, root, raw=raw)
 

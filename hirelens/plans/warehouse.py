@@ -9,7 +9,6 @@ never replaces the published copy and leaves no partial rows behind it.
 from __future__ import annotations
 
 import logging
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,13 @@ from hirelens.operators import demand, fit, market, pay
 from hirelens.operators import star as star_ops
 from hirelens.plans import ingest
 from hirelens.plans.star import Star, build_from_raw, load_config, star_for
-from hirelens.session import fresh_run_id, path_fingerprint, work_path
+from hirelens.session import path_fingerprint, work_path
 from hirelens.sources import csv as csv_io
 from hirelens.sources import storage, tables
 
 log = logging.getLogger("hirelens.warehouse")
 
-PUBLISHED = "_PUBLISHED"
+PUBLISHED = storage.PUBLISHED
 TABLES = ("fact_jobs", "dim_skills", "job_skills")
 VIEWS = ("v_skill_demand", "v_salary_by_category", "v_jobs_by_city")
 
@@ -60,17 +59,13 @@ class LoadedStar:
         )
 
 
-def _version_name() -> str:
-    return f"v{int(time.time() * 1000):013d}-{fresh_run_id()}"
-
-
 def publish_star(spark: SparkSession, postings: DataFrame, dim: DataFrame, bridge: DataFrame, root: str) -> LoadedStar:
     """Write, audit and publish one full copy of the star under ``root``."""
-    version = _version_name()
+    version = storage.version_name()
     vdir = f"{root}/{version}"
-    star_ops.fact_rows(postings).write.mode("overwrite").parquet(f"{vdir}/fact_jobs")
-    dim.select("skill_id", "skill_name", "skill_category").write.mode("overwrite").parquet(f"{vdir}/dim_skills")
-    bridge.select("job_id", "skill_id").write.mode("overwrite").parquet(f"{vdir}/job_skills")
+    star_ops.fact_rows(postings).write.parquet(f"{vdir}/fact_jobs")
+    dim.select("skill_id", "skill_name", "skill_category").write.parquet(f"{vdir}/dim_skills")
+    bridge.select("job_id", "skill_id").write.parquet(f"{vdir}/job_skills")
     loaded = open_version(spark, root, version)
     problems = [
         (r["check"], r["violations"])
@@ -79,7 +74,7 @@ def publish_star(spark: SparkSession, postings: DataFrame, dim: DataFrame, bridg
     ]
     if problems:
         raise IntegrityError(f"star not published, key checks failed: {problems}")
-    storage.touch(spark, f"{vdir}/{PUBLISHED}")
+    storage.publish(spark, vdir)
     log.info("published star version %s", version)
     return loaded
 
@@ -186,9 +181,11 @@ EXTRACTS = ("fact_jobs", "dim_skills", "job_skills", "summary_stats", "skill_fit
 
 
 def export_bi_tables(spark: SparkSession, data_dir: str, profile_id: int = 9001, out_dir: str | None = None) -> DataFrame:
-    """Write the five CSV extracts and report the data rows each holds."""
+    """Write the five CSV extracts into a new version folder below ``out_dir``
+    (default: below the shared folder), publish it, and report the data rows
+    each extract holds."""
     s = star_for(spark, data_dir)
-    out = out_dir or work_path(spark, "out", path_fingerprint(data_dir), "bi_extracts")
+    out = storage.new_version(out_dir or work_path(spark, "out", path_fingerprint(data_dir), "bi_extracts"))
     stats = demand.skill_stats(s.dim, s.bridge, s.postings)
     frames = {
         "fact_jobs": star_ops.enrich_postings(s.postings, s.bridge),
@@ -203,6 +200,7 @@ def export_bi_tables(spark: SparkSession, data_dir: str, profile_id: int = 9001,
         csv_io.write_csv(df, f"{out}/{name}")
         back = csv_io.read_csv(spark, f"{out}/{name}", df.schema)
         counted.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("extract"), "row_count"))
+    storage.publish(spark, out)
     result = counted[0]
     for c in counted[1:]:
         result = result.unionByName(c)
@@ -217,21 +215,23 @@ def read_extract(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def postings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned postings written as CSV and read back with the declared schema."""
     s = star_for(spark, data_dir)
-    path = work_path(spark, "out", path_fingerprint(data_dir), "postings_csv")
+    path = storage.new_version(work_path(spark, "out", path_fingerprint(data_dir), "postings_csv"))
     csv_io.write_csv(s.postings, path)
+    storage.publish(spark, path)
     return csv_io.read_csv(spark, path, schemas.CLEAN_POSTINGS)
 
 
 def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, clean, tag and load in one run; one row of stage counts.
 
-    Every stage writes its own output folder, replacing an earlier run's, so
-    a rerun after a stop at any stage rebuilds the same tables.
+    Every stage writes a new version folder and publishes it when complete;
+    earlier versions are kept, never partly overwritten, so a rerun after a
+    stop at any stage rebuilds the same tables from the same inputs.
     """
     raw = ingest.ingest_sources(spark, data_dir)
     rules, terms = load_config(spark, data_dir)
     root = work_path(spark, "out", path_fingerprint(data_dir), "refresh")
-    star: Star = build_from_raw(spark, raw, rules, terms, f"{root}/stages")
+    star: Star = build_from_raw(spark, raw, rules, terms, storage.new_version(f"{root}/stages"))
     loaded = publish_star(spark, star.postings, star.dim, star.bridge, f"{root}/warehouse")
     register_views(loaded)
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()

@@ -30,8 +30,9 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    """Write ``df`` as CSV with a header into the new folder ``path`` (jobs
+    give each run its own version folder, see ``storage.new_version``)."""
+    df.write.options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -3,8 +3,14 @@ paths, HDFS and object stores alike)."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Marker written into a version folder once all of it is written and checked.
+PUBLISHED = "_PUBLISHED"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,3 +48,26 @@ def stream_glob(spark: SparkSession, path: str) -> str:
     if is_dir(spark, path):
         return path
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def version_name() -> str:
+    """A new, time-ordered folder name: ``v<epoch ms>-<random>``."""
+    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def new_version(base: str) -> str:
+    """A fresh folder below ``base`` for one run's output. Jobs never delete
+    earlier output; a new version replaces it for readers once published."""
+    return f"{base}/{version_name()}"
+
+
+def publish(spark: SparkSession, version_dir: str) -> None:
+    touch(spark, f"{version_dir}/{PUBLISHED}")
+
+
+def latest_published(spark: SparkSession, base: str) -> str | None:
+    """The newest published version folder below ``base``, if any."""
+    for name in reversed(child_dirs(spark, base)):
+        if exists(spark, f"{base}/{name}/{PUBLISHED}"):
+            return f"{base}/{name}"
+    return None

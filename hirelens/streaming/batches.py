@@ -1,11 +1,13 @@
-"""Exactly-once micro-batch output for ``foreachBatch`` sinks.
-
-Each micro-batch writes its rows into its own folder ``batch=<id>`` (replacing
-that folder if the batch is replayed after a stop) and then one row with its
-row count into ``counts/batch=<id>``. A replayed batch therefore rewrites the
-same rows, and the rows of batches before it are counted from the small
-counts table, which gives the running offset for gap-free numbering across
-batches without keeping any state on the driver.
+"""Exactly-once micro-batch output for ``foreachBatch`` sinks, without
+deleting anything.
+
+Each run of a micro-batch writes its rows into a new attempt folder
+``<batch id>-<attempt>`` and, last, one commit row ``(batch, attempt, rows)``
+into ``counts/<batch id>-<attempt>``. A batch replayed after a stop writes a
+new attempt; for every batch the newest committed attempt is the one that
+counts, and attempts without a commit row are ignored. Offsets for gap-free
+numbering across batches are sums over the small commit table, so no state
+is kept on the driver.
 """
 
 from __future__ import annotations
@@ -16,36 +18,57 @@ from pyspark.sql import functions as F
 from hirelens.sources import storage
 
 
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def attempt_dir(root: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/{batch_id:012d}-{attempt}"
 
 
-def rows_before(spark: SparkSession, counts_root: str, batch_id: int) -> int:
-    """Rows written by committed batches with a smaller id."""
+def _committed(spark: SparkSession, counts_root: str) -> DataFrame | None:
     if not storage.child_dirs(spark, counts_root):
-        return 0
-    total = (
-        spark.read.parquet(counts_root)
-        .where(F.col("batch") < batch_id)
-        .agg(F.coalesce(F.sum("rows"), F.lit(0)))
-        .collect()[0][0]
+        return None
+    commits = spark.read.option("recursiveFileLookup", "true").parquet(counts_root)
+    return commits.groupBy("batch").agg(F.max_by(F.struct("attempt", "rows"), "attempt").alias("c")).select(
+        "batch", F.col("c.attempt").alias("attempt"), F.col("c.rows").alias("rows")
     )
+
+
+def rows_before(spark: SparkSession, counts_root: str, batch_id: int) -> int:
+    """Rows of the committed batches with a smaller id."""
+    commits = _committed(spark, counts_root)
+    if commits is None:
+        return 0
+    total = commits.where(F.col("batch") < batch_id).agg(F.coalesce(F.sum("rows"), F.lit(0))).collect()[0][0]
     return int(total)
 
 
-def write_batch(df: DataFrame, data_root: str, counts_root: str, batch_id: int) -> int:
-    """Write one batch's rows and its count; returns the count."""
+def committed_dirs(spark: SparkSession, root: str, counts_root: str, before: int | None = None) -> list[str]:
+    """Folders below ``root`` of the newest committed attempt of each batch
+    (only batches with a smaller id than ``before``, when given)."""
+    commits = _committed(spark, counts_root)
+    if commits is None:
+        return []
+    if before is not None:
+        commits = commits.where(F.col("batch") < before)
+    return [attempt_dir(root, r["batch"], r["attempt"]) for r in commits.orderBy("batch").collect()]
+
+
+def write_batch(df: DataFrame, data_root: str, attempt: str, batch_id: int) -> int:
+    """Write one batch attempt's rows; returns their number (read back)."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(batch_dir(data_root, batch_id))
-    n = spark.read.parquet(batch_dir(data_root, batch_id)).count()
-    spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(batch_dir(counts_root, batch_id))
-    return n
+    path = attempt_dir(data_root, batch_id, attempt)
+    df.write.parquet(path)
+    return spark.read.parquet(path).count()
+
+
+def commit_batch(spark: SparkSession, counts_root: str, batch_id: int, attempt: str, rows: int) -> None:
+    """Record the attempt as the batch's output (the last write of a batch)."""
+    spark.createDataFrame([(batch_id, attempt, rows)], "batch long, attempt string, rows long").write.parquet(
+        attempt_dir(counts_root, batch_id, attempt)
+    )
 
 
-def read_batches(spark: SparkSession, data_root: str, counts_root: str, columns: list[str]) -> DataFrame:
-    """The rows of every batch whose count was committed, without the batch column."""
-    done = [d for d in storage.child_dirs(spark, counts_root) if d.startswith("batch=")]
-    paths = [f"{data_root}/{d}" for d in done if storage.exists(spark, f"{data_root}/{d}")]
+def read_batches(spark: SparkSession, data_root: str, counts_root: str, columns: list[str]) -> DataFrame | None:
+    """The rows of every committed batch."""
+    paths = committed_dirs(spark, data_root, counts_root)
     if not paths:
         return None
-    return spark.read.option("basePath", data_root).parquet(*paths).select(*columns)
+    return spark.read.parquet(*paths).select(*columns)

@@ -25,12 +25,11 @@ from hirelens.sources import storage, tables
 from hirelens.streaming import batches
 
 
-def _seen_keys(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    done = [d for d in storage.child_dirs(spark, state_root) if d.startswith("batch=")]
-    earlier = [d for d in done if int(d.split("=", 1)[1]) < batch_id]
+def _seen_keys(spark: SparkSession, state_root: str, counts_root: str, batch_id: int) -> DataFrame | None:
+    earlier = batches.committed_dirs(spark, state_root, counts_root, before=batch_id)
     if not earlier:
         return None
-    return spark.read.parquet(*[f"{state_root}/{d}" for d in earlier]).select(*clean.DEDUP_KEYS)
+    return spark.read.parquet(*earlier).select(*clean.DEDUP_KEYS)
 
 
 def run_clean_stream(
@@ -52,7 +51,7 @@ def run_clean_stream(
         offset = batches.rows_before(spark, counts_root, batch_id)
         prepared = clean.prepare_raw(batch)
         first = prepared.groupBy(*keys).agg(F.min("src_seq").alias("src_seq"))
-        seen = _seen_keys(spark, state_root, batch_id)
+        seen = _seen_keys(spark, state_root, counts_root, batch_id)
         if seen is not None:
             same = reduce(lambda a, b: a & b, [first[k].eqNullSafe(seen[k]) for k in keys])
             first = first.join(seen, same, "left_anti")
@@ -60,11 +59,11 @@ def run_clean_stream(
             "src_seq", (F.col("_n") + F.lit(offset)).cast("long").alias("job_id")
         )
         out = clean.finish_postings(prepared.join(ids, "src_seq"), rules)
-        batches.write_batch(out, data_root, counts_root, batch_id)
+        attempt = storage.version_name()
+        n = batches.write_batch(out, data_root, attempt, batch_id)
         # state: the new survivors' keys as compared (stripped, '' not NULL)
-        first.join(ids, "src_seq").select(*keys).write.mode("overwrite").parquet(
-            batches.batch_dir(state_root, batch_id)
-        )
+        first.join(ids, "src_seq").select(*keys).write.parquet(batches.attempt_dir(state_root, batch_id, attempt))
+        batches.commit_batch(spark, counts_root, batch_id, attempt, n)
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -9,9 +9,9 @@ files arrive in ``src_seq`` order. Late postings (listed long before their
 neighbours) are kept and dated by their own ``listed_time``: nothing is dropped
 for lateness, so no watermark is needed.
 
-Progress lives in the checkpoint folder; output batches are written
-idempotently (see ``streaming.batches``), so a restart after a stop loses and
-repeats no row.
+Progress lives in the checkpoint folder; each batch run writes a new attempt
+and commits it last (see ``streaming.batches``), so a restart after a stop
+loses and repeats no row.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def run_feed_stream(
         out = numbered.withColumn("src_seq", (F.col("_n") + F.lit(offset)).cast("long")).select(
             *feed_ops.RAW_COLUMNS
         )
-        batches.write_batch(out, data_root, counts_root, batch_id)
+        attempt = storage.version_name()
+        n = batches.write_batch(out, data_root, attempt, batch_id)
+        batches.commit_batch(spark, counts_root, batch_id, attempt, n)
 
     query = (
         stream.writeStream.foreachBatch(handle)
