@@ -1,0 +1,147 @@
+"""Seeded, distributed generator of invented raw postings.
+
+For development and load tests when no feed is at hand. Every value of row
+``i`` is drawn from a hash of ``(seed, i, field)``, so the output is the same
+for any number of partitions and any cluster size, and ``n`` can be as large
+as the cluster allows (rows are produced by ``spark.range``, never on the
+driver). Category shares, the share of rows with pay, the number of pay bands
+and the date window follow the source tool this mirrors; the pools below are
+this library's own invented vocabulary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelens import schemas
+
+# Job categories and their shares of generated rows (sum to 1).
+CATEGORY_WEIGHTS = (
+    ("Data Analyst", 0.40),
+    ("Data Scientist", 0.20),
+    ("Data Engineer", 0.15),
+    ("BI Analyst", 0.15),
+    ("Business Analyst", 0.10),
+)
+# Share of rows that state pay, and pay bands per category.
+PAY_SHARE = 0.60
+PAY_BANDS = 5
+# Lowest band's bounds per category; each further band adds BAND_STEP.
+BAND_BASE = {
+    "Data Analyst": (29000, 37000),
+    "Data Scientist": (37000, 48000),
+    "Data Engineer": (38000, 50000),
+    "BI Analyst": (31000, 40000),
+    "Business Analyst": (30000, 39000),
+}
+BAND_STEP = 3500
+FIRST_DATE = "2026-03-01"
+DATE_SPAN_DAYS = 31
+
+TITLE_STEMS = {
+    "Data Analyst": ("Data Analyst", "Reporting Analyst", "Insights Analyst"),
+    "Data Scientist": ("Data Scientist", "Applied Scientist, Data", "Machine Learning Engineer"),
+    "Data Engineer": ("Data Engineer", "Data Platform Engineer", "ETL Developer"),
+    "BI Analyst": ("BI Analyst", "BI Developer", "Business Intelligence Analyst"),
+    "Business Analyst": ("Business Analyst", "Business Data Analyst", "Process Analyst"),
+}
+LEVELS = ("Junior", "Mid-Level", "Senior", "Lead", "Not Specified")
+PLACES = (
+    "Dublin", "Dublin (Hybrid)", "Cork", "Galway - Remote", "Limerick", "Remote",
+    "Waterford", "Athlone (Hybrid)", "Sligo", "Kilkenny",
+)
+TOOLS = ("sql", "python", "tableau", "power bi", "excel", "spark", "dbt", "airflow", "snowflake", "git")
+METHODS = ("forecasting", "regression", "a/b testing", "data cleaning", "data modeling", "statistics")
+SOFT = ("communication", "teamwork", "presentation", "stakeholder management", "mentoring")
+TEMPLATES = (
+    "As a {title} you will work with {t0}, {t1} and {t2}, apply {m0} and {m1}, and show {s0} and {s1}.",
+    "Our team hires a {title}: {t0} and {t1} daily, {t2} a plus; {m0}, {m1}; strong {s0}, {s1}.",
+    "{title} wanted. Stack: {t0}, {t1}, {t2}. Methods: {m0}, {m1}. We value {s0} and {s1}.",
+)
+DEFAULT_SOURCE = "sample"
+
+
+def _uniform(seed: int, field: str, *extra: Column) -> Column:
+    """A uniform number in [0, 1) from the row id, seed and field name."""
+    h = F.xxhash64(F.lit(seed), F.col("id"), F.lit(field), *extra)
+    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+
+
+def _pick(pool: tuple, u: Column) -> Column:
+    arr = F.array(*[F.lit(x) for x in pool])
+    return F.element_at(arr, (F.floor(u * len(pool)) + 1).cast("int"))
+
+
+def _draw(pool: tuple, k: int, seed: int, field: str) -> Column:
+    """k distinct items of ``pool`` in a random order (without replacement)."""
+    keyed = F.array(
+        *[F.struct(_uniform(seed, field, F.lit(i)).alias("r"), F.lit(x).alias("x")) for i, x in enumerate(pool)]
+    )
+    return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["x"])
+
+
+def generate_postings(spark: SparkSession, n: int, seed: int = 42, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """``n`` invented raw postings with ``src_seq`` 1..n."""
+    base = spark.range(n)
+    u_cat = _uniform(seed, "category")
+    category = None
+    cumulative = 0.0
+    for name, weight in CATEGORY_WEIGHTS:
+        cumulative += weight
+        cond = u_cat < F.lit(cumulative)
+        category = F.when(cond, F.lit(name)) if category is None else category.when(cond, F.lit(name))
+    category = category.otherwise(F.lit(CATEGORY_WEIGHTS[-1][0]))
+
+    rows = base.select("id", category.alias("category"))
+    title = F.coalesce(
+        *[
+            F.when(F.col("category") == c, _pick(stems, _uniform(seed, "title")))
+            for c, stems in TITLE_STEMS.items()
+        ]
+    )
+    band = F.floor(_uniform(seed, "band") * PAY_BANDS)
+    lo_base = F.coalesce(*[F.when(F.col("category") == c, F.lit(b[0])) for c, b in BAND_BASE.items()])
+    hi_base = F.coalesce(*[F.when(F.col("category") == c, F.lit(b[1])) for c, b in BAND_BASE.items()])
+    paid = _uniform(seed, "paid") < PAY_SHARE
+    lo = F.when(paid, (lo_base + band * BAND_STEP).cast("double"))
+    hi = F.when(paid, (hi_base + band * BAND_STEP).cast("double"))
+    employers = max(10, n // 20)
+    company = F.concat(
+        F.lit("Employer "), F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("company")), F.lit(employers))
+    )
+    tools = _draw(TOOLS, 3, seed, "tools")
+    methods = _draw(METHODS, 2, seed, "methods")
+    softs = _draw(SOFT, 2, seed, "soft")
+    template = _pick(TEMPLATES, _uniform(seed, "template"))
+    description = template
+    for placeholder, value in (
+        ("{title}", F.col("job_title")),
+        ("{t0}", tools[0]), ("{t1}", tools[1]), ("{t2}", tools[2]),
+        ("{m0}", methods[0]), ("{m1}", methods[1]),
+        ("{s0}", softs[0]), ("{s1}", softs[1]),
+    ):
+        description = F.replace(description, F.lit(placeholder), value)
+    day = F.floor(_uniform(seed, "date") * DATE_SPAN_DAYS).cast("int")
+    with_title = rows.withColumn("job_title", title)
+    out = with_title.select(
+        (F.col("id") + 1).alias("src_seq"),
+        "job_title",
+        company.alias("company"),
+        _pick(PLACES, _uniform(seed, "place")).alias("location"),
+        F.when(
+            paid,
+            F.concat(F.lit("€"), F.format_number(lo, 0), F.lit(" - €"), F.format_number(hi, 0), F.lit(" a year")),
+        ).alias("salary_text"),
+        lo.alias("salary_min"),
+        hi.alias("salary_max"),
+        _pick(LEVELS, _uniform(seed, "level")).alias("seniority"),
+        description.alias("description"),
+        F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), day), "yyyy-MM-dd").alias("date_posted"),
+        F.concat(
+            F.lit("https://jobs.example.test/view/"),
+            F.lower(F.hex(F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("url")), F.lit(1 << 40)))),
+        ).alias("url"),
+        F.lit(source).alias("source"),
+    )
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_POSTINGS.fields])

@@ -1,0 +1,42 @@
+"""The invented-postings generator is seeded, partition-independent and
+follows its shares."""
+
+from compare import normalized
+
+from hirelens.functions import rules as R
+from hirelens.operators import clean
+from hirelens.sources import tables
+from hirelens.sources.synth import CATEGORY_WEIGHTS, TITLE_STEMS, generate_postings
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = generate_postings(spark, 500, seed=7)
+    b = generate_postings(spark, 500, seed=7).repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert normalized(a.collect()) == normalized(b.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert normalized(generate_postings(spark, 50, seed=8).collect()) != normalized(
+        generate_postings(spark, 50, seed=7).collect())
+
+
+def test_shares_and_shape(spark, sf001):
+    rows = generate_postings(spark, 4000, seed=1).collect()
+    assert [r["src_seq"] for r in rows] == list(range(1, 4001))
+    paid = [r for r in rows if r["salary_min"] is not None]
+    assert 0.55 < len(paid) / 4000 < 0.65
+    assert all(r["salary_text"].startswith("€") and r["salary_max"] > r["salary_min"] for r in paid)
+    assert all("2026-03-01" <= r["date_posted"] <= "2026-03-31" for r in rows)
+    assert all("{" not in r["description"] for r in rows)
+    # category shares follow the weights (titles identify the category)
+    stem_of = {stem: c for c, stems in TITLE_STEMS.items() for stem in stems}
+    counts: dict[str, int] = {}
+    for r in rows:
+        counts[stem_of[r["job_title"]]] = counts.get(stem_of[r["job_title"]], 0) + 1
+    for category, weight in CATEGORY_WEIGHTS:
+        assert abs(counts.get(category, 0) / 4000 - weight) < 0.03
+    # generated rows go through cleaning like any raw posting
+    rules = R.load_rules(tables.match_rules(spark, sf001))
+    cleaned = clean.clean_postings(generate_postings(spark, 4000, seed=1), rules)
+    assert 0 < cleaned.count() <= 4000
