@@ -25,11 +25,35 @@ from hirelens.sources import storage, tables
 from hirelens.streaming import batches
 
 
-def _seen_keys(spark: SparkSession, state_root: str, counts_root: str, batch_id: int) -> DataFrame | None:
+# Batches between snapshots of the dedup state.
+COMPACT_EVERY = 32
+
+
+def _latest_snapshot(spark: SparkSession, snap_root: str, before: int) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest published snapshot that
+    covers only batches before ``before``."""
+    best = None
+    for name in storage.child_dirs(spark, snap_root):
+        upto = int(name.split("-", 1)[0])
+        if upto < before and storage.exists(spark, f"{snap_root}/{name}/{storage.PUBLISHED}"):
+            if best is None or upto >= best[0]:
+                best = (upto, f"{snap_root}/{name}")
+    return best
+
+
+def _seen_keys(
+    spark: SparkSession, state_root: str, snap_root: str, counts_root: str, batch_id: int
+) -> DataFrame | None:
+    """Keys of all survivors of committed batches before ``batch_id``: the
+    newest snapshot plus the key folders of the batches after it."""
+    snap = _latest_snapshot(spark, snap_root, batch_id)
     earlier = batches.committed_dirs(spark, state_root, counts_root, before=batch_id)
-    if not earlier:
+    if snap is not None:
+        earlier = [d for d in earlier if int(d.rsplit("/", 1)[1].split("-", 1)[0]) > snap[0]]
+    parts = ([snap[1]] if snap else []) + earlier
+    if not parts:
         return None
-    return spark.read.parquet(*earlier).select(*clean.DEDUP_KEYS)
+    return spark.read.parquet(*parts).select(*clean.DEDUP_KEYS)
 
 
 def run_clean_stream(
@@ -38,9 +62,15 @@ def run_clean_stream(
     rules: dict[str, list[R.Rule]],
     out_root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Clean every raw file available now; return all cleaned postings so far."""
+    """Clean every raw file available now; return all cleaned postings so far.
+
+    Every ``compact_every`` batches the dedup state is written as one
+    published snapshot, so a batch reads at most one snapshot and
+    ``compact_every`` small key folders."""
     data_root, counts_root, state_root = f"{out_root}/rows", f"{out_root}/counts", f"{out_root}/keys"
+    snap_root = f"{out_root}/key_snapshots"
     keys = list(clean.DEDUP_KEYS)
     reader = spark.readStream.schema(schemas.RAW_POSTINGS)
     if max_files_per_trigger:
@@ -51,7 +81,7 @@ def run_clean_stream(
         offset = batches.rows_before(spark, counts_root, batch_id)
         prepared = clean.prepare_raw(batch)
         first = prepared.groupBy(*keys).agg(F.min("src_seq").alias("src_seq"))
-        seen = _seen_keys(spark, state_root, counts_root, batch_id)
+        seen = _seen_keys(spark, state_root, snap_root, counts_root, batch_id)
         if seen is not None:
             same = reduce(lambda a, b: a & b, [first[k].eqNullSafe(seen[k]) for k in keys])
             first = first.join(seen, same, "left_anti")
@@ -62,8 +92,14 @@ def run_clean_stream(
         attempt = storage.version_name()
         n = batches.write_batch(out, data_root, attempt, batch_id)
         # state: the new survivors' keys as compared (stripped, '' not NULL)
-        first.join(ids, "src_seq").select(*keys).write.parquet(batches.attempt_dir(state_root, batch_id, attempt))
+        new_keys = first.join(ids, "src_seq").select(*keys)
+        new_keys.write.parquet(batches.attempt_dir(state_root, batch_id, attempt))
         batches.commit_batch(spark, counts_root, batch_id, attempt, n)
+        if (batch_id + 1) % compact_every == 0:
+            snapshot = batches.attempt_dir(snap_root, batch_id, attempt)
+            everything = new_keys if seen is None else seen.unionByName(new_keys)
+            everything.write.parquet(snapshot)
+            storage.publish(spark, snapshot)
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -45,17 +45,17 @@ def rules(spark, sf001):
 
 def test_clean_stream_restarts(spark, sf001, rules, scratch_dir):
     staging = os.path.join(scratch_dir, "staging")
-    files = _split(tables.table_path(sf001, "raw_postings"), staging, 4)
+    files = _split(tables.table_path(sf001, "raw_postings"), staging, 6)
     source = os.path.join(scratch_dir, "incoming")
     os.makedirs(source)
     out = os.path.join(scratch_dir, "out")
     for f in files[:2]:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    run_clean_stream(spark, source, rules, out, max_files_per_trigger=1)
+    run_clean_stream(spark, source, rules, out, max_files_per_trigger=1, compact_every=2)
     _drop_last_commit(os.path.join(out, "checkpoint"))
     for f in files[2:]:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    streamed = run_clean_stream(spark, source, rules, out, max_files_per_trigger=1)
+    streamed = run_clean_stream(spark, source, rules, out, max_files_per_trigger=1, compact_every=2)
     expected = clean.clean_postings(tables.raw_postings(spark, sf001), rules)
     assert normalized(streamed.collect()) == normalized(expected.collect())
 
