@@ -29,6 +29,7 @@ log = logging.getLogger("hirelens.warehouse")
 
 PUBLISHED = storage.PUBLISHED
 TABLES = ("fact_jobs", "dim_skills", "job_skills")
+# Views registered with the published star (see register_views).
 VIEWS = ("v_skill_demand", "v_salary_by_category", "v_jobs_by_city")
 
 
