@@ -24,19 +24,20 @@ def skill_counts(tags: DataFrame) -> DataFrame:
 def skill_demand(tags: DataFrame) -> DataFrame:
     """Postings per skill, percent of postings that have at least one skill."""
     with_skill = tags.agg(F.count_distinct("job_id")).scalar()
-    return skill_counts(tags).select(
+    # bind the one-row denominator once, so the plan holds one subquery
+    return skill_counts(tags).withColumn("__den", with_skill).select(
         "skill_name",
         "skill_category",
         "job_count",
-        pct_half_up(F.col("job_count"), with_skill).alias("pct_of_jobs"),
+        pct_half_up(F.col("job_count"), F.col("__den")).alias("pct_of_jobs"),
     )
 
 
 def skill_demand_overall(tags: DataFrame, postings: DataFrame) -> DataFrame:
     """Postings per skill, percent of all postings."""
     total = postings.agg(F.count(F.lit(1))).scalar()
-    return skill_counts(tags).select(
-        "skill_name", "skill_category", "job_count", pct_half_up(F.col("job_count"), total).alias("pct")
+    return skill_counts(tags).withColumn("__den", total).select(
+        "skill_name", "skill_category", "job_count", pct_half_up(F.col("job_count"), F.col("__den")).alias("pct")
     )
 
 
@@ -92,12 +93,13 @@ def skill_stats(dim: DataFrame, bridge: DataFrame, postings: DataFrame) -> DataF
     return (
         dim.select("skill_id", "skill_name", "skill_category")
         .join(per_skill, "skill_id", "left")
+        .withColumn("__den", total)
         .select(
             "skill_id",
             "skill_name",
             "skill_category",
             F.coalesce(F.col("job_count"), F.lit(0)).cast("long").alias("job_count"),
-            pct_half_up(F.coalesce(F.col("job_count"), F.lit(0)), total).alias("pct_of_jobs"),
+            pct_half_up(F.coalesce(F.col("job_count"), F.lit(0)), F.col("__den")).alias("pct_of_jobs"),
             F.round(F.col("avg_pay"), 0).alias("avg_salary_for_skill"),
         )
     )

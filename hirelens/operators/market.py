@@ -102,7 +102,8 @@ def category_share(postings: DataFrame) -> DataFrame:
     return (
         postings.groupBy("job_category")
         .agg(F.count(F.lit(1)).alias("job_count"))
-        .select("job_category", "job_count", pct_half_up(F.col("job_count"), total).alias("pct"))
+        .withColumn("__den", total)
+        .select("job_category", "job_count", pct_half_up(F.col("job_count"), F.col("__den")).alias("pct"))
     )
 
 
@@ -132,10 +133,10 @@ def coverage_profile(raw: DataFrame, postings: DataFrame, dim: DataFrame, bridge
         F.max("date_posted").alias("last_date"),
         F.count("salary_avg").alias("salaried"),
         F.count("description").alias("described"),
-    ).select(
-        raw_rows.alias("raw_rows"),
+    ).withColumn("raw_rows", raw_rows).select(
+        "raw_rows",
         "postings",
-        (raw_rows - F.col("postings")).alias("duplicates_removed"),
+        (F.col("raw_rows") - F.col("postings")).alias("duplicates_removed"),
         skills.alias("skills"),
         pairs.alias("pairs"),
         "first_date",

@@ -242,10 +242,10 @@ def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("clean_rows"),
         F.count("salary_avg").alias("salaried"),
         F.count("description").alias("with_description"),
-    ).select(
-        raw_rows.alias("raw_rows"),
+    ).withColumn("raw_rows", raw_rows).select(
+        "raw_rows",
         "clean_rows",
-        (raw_rows - F.col("clean_rows")).alias("duplicates_removed"),
+        (F.col("raw_rows") - F.col("clean_rows")).alias("duplicates_removed"),
         skills.alias("skills"),
         pairs.alias("pairs"),
         "salaried",
