@@ -12,20 +12,40 @@ is kept on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.sources import storage
 
+# Version of this on-disk layout; part of the output folder name of a stream,
+# so a stream never resumes from folders written in another layout.
+LAYOUT = 2
+
+# Folder names written by ``attempt_dir``: batch id, then a version name.
+_ATTEMPT = re.compile(r"^(\d{12})-v\d{13}-[0-9a-f]+$")
+
 
 def attempt_dir(root: str, batch_id: int, attempt: str) -> str:
     return f"{root}/{batch_id:012d}-{attempt}"
 
 
+def attempt_batch(name: str) -> int | None:
+    """The batch id of an attempt folder name, or None for any other name."""
+    m = _ATTEMPT.match(name)
+    return int(m.group(1)) if m else None
+
+
+def attempt_names(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in storage.child_dirs(spark, root) if attempt_batch(n) is not None]
+
+
 def _committed(spark: SparkSession, counts_root: str) -> DataFrame | None:
-    if not storage.child_dirs(spark, counts_root):
+    names = attempt_names(spark, counts_root)
+    if not names:
         return None
-    commits = spark.read.option("recursiveFileLookup", "true").parquet(counts_root)
+    commits = spark.read.parquet(*[f"{counts_root}/{n}" for n in names])
     return commits.groupBy("batch").agg(F.max_by(F.struct("attempt", "rows"), "attempt").alias("c")).select(
         "batch", F.col("c.attempt").alias("attempt"), F.col("c.rows").alias("rows")
     )

@@ -33,8 +33,8 @@ def _latest_snapshot(spark: SparkSession, snap_root: str, before: int) -> tuple[
     """(last batch covered, folder) of the newest published snapshot that
     covers only batches before ``before``."""
     best = None
-    for name in storage.child_dirs(spark, snap_root):
-        upto = int(name.split("-", 1)[0])
+    for name in batches.attempt_names(spark, snap_root):
+        upto = batches.attempt_batch(name)
         if upto < before and storage.exists(spark, f"{snap_root}/{name}/{storage.PUBLISHED}"):
             if best is None or upto >= best[0]:
                 best = (upto, f"{snap_root}/{name}")
@@ -120,5 +120,8 @@ def stream_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rules = R.load_rules(tables.match_rules(spark, data_dir))
     return run_clean_stream(
-        spark, tables.table_path(data_dir, "raw_postings"), rules, output_path(spark, data_dir, "clean_stream")
+        spark,
+        tables.table_path(data_dir, "raw_postings"),
+        rules,
+        output_path(spark, data_dir, f"clean_stream.layout{batches.LAYOUT}"),
     )

@@ -78,5 +78,5 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.table_path(data_dir, "feed_postings"),
         side,
         rules,
-        output_path(spark, data_dir, "feed_stream"),
+        output_path(spark, data_dir, f"feed_stream.layout{batches.LAYOUT}"),
     )
