@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,3 +74,36 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str, rows
         .withColumn(name, F.col("_start") + F.col("_inside") - 1)
         .select(*df.columns, name)
     )
+
+
+class HashFilter:
+    """A set of 64-bit hashes that never denies a member and sometimes claims
+    another value. It holds one bit for each value of the leading ``BITS`` bits,
+    16 MB however many hashes there are, so it can always be broadcast. With few
+    members it spares most rows of a large table the shuffle of a join."""
+
+    BITS = 27
+
+    def __init__(self, hashes: DataFrame) -> None:
+        """``hashes``: one column of longs."""
+        place = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - self.BITS)
+        slices = (
+            hashes.select(place.alias("place"))
+            .groupBy(F.shiftright("place", 15).alias("slice"))
+            .agg(F.expr("bitmap_construct_agg(place & 32767)").alias("bits"))
+        )
+        bits = np.zeros((1 << (self.BITS - 15), 4096), np.uint8)
+        for row in slices.toLocalIterator():
+            bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+        self.shared = hashes.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each unsigned hash may be a member."""
+        at = hashes >> np.uint64(64 - self.BITS)
+        return (self.shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be a member, and those whose key is none."""
+        may = F.arrow_udf(lambda keys: pa.array(self.has(keys.to_numpy(zero_copy_only=False).view(np.uint64))), "boolean")
+        marked = rows.withColumn("_may", may(key))
+        return marked.filter("_may").drop("_may"), marked.filter("not _may").drop("_may")

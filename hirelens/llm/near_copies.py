@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import mixed, text_blocks, words_of
-from hirelens.llm.common import saved, table
+from hirelens.llm.common import HashFilter, saved, table
 from hirelens.llm.components import components
 
 COORDINATES = 20
@@ -237,11 +237,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         ),
         "distinct_texts",
     )
-    candidates = candidate_groups(nodes)
-    shown = candidates.join(nodes, "node").select("node", "root", "n_shingles", "shown.*")
+    shown = saved(
+        candidate_groups(nodes).join(nodes, "node").select("node", "root", "n_shingles", "shown.*"), "candidates"
+    )
     sizes = shown.groupBy("root").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"))
+    candidates, _ = HashFilter(shown.select("text_hash")).split(docs, F.xxhash64("text"))
     texts = shown.join(
-        docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text"),
+        candidates.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text"),
         F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")),
     ).select("node", "root", "text")
 
@@ -278,11 +280,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near copies, with all its columns."""
-    groups = near_copies(docs, shingle_words, percent)
-    kept = groups.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    groups = (
+        near_copies(docs, shingle_words, percent)
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+        .agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    )
+    groups = saved(groups, "groups")
+    # Texts of which every row stays are not shuffled.
+    some, sure = HashFilter(groups.filter("n > 1 or not kept").select("_text")).split(docs, F.xxhash64("text"))
+    some = some.withColumn("_hash", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    first = some.join(groups.filter("kept"), same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return first.select(*docs.columns).unionByName(sure)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

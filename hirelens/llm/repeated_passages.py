@@ -5,9 +5,9 @@ else, in the same text or in another. The work goes in four steps:
 
 1. Of every ``LENGTH``-byte window the smallest hash of a ``PIECE``-byte string is
    its anchor. Equal windows have equal anchors, so only windows whose anchor
-   occurs at two places can repeat. The repeated anchors set bits in a filter of
-   at most ``FILTER_BITS`` bits, the one thing that is broadcast. A fuller filter
-   lets more text through to the next steps but never loses a repeat.
+   occurs at two places can repeat. The repeated anchors make a filter of fixed
+   size, the one thing that is broadcast. A fuller filter lets more text through
+   to the next steps but never loses a repeat.
 2. The passages that pass are gathered into shards. Each shard sorts its suffixes
    by refining groups of equal prefixes of doubled length, and takes the common
    prefixes of neighbours: suffixes that share ``LENGTH`` bytes are repeats.
@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import POWERS, mixed, text_blocks
-from hirelens.llm.common import saved, table
+from hirelens.llm.common import HashFilter, saved, table
 from hirelens.llm.keyed_blocks import key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from hirelens.llm.near_copies import whole_groups
 
 LENGTH = 200
 PIECE = 64
-FILTER_BITS = 27  # as a power of two: 16 MB
 SHARD = 4 << 20  # bytes of passages that one suffix array covers
 PART = 8 << 20  # fingerprints that one merging task holds, about
 
@@ -154,28 +153,16 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([pa.array(anchor_places(data, offsets).view(np.int64))], ["anchor"])
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """The filter: a bit for the leading bits of every anchor that occurs at two places or more."""
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    slices = (
-        docs.select("text")
-        .mapInArrow(_anchored, "anchor long")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("n"))
-        .filter("n > 1")
-        .groupBy(F.shiftright(bit, 15).alias("slice"))
-        .agg(F.expr(f"bitmap_construct_agg(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 32767)").alias("bits"))
-    )
-    bits = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
-    for row in slices.toLocalIterator():  # at most the filter's size in all
-        bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+def repeated_anchors(docs: DataFrame) -> DataFrame:
+    """Every anchor that occurs at two places or more."""
+    found = docs.select("text").mapInArrow(_anchored, "anchor long")
+    return found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
 
 
 _PLACES = "array<struct<doc_id:{id},text_hash:bigint,start:bigint,size:bigint>>"
 
 
-def _passages(batches: Iterator[pa.RecordBatch], bits: np.ndarray, places: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, places: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Shards of the passages whose windows pass the filter."""
     texts: list[np.ndarray] = []
     held: list[tuple] = []
@@ -196,8 +183,7 @@ def _passages(batches: Iterator[pa.RecordBatch], bits: np.ndarray, places: pa.Da
             if len(data) < LENGTH:
                 continue
             _, least, whole = anchors(data, offsets)
-            at = least >> np.uint64(64 - FILTER_BITS)
-            hit = np.flatnonzero(whole & ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0))
+            hit = np.flatnonzero(whole & repeated.has(least))
             text = np.searchsorted(offsets, hit, "right") - 1
             cut = np.flatnonzero((np.diff(hit) > LENGTH) | (np.diff(text) > 0)) + 1 if len(hit) else []
             for some in np.split(hit, cut) if len(hit) else []:
@@ -290,7 +276,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
+    repeated = HashFilter(repeated_anchors(docs))
     places = _PLACES.format(id=id_type.simpleString())
     schema = f"shard long, data binary, places {places}"
     arrow_places = pa.list_(pa.struct([("doc_id", to_arrow_type(id_type)), *[(c, pa.int64()) for c in ("text_hash", "start", "size")]]))
@@ -303,7 +289,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return run
 
     passages = saved(
-        keyed.mapInArrow(quiet(lambda batches: _passages(batches, bits.value, arrow_places)), schema), "passages"
+        keyed.mapInArrow(quiet(lambda batches: _passages(batches, repeated, arrow_places)), schema), "passages"
     )
     total = passages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = 16 + total // PART
@@ -331,13 +317,16 @@ def with_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
     NULL and empty texts and texts under ``LENGTH`` bytes have none. Rows that
     repeat in full are texts of their own, so all of their bytes are repeated.
     """
-    spans = repeated_spans(docs).distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+    found = repeated_spans(docs).distinct()
+    spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name)
     )
+    # Only texts that may have spans are shuffled for the join.
+    some, none = HashFilter(found.select("text_hash")).split(docs, F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(spans, same, "left").select(
-        *[docs[c] for c in docs.columns], F.coalesce(name, F.array().cast("array<struct<start:bigint,stop:bigint>>")).alias(name)
-    )
+    no_spans = F.array().cast("array<struct<start:bigint,stop:bigint>>")
+    joined = some.join(spans, same, "left").select(*[some[c] for c in docs.columns], F.coalesce(name, no_spans).alias(name))
+    return joined.unionByName(none.withColumn(name, no_spans))
 
 
 def kept_bytes(text: str | None, spans: list[dict]) -> bytes:
