@@ -27,8 +27,8 @@ from hirelens.llm.keyed_blocks import key_ranges, packed, packed_keys, unpacked,
 from hirelens.llm.near_copies import whole_groups
 
 HELD_OUT_FOLDS = 10
-BLOCK_TOKENS = 2 << 20
-PART_KEYS = 8 << 20  # keys that one counting task holds, about
+BLOCK_TOKENS = 1 << 20
+PART_KEYS = 4 << 20  # keys that one counting task holds, about
 BUCKETS = 20
 CELLS = 4  # probabilities are told apart to a quarter of a doubling when weights are learned
 END = np.uint64(0x5851F42D4C957F2D)  # the end of a text, and the context of its first word
