@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import mixed, text_blocks, words_of
 from hirelens.llm.common import in_fold, saved, table
-from hirelens.llm.keyed_blocks import key_ranges, packed, packed_keys, unpacked, unpacked_keys
+from hirelens.llm.keyed_blocks import block_numbers, key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from hirelens.llm.near_copies import whole_groups
 
 HELD_OUT_FOLDS = 10
@@ -40,13 +40,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator
     ids: list[pa.Array] = []
     learned: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
+    numbers = block_numbers()
 
     def block() -> pa.RecordBatch:
         words, stream = np.unique(np.concatenate(held), return_inverse=True)
         doc_ids = pa.concat_arrays(ids)
-        name = int(mixed(np.array([np.concatenate(held).sum() + words.sum() * np.uint64(3)], np.uint64)).view(np.int64)[0])
         return pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+            [pa.array([next(numbers)]), pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
              pa.array([packed(np.concatenate(sizes))]), pa.array([packed(np.concatenate(learned))]),
              pa.array([packed_keys(words)]), pa.array([packed(stream.astype(np.uint32))])],
             ["block", "doc_ids", "sizes", "learned", "words", "stream"],

@@ -9,9 +9,11 @@ row back with an answer per key, in the same order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -41,3 +43,8 @@ def key_ranges(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
     edges = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
     cuts = np.r_[0, np.searchsorted(keys, edges), len(keys)]
     return ((p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a)
+
+
+def block_numbers() -> Iterator[int]:
+    """Numbers for the blocks that this task writes; no other task of the job gives them."""
+    return count(TaskContext.get().partitionId() << 32)

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import POWERS, mixed, text_blocks
 from hirelens.llm.common import HashFilter, saved, table
-from hirelens.llm.keyed_blocks import key_ranges, packed, packed_keys, unpacked, unpacked_keys
+from hirelens.llm.keyed_blocks import block_numbers, key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from hirelens.llm.near_copies import whole_groups
 
 LENGTH = 200
 PIECE = 64
-SHARD = 4 << 20  # bytes of passages that one suffix array covers
-PART = 8 << 20  # fingerprints that one merging task holds, about
+SHARD = 1 << 20  # bytes of passages that one suffix array covers
+PART = 4 << 20  # fingerprints that one merging task holds, about
 
 _SPREAD = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -166,13 +166,12 @@ def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, places: p
     """Shards of the passages whose windows pass the filter."""
     texts: list[np.ndarray] = []
     held: list[tuple] = []
-    size = 0
+    size, numbers = 0, block_numbers()
 
     def shard() -> pa.RecordBatch:
         data = np.concatenate(texts)
-        name = hashlib.md5(data.tobytes() + repr(held[0]).encode()).digest()[:8]
         return pa.RecordBatch.from_arrays(
-            [pa.array([int.from_bytes(name, "little", signed=True)]), pa.array([data.tobytes()], pa.binary()),
+            [pa.array([next(numbers)]), pa.array([data.tobytes()], pa.binary()),
              pa.array([[dict(zip(("doc_id", "text_hash", "start", "size"), h)) for h in held]], places)],
             ["shard", "data", "places"],
         )
