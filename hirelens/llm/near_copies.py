@@ -138,21 +138,22 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _linked(table.column("node").to_numpy(), pairs)
 
 
-def _similar(ids: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links between sets, checked in full. ``ids``: the sets' elements, one set
-    after another, numbered from 0."""
+def _similar(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets, checked in full where the signatures agree enough.
+    ``ids``: the sets' elements, one set after another, numbered from 0."""
     starts = np.cumsum(sizes) - sizes
-    marked = np.zeros(ids.max(initial=0) + 1, np.int64)
+    marked = np.zeros(ids.max(initial=0) + 1, bool)
 
     def near(x: int, rest: np.ndarray) -> np.ndarray:
+        out = (signatures[rest] == signatures[x]).sum(axis=1) >= MATCHES
         own = ids[starts[x] : starts[x] + sizes[x]]
-        marked[own] = 1
-        if 4 * len(rest) > len(sizes):
-            common = np.add.reduceat(marked[ids], starts)[rest]
-        else:
-            common = np.array([marked[ids[starts[r] : starts[r] + sizes[r]]].sum() for r in rest])
-        marked[own] = 0
-        return 100 * common >= percent * (sizes[x] + sizes[rest] - common)
+        marked[own] = True
+        for k in np.flatnonzero(out):
+            r = rest[k]
+            common = np.count_nonzero(marked[ids[starts[r] : starts[r] + sizes[r]]])
+            out[k] = 100 * common >= percent * (sizes[x] + sizes[r] - common)
+        marked[own] = False
+        return out
 
     return reached(len(sizes), near)
 
@@ -167,7 +168,9 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         for a, b in zip(offsets[:-1], offsets[1:]):
             if b - a > 1:
                 _, ids = np.unique(elements[at[a] : at[b]], return_inverse=True)
-                pairs.extend((a + x, a + y) for x, y in _similar(ids, np.diff(at[a : b + 1]), percent))
+                with np.errstate(over="ignore"):
+                    signs = np.stack([signature(elements[i:j].view(np.uint64)) for i, j in zip(at[a:b], at[a + 1 : b + 1])])
+                pairs.extend((a + x, a + y) for x, y in _similar(ids, np.diff(at[a : b + 1]), signs, percent))
         yield _linked(table.column("node").to_numpy(), pairs)
 
 
