@@ -96,7 +96,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser hands over text in pieces at a stray "<"; they are one text node.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        # A comment parts the text before it from the text after it.
+        self.stack[-1].children.append(Element("[comment]", {}, self.stack[-1]))
 
 
 def parse_html(html: str) -> Element:

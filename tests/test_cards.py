@@ -71,3 +71,10 @@ def test_spark_job(spark):
     rows = sorted(tuple(r) for r in extract_job_cards(pages).select(
         "page_id", "card_pos", "salary_min", "salary_max", "source").collect())
     assert rows == [(1, 1, 35000.0, 35000.0, "cards"), (1, 3, None, None, "cards"), (2, 1, 41600.0, 41600.0, "cards")]
+
+
+def test_text_keeps_blanks_around_a_stray_bracket():
+    from hirelens.sources.html_cards import parse_html
+
+    assert parse_html("<p> 3 < 5 years </p>").text() == "3 < 5 years"
+    assert parse_html("<p>one <!-- x --> two</p>").text() == "onetwo"
