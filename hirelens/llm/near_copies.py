@@ -13,8 +13,8 @@ A pair of similarity 0.8 stays under the threshold with probability 2e-7.
 
 Lists and groups never turn into all of their pairs: a search from node to node
 looks only at nodes it has not reached yet and returns one link for each new
-node. A list of more than ``GROUP`` nodes is dealt to several tasks, which all
-get the same few of its nodes as common ground.
+node. A list of more than ``GROUP`` nodes is cut into pieces, and every two
+pieces meet in a task of their own, so no link is lost to the cut.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ COORDINATES = 20
 MATCHES = 6
 GROUP = 20_000  # nodes of one list that a single task compares
 GROUP_SHINGLES = 20_000_000  # shingles of candidate texts that a single task holds
-COMMON = 64  # nodes that all parts of a split group share, about
 
 _KEYS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
@@ -174,13 +173,15 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield _linked(table.column("node").to_numpy(), pairs)
 
 
-def _dealt(rows: DataFrame, parts: Column, *group: str) -> DataFrame:
-    """Split each group into ``parts`` parts by a hash of ``node``, in column
-    ``part``. About ``COMMON`` nodes of a split group go to all of its parts."""
-    own = F.pmod(F.xxhash64("node", *group), parts)
-    common = F.pmod(F.xxhash64(F.lit("common"), "node"), F.greatest(F.col("members") / COMMON, F.lit(1)).cast("long")) == 0
-    places = F.when((parts > 1) & common, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))
-    return rows.withColumn("part", F.explode(places))
+def _dealt(rows: DataFrame, size: Column, most: int, *group: str) -> DataFrame:
+    """Deal groups over ``most`` in ``size`` to several tasks, by column ``part``.
+    Such a group is cut by a hash of ``node`` into pieces of half that size, and
+    every two pieces meet in one task, so that no two nodes miss each other."""
+    pieces = F.when(size > most, F.ceil(2 * size / most)).otherwise(F.lit(1)).cast("long")
+    own = F.pmod(F.xxhash64("node", *group), pieces)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda other: other != own)
+    meetings = F.transform(others, lambda other: F.least(own, other) * pieces + F.greatest(own, other))
+    return rows.withColumn("part", F.explode(F.when(pieces > 1, meetings).otherwise(F.array(own))))
 
 
 def _grouped(rows: DataFrame, *keys: str) -> DataFrame:
@@ -203,8 +204,7 @@ def candidate_groups(nodes: DataFrame) -> DataFrame:
     posted = ranked.join(nodes, "node").select("node", "signature", F.explode("lists").alias("l")).select(
         "node", "signature", "l.members", "l.coordinate", "l.value"
     )
-    parts = F.ceil(F.col("members") / GROUP)
-    links = _grouped(_dealt(posted, parts, "coordinate", "value"), "coordinate", "value", "part").mapInArrow(
+    links = _grouped(_dealt(posted, F.col("members"), GROUP, "coordinate", "value"), "coordinate", "value", "part").mapInArrow(
         _alike, "a long, b long"
     )
     return components(saved(links.distinct(), "candidate_links"))
@@ -259,8 +259,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
             )
 
     sets = texts.mapInArrow(with_sets, "node long, root long, shingles array<bigint>").join(sizes, "root")
-    parts = F.ceil(F.col("total") / GROUP_SHINGLES)
-    links = _grouped(_dealt(sets, parts, "root"), "root", "part").mapInArrow(
+    links = _grouped(_dealt(sets, F.col("total"), GROUP_SHINGLES, "root"), "root", "part").mapInArrow(
         lambda batches: _confirmed(batches, percent), "a long, b long"
     )
     linked = components(saved(links.distinct(), "confirmed_links"))

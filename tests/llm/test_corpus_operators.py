@@ -76,7 +76,10 @@ def test_rule_measures(docs, rows):
     assert out[0].kept and not out[len(rows) - 1].kept and not out[len(rows) - 2].kept
 
 
-def test_near_copies_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("limits", [(20_000, 20_000_000), (4, 300)])  # the second cuts the groups
+def test_near_copies_match_all_pairs(docs, rows, limits, monkeypatch):
+    monkeypatch.setattr(near_copies, "GROUP", limits[0])
+    monkeypatch.setattr(near_copies, "GROUP_SHINGLES", limits[1])
     sets = {i: set(zip(t, t[1:])) if len(t := tokens(text)) > 1 else {tuple(t)} - {()} for i, text, *_ in rows}
     root = {i: i for i in sets}
     for a in sets:
