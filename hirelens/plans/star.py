@@ -7,25 +7,34 @@ checkpoint folder and read back; reports then scan columnar files with
 pruning and pushdown instead of repeating the pipeline. Written tables also
 cut the lineage, so a lost executor costs a re-read, not a rebuild.
 
-``Star`` objects are kept per session and input folder; a second request for
-the same input in the same session reuses the written tables.
+A star belongs to the files it was built from: postings, rules and dictionary.
+While these files stay the same, later requests and later sessions read the
+written tables; once one of them is replaced, the next request builds anew.
 """
 
 from __future__ import annotations
 
+import logging
 import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions import rules as R
 from hirelens.operators import clean, skills
-from hirelens.session import fresh_run_id, path_fingerprint, work_path
-from hirelens.sources import tables
+from hirelens.session import path_fingerprint, work_path
+from hirelens.sources import storage, tables
 from hirelens.sources.dictionary import Term, load_terms
 
+log = logging.getLogger("hirelens.star")
+
+# Raise this when cleaning or tagging stores other rows or columns than before;
+# stars of another version are then no longer read.
+STORED_VERSION = 1
+
 _LOCK = threading.Lock()
-_BUILT: dict[tuple[str, str], "Star"] = {}
+_OPEN: dict[tuple[str, str], "Star"] = {}
 
 
 @dataclass
@@ -52,6 +61,14 @@ def load_config(spark: SparkSession, data_dir: str) -> tuple[dict[str, list[R.Ru
     return rules, terms
 
 
+def open_star(
+    spark: SparkSession, raw: DataFrame, rules: dict[str, list[R.Rule]], terms: list[Term], root: str
+) -> Star:
+    """The star that was written under ``root``."""
+    postings, dim, bridge = (spark.read.parquet(f"{root}/{name}") for name in ("postings", "dim_skills", "job_skills"))
+    return Star(postings, dim, bridge, terms, rules, root, raw=raw)
+
+
 def build_from_raw(
     spark: SparkSession,
     raw: DataFrame,
@@ -60,43 +77,47 @@ def build_from_raw(
     root: str,
 ) -> Star:
     """Clean ``raw``, tag it, write the three tables under ``root``."""
-    postings_path = f"{root}/postings"
-    pairs_path = f"{root}/pairs"
-    dim_path = f"{root}/dim_skills"
-    bridge_path = f"{root}/job_skills"
-
-    clean.clean_postings(raw, rules).write.parquet(postings_path)
-    postings = spark.read.parquet(postings_path)
-
-    skills.match_skills(postings, terms).write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
-
-    terms_df = skills.terms_frame(spark, terms)
-    skills.build_skill_dimension(pairs, terms_df).write.parquet(dim_path)
-    dim = spark.read.parquet(dim_path)
-
-    skills.build_job_skills(pairs, dim).write.parquet(bridge_path)
-    bridge = spark.read.parquet(bridge_path)
-    return Star(postings, dim, bridge, terms, rules, root, raw=raw)
-
-
-def star_for(spark: SparkSession, data_dir: str) -> Star:
-    """The star of ``data_dir``'s raw postings, built once per session."""
-    key = (spark.sparkContext.applicationId, path_fingerprint(data_dir))
-    with _LOCK:
-        star = _BUILT.get(key)
-        if star is not None:
-            return star
-        rules, terms = load_config(spark, data_dir)
-        raw = tables.raw_postings(spark, data_dir)
-        root = work_path(spark, "star", key[1], fresh_run_id())
-        star = build_from_raw(spark, raw, rules, terms, root)
-        _BUILT[key] = star
-        return star
-
-
-def forget(spark: SparkSession, data_dir: str) -> None:
-    """Drop the session's built star for ``data_dir`` (next request rebuilds)."""
-    key = (spark.sparkContext.applicationId, path_fingerprint(data_dir))
+    clean.clean_postings(raw, rules).write.parquet(f"{root}/postings")
+    postings = spark.read.parquet(f"{root}/postings")
+    log_cleaning(raw, postings)
+
+    skills.match_skills(postings, terms).write.parquet(f"{root}/pairs")
+    pairs = spark.read.parquet(f"{root}/pairs")
+
+    # The dimension with each skill's place in the dictionary, by which pairs name it.
+    skills.build_skill_dimension(pairs, skills.terms_frame(spark, terms)).write.parquet(f"{root}/placed_skills")
+    placed = spark.read.parquet(f"{root}/placed_skills")
+    placed.select("skill_id", "skill_name", "skill_category").write.parquet(f"{root}/dim_skills")
+
+    skills.build_job_skills(pairs, placed).write.parquet(f"{root}/job_skills")
+    return open_star(spark, raw, rules, terms, root)
+
+
+def log_cleaning(raw: DataFrame, postings: DataFrame) -> None:
+    """Log how many duplicates cleaning removed and how many postings name their pay."""
+    before = raw.count()
+    kept, paid = postings.agg(F.count(F.lit(1)), F.count("salary_avg")).first()
+    log.info("removed %d duplicates of %d postings", before - kept, before)
+    log.info("%d of %d postings have a salary (%.1f%%)", paid, kept, 100 * paid / max(kept, 1))
+
+
+def star_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Star:
+    """The star of ``data_dir``'s raw postings as they are now. A stored one is
+    read if it was built from the same files, unless ``rebuild`` is set."""
+    inputs = [tables.table_path(data_dir, name) for name in ("raw_postings", "match_rules", "skill_dictionary")]
+    base = work_path(
+        spark, f"star.{STORED_VERSION}", path_fingerprint(data_dir), storage.input_identity(spark, *inputs)
+    )
+    key = (spark.sparkContext.applicationId, base)
     with _LOCK:
-        _BUILT.pop(key, None)
+        if rebuild or key not in _OPEN:
+            rules, terms = load_config(spark, data_dir)
+            raw = tables.raw_postings(spark, data_dir)
+            stored = None if rebuild else storage.latest_published(spark, base)
+            if stored:
+                _OPEN[key] = open_star(spark, raw, rules, terms, stored)
+            else:
+                root = storage.new_version(base)
+                _OPEN[key] = build_from_raw(spark, raw, rules, terms, root)
+                storage.publish(spark, root)
+        return _OPEN[key]

@@ -123,8 +123,8 @@ def star_root(spark: SparkSession, data_dir: str, job: str = "warehouse") -> str
 
 
 def load_star(spark: SparkSession, data_dir: str) -> LoadedStar:
-    """Publish the star of ``data_dir``'s raw postings and register it."""
-    s = star_for(spark, data_dir)
+    """Build the star of ``data_dir``'s raw postings anew, publish and register it."""
+    s = star_for(spark, data_dir, rebuild=True)
     loaded = publish_star(spark, s.postings, s.dim, s.bridge, star_root(spark, data_dir))
     register_views(loaded)
     return loaded

@@ -3,10 +3,12 @@ paths, HDFS and object stores alike)."""
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Marker written into a version folder once all of it is written and checked.
 PUBLISHED = "_PUBLISHED"
@@ -71,3 +73,21 @@ def latest_published(spark: SparkSession, base: str) -> str | None:
         if exists(spark, f"{base}/{name}/{PUBLISHED}"):
             return f"{base}/{name}"
     return None
+
+
+FILES_SCHEMA = "path string, length long, modificationTime timestamp"
+
+
+def input_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per data file at or below ``paths``: path, length and time of its
+    last change. The files' content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def input_identity(spark: SparkSession, *paths: str) -> str:
+    """A short token for the files at or below ``paths``. It changes when a file
+    is added, replaced or removed."""
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = input_files(spark, *paths).agg(F.count(F.lit(1)), F.sum(each)).first()
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:12]

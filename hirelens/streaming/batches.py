@@ -21,7 +21,7 @@ from hirelens.sources import storage
 
 # Version of this on-disk layout; part of the output folder name of a stream,
 # so a stream never resumes from folders written in another layout.
-LAYOUT = 2
+LAYOUT = 3
 
 # Folder names written by ``attempt_dir``: batch id, then a version name.
 _ATTEMPT = re.compile(r"^(\d{12})-v\d{13}-[0-9a-f]+$")
@@ -92,3 +92,30 @@ def read_batches(spark: SparkSession, data_root: str, counts_root: str, columns:
     if not paths:
         return None
     return spark.read.parquet(*paths).select(*columns)
+
+
+def output_root(spark: SparkSession, base: str, source: str, static: list[str]) -> str:
+    """The output folder below ``base`` for a stream over the files of ``source``.
+
+    A stream goes on in its last folder as long as ``source`` only gains files.
+    When a file that it may have read was replaced or removed, or a file of the
+    ``static`` inputs changed, rows written so far no longer hold, and the
+    stream starts afresh in a new folder.
+    """
+    base = f"{base}/{storage.input_identity(spark, *static)}"
+    root = storage.latest_published(spark, base)
+    if root:
+        noted = spark.read.schema(storage.FILES_SCHEMA).parquet(f"{root}/inputs/*")
+        now = storage.input_files(spark, source)
+        if not noted.join(now, now.columns, "left_anti").isEmpty():
+            root = None
+    if not root:
+        root = storage.new_version(base)
+        note_inputs(spark, root, source)
+        storage.publish(spark, root)
+    return root
+
+
+def note_inputs(spark: SparkSession, root: str, source: str) -> None:
+    """Record the files of ``source`` that the stream writing to ``root`` may have read."""
+    storage.input_files(spark, source).write.parquet(f"{root}/inputs/{storage.version_name()}")

@@ -118,10 +118,9 @@ def stream_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``data_dir``'s raw postings through cleaning below the shared folder."""
     from hirelens.plans.ingest import output_path
 
-    rules = R.load_rules(tables.match_rules(spark, data_dir))
-    return run_clean_stream(
-        spark,
-        tables.table_path(data_dir, "raw_postings"),
-        rules,
-        output_path(spark, data_dir, f"clean_stream.layout{batches.LAYOUT}"),
-    )
+    source = tables.table_path(data_dir, "raw_postings")
+    base = output_path(spark, data_dir, f"clean_stream.layout{batches.LAYOUT}")
+    root = batches.output_root(spark, base, source, [tables.table_path(data_dir, "match_rules")])
+    rows = run_clean_stream(spark, source, R.load_rules(tables.match_rules(spark, data_dir)), root)
+    batches.note_inputs(spark, root, source)
+    return rows

@@ -71,12 +71,10 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``data_dir``'s feed into raw postings below the shared folder."""
     from hirelens.plans.ingest import output_path
 
+    source = tables.table_path(data_dir, "feed_postings")
+    static = [tables.table_path(data_dir, name) for name in ("match_rules", "salary_records")]
+    root = batches.output_root(spark, output_path(spark, data_dir, f"feed_stream.layout{batches.LAYOUT}"), source, static)
     rules = R.load_rules(tables.match_rules(spark, data_dir))
-    side = tables.salary_records(spark, data_dir)
-    return run_feed_stream(
-        spark,
-        tables.table_path(data_dir, "feed_postings"),
-        side,
-        rules,
-        output_path(spark, data_dir, f"feed_stream.layout{batches.LAYOUT}"),
-    )
+    rows = run_feed_stream(spark, source, tables.salary_records(spark, data_dir), rules, root)
+    batches.note_inputs(spark, root, source)
+    return rows
