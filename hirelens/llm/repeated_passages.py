@@ -8,11 +8,13 @@ else, in the same text or in another. The work goes in four steps:
    occurs at two places can repeat. The repeated anchors make a filter of fixed
    size, the one thing that is broadcast. A fuller filter lets more text through
    to the next steps but never loses a repeat.
-2. The passages that pass are gathered into shards. Each shard sorts its suffixes
-   by refining groups of equal prefixes of doubled length, and takes the common
+2. The passages that pass are sorted by their smallest anchor, so that copies of a
+   passage lie side by side, and cut into shards. Each shard sorts its suffixes by
+   refining groups of equal prefixes of doubled length, and takes the common
    prefixes of neighbours: suffixes that share ``LENGTH`` bytes are repeats.
-3. Across shards, each shard sends one fingerprint for each of its distinct
-   windows, and binary search in the merged lists tells which others have it.
+3. Only windows whose anchor lies in more than one shard can repeat across shards.
+   Each shard sends one fingerprint for each of them that is distinct, and binary
+   search in the merged lists tells which others have it.
 4. The repeated windows of each text are joined into spans and cut out.
 """
 
@@ -162,20 +164,8 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
 _PLACES = "array<struct<doc_id:{id},text_hash:bigint,start:bigint,size:bigint>>"
 
 
-def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, places: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """Shards of the passages whose windows pass the filter."""
-    texts: list[np.ndarray] = []
-    held: list[tuple] = []
-    size, numbers = 0, block_numbers()
-
-    def shard() -> pa.RecordBatch:
-        data = np.concatenate(texts)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([next(numbers)]), pa.array([data.tobytes()], pa.binary()),
-             pa.array([[dict(zip(("doc_id", "text_hash", "start", "size"), h)) for h in held]], places)],
-            ["shard", "data", "places"],
-        )
-
+def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """The passages whose windows pass the filter, each with its smallest anchor."""
     for batch in batches:
         ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
         for row, data, offsets in text_blocks(batch.column("text")):
@@ -183,37 +173,69 @@ def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, places: p
                 continue
             _, least, whole = anchors(data, offsets)
             hit = np.flatnonzero(whole & repeated.has(least))
+            if not len(hit):
+                continue
             text = np.searchsorted(offsets, hit, "right") - 1
-            cut = np.flatnonzero((np.diff(hit) > LENGTH) | (np.diff(text) > 0)) + 1 if len(hit) else []
-            for some in np.split(hit, cut) if len(hit) else []:
-                a, b = int(some[0]), int(some[-1]) + LENGTH
-                doc = int(np.searchsorted(offsets, a, "right")) - 1
-                held.append((ids[row + doc], hashes[row + doc], a - int(offsets[doc]), b - a))
-                texts.append(data[a:b])
-                size += b - a
-                if size >= SHARD:
-                    yield shard()
-                    texts, held, size = [], [], 0
+            first = np.flatnonzero(np.r_[True, (np.diff(hit) > LENGTH) | (np.diff(text) > 0)])
+            start, stop = hit[first], hit[np.r_[first[1:], len(hit)] - 1] + LENGTH
+            docs = text[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum.reduceat(least[hit], first).view(np.int64)),
+                 pa.array([ids[row + d] for d in docs], id_type), pa.array([hashes[row + d] for d in docs], pa.int64()),
+                 pa.array(start - offsets[docs], pa.int64()),
+                 pa.array([data[a:b].tobytes() for a, b in zip(start, stop)], pa.binary())],
+                ["least", "doc_id", "text_hash", "start", "data"],
+            )
+
+
+def _shards(batches: Iterator[pa.RecordBatch], places: pa.DataType, most: int) -> Iterator[pa.RecordBatch]:
+    """Gather passages into shards of about ``most`` bytes. ``twice`` tells, by the shard's suffix array,
+    which of its windows occur there more than once."""
+    held: list[dict] = []
+    size, numbers = 0, block_numbers()
+
+    def shard() -> pa.RecordBatch:
+        data = np.frombuffer(b"".join(h["data"] for h in held), np.uint8)
+        offsets = np.cumsum([0] + [len(h["data"]) for h in held])
+        _, least, whole = anchors(data, offsets)
+        order, group, eight = suffix_array(data, LENGTH)
+        kind = np.empty(len(data), np.int64)
+        kind[order] = np.cumsum(common_prefixes(order, group, eight, LENGTH) < LENGTH)
+        kind = kind[: len(whole)][whole]
+        spots = [{"doc_id": h["doc_id"], "text_hash": h["text_hash"], "start": h["start"], "size": len(h["data"])} for h in held]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([next(numbers)]), pa.array([data.tobytes()], pa.binary()), pa.array([spots], places),
+             pa.array([packed(np.packbits(np.bincount(kind)[kind] > 1))], pa.binary()),
+             pa.array([np.unique(least[whole]).view(np.int64)], pa.list_(pa.int64()))],
+            ["shard", "data", "places", "twice", "anchors"],
+        )
+
+    for batch in batches:
+        for row in range(len(batch)):
+            held.append({c: batch.column(c)[row].as_py() for c in ("doc_id", "text_hash", "start", "data")})
+            size += len(held[-1]["data"])
+            if size >= most:
+                yield shard()
+                held, size = [], 0
     if held:
         yield shard()
 
 
-def _windows(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _windows(row: dict, shared: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a shard's windows start, which of them other shards may have, and the fingerprints of those."""
     data = np.frombuffer(row["data"], np.uint8)
-    offsets = np.cumsum([0] + [p["size"] for p in row["places"]])
-    return data, np.flatnonzero(whole_windows(len(data), offsets))
+    _, least, whole = anchors(data, np.cumsum([0] + [p["size"] for p in row["places"]]))
+    whole = np.flatnonzero(whole)
+    may = shared.has(least[whole])
+    return whole, may, window_hashes(data, LENGTH)[whole[may]] if may.any() else np.zeros(0, np.uint64)
 
 
-def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """One fingerprint for each distinct window of a shard, found by its suffix array."""
+def _asked(batches: Iterator[pa.RecordBatch], shared: HashFilter, parts: int) -> Iterator[pa.RecordBatch]:
+    """One fingerprint for each distinct window of a shard that other shards may have."""
     for batch in batches:
-        for row in batch.to_pylist():
-            data, whole = _windows(row)
-            order, group, eight = suffix_array(data, LENGTH)
-            kind = np.empty(len(data), np.int64)
-            kind[order] = np.cumsum(common_prefixes(order, group, eight, LENGTH) < LENGTH)
-            kinds, shown = np.unique(kind[whole], return_index=True)
-            keys = np.sort(window_hashes(data, LENGTH)[whole[shown]])
+        for row in range(len(batch)):
+            row = batch.slice(row, 1).to_pylist()[0]
+            keys = np.unique(_windows(row, shared)[2])
             ranges = list(key_ranges(keys, parts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p for p, _, _ in ranges], pa.int32()), pa.array([row["shard"]] * len(ranges), pa.int64()),
@@ -243,18 +265,20 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _repeats(batches: Iterator[pa.RecordBatch], shared: HashFilter, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Spans of repeated bytes, from a shard's row and the answers that follow it."""
     for table, offsets in whole_groups(batches, ["shard"]):
         for a, b in zip(offsets[:-1], offsets[1:]):
             rows = table.slice(a, b - a).to_pylist()
-            data, whole = _windows(rows[0])
-            _, key, times = np.unique(window_hashes(data, LENGTH)[whole], return_inverse=True, return_counts=True)
-            elsewhere = [
-                np.unpackbits(unpacked(r["answer"][:-8], np.uint8), count=int.from_bytes(r["answer"][-8:], "little"))
-                for r in rows[1:]
-            ]
-            hit = whole[((times > 1) | (np.concatenate(elsewhere) > 0))[key]]
+            whole, may, keys = _windows(rows[0], shared)
+            hit = np.unpackbits(unpacked(rows[0]["twice"], np.uint8), count=len(whole)) > 0
+            if len(rows) > 1:
+                elsewhere = [
+                    np.unpackbits(unpacked(r["answer"][:-8], np.uint8), count=int.from_bytes(r["answer"][-8:], "little"))
+                    for r in rows[1:]
+                ]
+                hit[may] |= np.concatenate(elsewhere)[np.unique(keys, return_inverse=True)[1]] > 0
+            hit = whole[hit]
             starts = np.cumsum([0] + [p["size"] for p in rows[0]["places"]])
             place = np.searchsorted(starts, hit, "right") - 1
             first = np.r_[True, (np.diff(hit) > LENGTH) | (np.diff(place) > 0)] if len(hit) else np.zeros(0, bool)
@@ -276,9 +300,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     repeated = HashFilter(repeated_anchors(docs))
-    places = _PLACES.format(id=id_type.simpleString())
-    schema = f"shard long, data binary, places {places}"
-    arrow_places = pa.list_(pa.struct([("doc_id", to_arrow_type(id_type)), *[(c, pa.int64()) for c in ("text_hash", "start", "size")]]))
+    id_name, arrow_id = id_type.simpleString(), to_arrow_type(id_type)
+    arrow_places = pa.list_(pa.struct([("doc_id", arrow_id), *[(c, pa.int64()) for c in ("text_hash", "start", "size")]]))
 
     def quiet(step):  # hashes wrap around by design
         def run(batches):
@@ -288,22 +311,39 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return run
 
     passages = saved(
-        keyed.mapInArrow(quiet(lambda batches: _passages(batches, repeated, arrow_places)), schema), "passages"
+        keyed.mapInArrow(
+            quiet(lambda b: _passages(b, repeated, arrow_id)),
+            f"least long, doc_id {id_name}, text_hash long, start long, data binary",
+        ),
+        "passages",
+    )
+    # Ranges over all three columns also part the copies of one passage, however many there are.
+    side_by_side = ["least", "text_hash", "doc_id"]
+    shards = saved(
+        passages.repartitionByRange(*side_by_side)
+        .sortWithinPartitions(*side_by_side)
+        .mapInArrow(
+            quiet(lambda b: _shards(b, arrow_places, SHARD)),
+            f"shard long, data binary, places {_PLACES.format(id=id_name)}, twice binary, anchors array<bigint>",
+        ),
+        "passage_shards",
     )
-    total = passages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    spread = shards.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
+    shared = HashFilter(spread.filter("n > 1").select("anchor"))
+    total = shards.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = 16 + total // PART
-    asked = passages.repartition(F.col("shard")).mapInArrow(quiet(lambda b: _asked(b, parts)), "part int, shard long, keys binary")
+    shards = shards.drop("anchors")
+    asked = shards.drop("twice").mapInArrow(quiet(lambda b: _asked(b, shared, parts)), "part int, shard long, keys binary")
     answers = asked.repartition("part").sortWithinPartitions("part").mapInArrow(
         quiet(_answered), "shard long, part int, answer binary"
     )
-    rows = passages.select("shard", F.lit(-1).alias("part"), F.lit(None).cast("binary").alias("answer"), "data", "places")
-    both = rows.unionByName(answers, allowMissingColumns=True)
+    rows = shards.withColumns({"part": F.lit(-1), "answer": F.lit(None).cast("binary")})
     return saved(
-        both.repartition("shard")
+        rows.unionByName(answers, allowMissingColumns=True)
+        .repartition("shard")
         .sortWithinPartitions("shard", "part")
         .mapInArrow(
-            quiet(lambda b: _repeats(b, to_arrow_type(id_type))),
-            f"doc_id {id_type.simpleString()}, text_hash long, start long, stop long",
+            quiet(lambda b: _repeats(b, shared, arrow_id)), f"doc_id {id_name}, text_hash long, start long, stop long"
         ),
         "repeated_spans",
     )

@@ -96,7 +96,9 @@ def test_near_copies_match_all_pairs(docs, rows, limits, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
 
 
-def test_repeated_passages_match_all_windows(docs, rows):
+@pytest.mark.parametrize("shard", [1 << 20, 1000])  # the second parts most copies
+def test_repeated_passages_match_all_windows(docs, rows, shard, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD", shard)
     data = {i: (text or "").encode() for i, text, *_ in rows}
     seen = collections.Counter(x[k : k + 200] for x in data.values() for k in range(len(x) - 199))
     for r in repeated_passages.with_spans(docs).collect():
