@@ -8,8 +8,9 @@ else, in the same text or in another. The work goes in four steps:
    occurs at two places can repeat. The repeated anchors make a filter of fixed
    size, the one thing that is broadcast. A fuller filter lets more text through
    to the next steps but never loses a repeat.
-2. The passages that pass are sorted by their smallest anchor, so that copies of a
-   passage lie side by side, and cut into shards. Each shard sorts its suffixes by
+2. The passages that pass are cut where their text says so, sorted by a hash of
+   their smallest anchor, so that copies of a passage lie side by side, and gathered
+   into shards. Each shard sorts its suffixes by
    refining groups of equal prefixes of doubled length, and takes the common
    prefixes of neighbours: suffixes that share ``LENGTH`` bytes are repeats.
 3. Only windows whose anchor lies in more than one shard can repeat across shards.
@@ -25,17 +26,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import POWERS, mixed, text_blocks
-from hirelens.llm.common import HashFilter, saved, table
+from hirelens.llm.common import HashFilter, let, saved, table
 from hirelens.llm.keyed_blocks import block_numbers, key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from hirelens.llm.near_copies import whole_groups
 
 LENGTH = 200
 PIECE = 64
 SHARD = 1 << 20  # bytes of passages that one suffix array covers
+TASK = 8 << 20  # bytes of passages that one task sorts, about
+PASSAGE = 1 << 16  # most windows in one passage; a longer one goes on in the next
 PART = 4 << 20  # fingerprints that one merging task holds, about
 
 _SPREAD = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -165,7 +168,10 @@ _PLACES = "array<struct<doc_id:{id},text_hash:bigint,start:bigint,size:bigint>>"
 
 
 def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """The passages whose windows pass the filter, each with its smallest anchor."""
+    """The passages whose windows pass the filter, with a number that copies of a passage share.
+
+    A passage ends where no window passes, and before one anchor in 64, which is
+    the same place in every copy. Its last window's bytes may lie in the next one too."""
     for batch in batches:
         ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
         for row, data, offsets in text_blocks(batch.column("text")):
@@ -176,15 +182,18 @@ def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, id_type:
             if not len(hit):
                 continue
             text = np.searchsorted(offsets, hit, "right") - 1
-            first = np.flatnonzero(np.r_[True, (np.diff(hit) > LENGTH) | (np.diff(text) > 0)])
+            anchor = least[hit]
+            new = (np.diff(hit) > LENGTH) | (np.diff(text) > 0) | (np.diff((hit - offsets[text]) // PASSAGE) > 0)
+            new |= (anchor[1:] != anchor[:-1]) & (anchor[1:] % np.uint64(64) == 0)
+            first = np.flatnonzero(np.r_[True, new])
             start, stop = hit[first], hit[np.r_[first[1:], len(hit)] - 1] + LENGTH
             docs = text[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum.reduceat(least[hit], first).view(np.int64)),
+                [pa.array(mixed(np.minimum.reduceat(anchor, first)).view(np.int64)),
                  pa.array([ids[row + d] for d in docs], id_type), pa.array([hashes[row + d] for d in docs], pa.int64()),
                  pa.array(start - offsets[docs], pa.int64()),
                  pa.array([data[a:b].tobytes() for a, b in zip(start, stop)], pa.binary())],
-                ["least", "doc_id", "text_hash", "start", "data"],
+                ["near", "doc_id", "text_hash", "start", "data"],
             )
 
 
@@ -204,7 +213,7 @@ def _shards(batches: Iterator[pa.RecordBatch], places: pa.DataType, most: int) -
         kind = kind[: len(whole)][whole]
         spots = [{"doc_id": h["doc_id"], "text_hash": h["text_hash"], "start": h["start"], "size": len(h["data"])} for h in held]
         return pa.RecordBatch.from_arrays(
-            [pa.array([next(numbers)]), pa.array([data.tobytes()], pa.binary()), pa.array([spots], places),
+            [pa.array([next(numbers)]), pa.array([packed(data)], pa.binary()), pa.array([spots], places),
              pa.array([packed(np.packbits(np.bincount(kind)[kind] > 1))], pa.binary()),
              pa.array([np.unique(least[whole]).view(np.int64)], pa.list_(pa.int64()))],
             ["shard", "data", "places", "twice", "anchors"],
@@ -223,7 +232,7 @@ def _shards(batches: Iterator[pa.RecordBatch], places: pa.DataType, most: int) -
 
 def _windows(row: dict, shared: HashFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a shard's windows start, which of them other shards may have, and the fingerprints of those."""
-    data = np.frombuffer(row["data"], np.uint8)
+    data = unpacked(row["data"], np.uint8)
     _, least, whole = anchors(data, np.cumsum([0] + [p["size"] for p in row["places"]]))
     whole = np.flatnonzero(whole)
     may = shared.has(least[whole])
@@ -293,8 +302,9 @@ def _repeats(batches: Iterator[pa.RecordBatch], shared: HashFilter, id_type: pa.
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``text_hash``, ``start``, ``stop``): the maximal byte ranges of
-    each text that repeated strings cover. ``text_hash`` is ``xxhash64(text)``."""
+    """(``doc_id``, ``text_hash``, ``start``, ``stop``): the byte ranges of each
+    passage that repeated strings cover; those of neighbouring passages may overlap.
+    ``text_hash`` is ``xxhash64(text)``."""
     from pyspark.sql.pandas.types import to_arrow_type
 
     id_type = docs.schema["doc_id"].dataType
@@ -313,14 +323,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     passages = saved(
         keyed.mapInArrow(
             quiet(lambda b: _passages(b, repeated, arrow_id)),
-            f"least long, doc_id {id_name}, text_hash long, start long, data binary",
+            f"near long, doc_id {id_name}, text_hash long, start long, data binary",
         ),
         "passages",
     )
+    total = passages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    tasks, parts = 1 + total // TASK, 16 + total // PART
     # Ranges over all three columns also part the copies of one passage, however many there are.
-    side_by_side = ["least", "text_hash", "doc_id"]
+    side_by_side = ["near", "text_hash", "doc_id"]
     shards = saved(
-        passages.repartitionByRange(*side_by_side)
+        passages.repartitionByRange(tasks, *side_by_side)
         .sortWithinPartitions(*side_by_side)
         .mapInArrow(
             quiet(lambda b: _shards(b, arrow_places, SHARD)),
@@ -330,8 +342,6 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     spread = shards.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
     shared = HashFilter(spread.filter("n > 1").select("anchor"))
-    total = shards.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    parts = 16 + total // PART
     shards = shards.drop("anchors")
     asked = shards.drop("twice").mapInArrow(quiet(lambda b: _asked(b, shared, parts)), "part int, shard long, keys binary")
     answers = asked.repartition("part").sortWithinPartitions("part").mapInArrow(
@@ -340,7 +350,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = shards.withColumns({"part": F.lit(-1), "answer": F.lit(None).cast("binary")})
     return saved(
         rows.unionByName(answers, allowMissingColumns=True)
-        .repartition("shard")
+        .repartition(tasks, "shard")
         .sortWithinPartitions("shard", "part")
         .mapInArrow(
             quiet(lambda b: _repeats(b, shared, arrow_id)), f"doc_id {id_name}, text_hash long, start long, stop long"
@@ -357,9 +367,15 @@ def with_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
     repeat in full are texts of their own, so all of their bytes are repeated.
     """
     found = repeated_spans(docs).distinct()
+
+    def joined(s: Column) -> Column:
+        starts = F.filter(s, lambda x, i: F.coalesce(x["start"] > F.get(s, i - 1)["stop"], F.lit(True)))
+        stops = F.filter(s, lambda x, i: F.coalesce(x["stop"] < F.get(s, i + 1)["start"], F.lit(True)))
+        return F.zip_with(starts, stops, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
+
     spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name)
-    )
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_found")
+    ).select("_id", "_hash", let(F.col("_found"), joined).alias(name))
     # Only texts that may have spans are shuffled for the join.
     some, none = HashFilter(found.select("text_hash")).split(docs, F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
