@@ -3,12 +3,10 @@
 Rows are ranked by the MD5 of a text built from the seed and the row's key,
 then by the key. Ranking by a hash of the key (not by position or by a random
 number generator) makes the sample independent of partitioning and of how
-the input was split into files. A small n is a top-n sort
-(``TakeOrderedAndProject``: n rows per task, one merge). A large n would put
-n rows in that one merge task, so instead the rows are counted per 16-bit
-prefix of the hash (65,536 buckets, uniform because the hash is): buckets
-wholly inside the first n are taken as they are, and only the one bucket
-holding the n-th row is sorted.
+the input was split into files. The rows are counted per 16-bit prefix of the
+hash (65,536 buckets, uniform because the hash is): buckets wholly inside the
+first n are taken as they are, and only the one bucket holding the n-th row is
+sorted, so no task gathers the sample.
 """
 
 from __future__ import annotations
@@ -25,17 +23,12 @@ def hash_rank_key(seed: int, parts: Sequence[Column]) -> Column:
     return F.md5(F.concat_ws(":", *pieces))
 
 
-# Largest n drawn with a plain top-n sort.
-DIRECT_TOP_N = 100_000
-
-
 def sample_exact(
     df: DataFrame,
     n: int,
     seed: int,
     key_cols: Sequence[str],
     tie_cols: Sequence[str] | None = None,
-    direct_limit: int = DIRECT_TOP_N,
 ) -> DataFrame:
     """The first ``min(n, rows)`` rows by hash rank; ``key_cols`` build the hash
     text and, with ``tie_cols``, break ties."""
@@ -43,8 +36,6 @@ def sample_exact(
         raise ValueError("n must be non-negative")
     rank = hash_rank_key(seed, [F.col(c) for c in key_cols])
     ties = [F.col(c).asc_nulls_first() for c in (tie_cols or key_cols)]
-    if n <= direct_limit:
-        return df.orderBy(rank, *ties).limit(n)
     ranked = df.withColumn("__rank", rank).withColumn(
         "__bucket", F.conv(F.substring("__rank", 1, 4), 16, 10).cast("int")
     )

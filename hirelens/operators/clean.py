@@ -64,24 +64,6 @@ def clean_text(df: DataFrame, cols: Sequence[str] = STRIPPED) -> DataFrame:
     )
 
 
-def deduplicate_postings(
-    df: DataFrame, keys: Sequence[str] = DEDUP_KEYS, order_col: str = "src_seq"
-) -> DataFrame:
-    """Keep the first row (lowest ``order_col``) per key."""
-    survivors = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
-    return df.join(survivors, order_col, "left_semi")
-
-
-def assign_job_ids(
-    df: DataFrame,
-    order_col: str = "src_seq",
-    id_col: str = "job_id",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """Number rows 1..N in ``order_col`` order, without gaps."""
-    return number_rows(df, order_col, id_col, bucket_width)
-
-
 def deduplicate_and_number(
     df: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,

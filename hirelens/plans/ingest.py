@@ -90,7 +90,7 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_limited(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
     """A seeded sample of n feed rows, drawn over the whole filtered and
     salary-joined feed, before deduplication."""
-    feed_only = numbered_sources(spark, data_dir).where(F.col("_part") == 0)
+    feed_only = numbered_sources(spark, data_dir, with_survey=False)
     sample = sample_exact(feed_only, n, seed, ["_seq", "_sub"])
     return write_raw_postings(sample, output_path(spark, data_dir, "ingest_feed_limited"))
 

@@ -50,7 +50,9 @@ def backfill_salaries(feed: DataFrame, side: DataFrame) -> DataFrame:
         nan_to_null(F.col("max_salary")).alias("side_max"),
         F.col("pay_period").alias("side_period"),
     )
-    joined = feed.join(base, feed["job_id"] == base["side_job_id"], "left")
+    # Rows without an id match nothing; a key of their own keeps them from meeting in one task.
+    key = F.coalesce(feed["job_id"], F.concat(F.lit("\0"), feed["src_seq"].cast("string")))
+    joined = feed.join(base, key == base["side_job_id"], "left")
     return joined.select(
         F.col("src_seq").alias("feed_seq"),
         "side_seq",

@@ -18,11 +18,13 @@ def test_number_rows_is_rank(spark, keys, width, parts):
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
-def test_large_sample_path_equals_top_n(spark):
-    from hirelens.functions.sampling import sample_exact
+def test_sample_equals_top_n_by_hash(spark):
+    from pyspark.sql import functions as F
+
+    from hirelens.functions.sampling import hash_rank_key, sample_exact
 
     df = spark.range(5000).withColumnRenamed("id", "job_id")
     for n in (0, 1, 777, 4999, 5000, 6000):
-        direct = {r["job_id"] for r in sample_exact(df, n, 42, ["job_id"]).collect()}
-        bucketed = {r["job_id"] for r in sample_exact(df, n, 42, ["job_id"], direct_limit=-1).collect()}
+        direct = {r["job_id"] for r in df.orderBy(hash_rank_key(42, [F.col("job_id")]), "job_id").limit(n).collect()}
+        bucketed = {r["job_id"] for r in sample_exact(df, n, 42, ["job_id"]).collect()}
         assert direct == bucketed and len(direct) == min(n, 5000)
