@@ -93,7 +93,7 @@ class HashFilter:
             .agg(F.expr("bitmap_construct_agg(place & 32767)").alias("bits"))
         )
         bits = np.zeros((1 << (self.BITS - 15), 4096), np.uint8)
-        for row in slices.toLocalIterator():
+        for row in slices.collect():  # at most 4096 rows of 4 KB
             bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
         self.shared = hashes.sparkSession.sparkContext.broadcast(bits.ravel())
 
