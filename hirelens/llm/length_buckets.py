@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import numbered, saved, table
+from hirelens.llm.common import let, numbered, saved, table
 
 LONGEST = 8192
 STEP = 8  # boundaries are multiples of this
@@ -51,39 +51,50 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
 
     Returns one row per piece: doc_id, piece (from 0), start and n_tokens (the
     piece's bytes in the text), bucket (its padded length), batch (from 0 in each
-    bucket) and slot (from 0 in each batch). A NULL or empty text is one piece
+    bucket), slot (from 0 in each batch) and tokens (the bytes themselves, binary
+    because a cut can split a character). A NULL or empty text is one piece
     without tokens, in the smallest bucket. Repeated rows are packed each; which
     of them comes first is open.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    last = F.greatest(F.ceil(size / longest) - 1, F.lit(0)).cast("int")
-    pieces = saved(
-        docs.select("doc_id", size.alias("size"), F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
+    last = lambda data: F.greatest(F.ceil(F.octet_length(data) / longest) - 1, F.lit(0)).cast("int")
+    cut = let(
+        F.coalesce("text", F.lit("")).cast("binary"),
+        lambda data: F.transform(
+            F.sequence(F.lit(0), last(data)), lambda i: F.substring(data, i * longest + 1, F.lit(longest))
+        ),
+    )
+    # Ids repeat or are NULL, so each stored piece gets a key that joins its bytes to its place.
+    stored = saved(
+        docs.select("doc_id", F.posexplode(cut).alias("piece", "tokens")).select(
+            F.monotonically_increasing_id().alias("key"),
             "doc_id",
             "piece",
             (F.col("piece").cast("long") * longest).alias("start"),
-            F.least(F.lit(longest), F.col("size") - F.col("piece").cast("long") * longest).alias("n_tokens"),
+            F.octet_length("tokens").alias("size"),
+            "tokens",
         ),
         "pieces",
     )
-    padded = F.greatest(F.ceil(F.col("n_tokens") / STEP) * STEP, F.lit(STEP)).cast("int")
+    pieces = stored.drop("tokens")
+    padded = F.greatest(F.ceil(F.col("size") / STEP) * STEP, F.lit(STEP)).cast("int")
     # At most longest / STEP rows.
     histogram = sorted(tuple(r) for r in pieces.groupBy(padded.alias("length")).agg(F.count("*").alias("n")).collect())
     ends = boundaries(np.array([h[0] for h in histogram]), np.array([h[1] for h in histogram]), buckets)
     bucket = F.element_at(F.filter(F.array(*map(F.lit, ends or [STEP])), lambda end: end >= padded), 1)
     placed = numbered(pieces.withColumn("bucket", bucket), ["bucket"], ["doc_id", "piece"], "place")
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
-    return placed.select(
+    return placed.join(stored.select("key", "tokens"), "key").select(
         "doc_id",
         "piece",
         "start",
-        "n_tokens",
+        F.octet_length("tokens").cast("long").alias("n_tokens"),
         "bucket",
         F.floor(F.col("place") / room).alias("batch"),
         (F.col("place") % room).cast("int").alias("slot"),
+        "tokens",
     )
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all ``documents``."""
-    return pack(table(spark, data_dir, "documents"))
+    """Pack all ``documents`` and list where their pieces lie, without the bytes."""
+    return pack(table(spark, data_dir, "documents")).drop("tokens")

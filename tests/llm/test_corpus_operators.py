@@ -168,6 +168,16 @@ def test_packing_places_every_byte(docs, rows):
     assert all(r.bucket * (r.slot + 1) <= 16_384 for r in out)
 
 
+def test_packed_pieces_hold_their_bytes(spark):
+    texts = ["é" * 50, "abc" * 40, "short", "", None, "abc" * 40]
+    odd = spark.createDataFrame([(i, t) for i, t in zip([1, 1, None, None, 2, None], texts)], "doc_id long, text string")
+    out = length_buckets.pack(odd, longest=33).collect()
+    assert all(len(r.tokens) == r.n_tokens for r in out)
+    cut = lambda i, x: [(i, k, bytes(x[33 * k : 33 * k + 33])) for k in range(max(1, -(-len(x) // 33)))]
+    expected = [piece for r in odd.collect() for piece in cut(r.doc_id, (r.text or "").encode())]
+    assert collections.Counter((r.doc_id, r.piece, bytes(r.tokens)) for r in out) == collections.Counter(expected)
+
+
 def test_added_shard_only_takes_rows(docs, rows):
     out = shard_tree.shard(docs, shard_tree.even_tree(16), 16).collect()
     assert all(r.grown_shard in (r.shard, 16) for r in out)
