@@ -133,6 +133,9 @@ RULES: dict[str, Callable[[Column], Column]] = {
     ),
 }
 
+# For filtering, length is one more vote: a short text can be clean.
+FILTER_RULES = RULES | {"length": lambda m: F.when(m["n_words"] < MIN_WORDS, 0)}
+
 # Before any text is seen: how often a rule votes (bad, good) on good and on bad texts.
 FIRST_GUESS = {"good": (0.01, 0.3), "bad": (0.3, 0.05)}
 GUESS_WEIGHT = 100  # texts that the first guess counts for
@@ -160,9 +163,9 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def votes(m: Column) -> Column:
+def votes(m: Column, rules: dict[str, Callable[[Column], Column]] = RULES) -> Column:
     """The votes of all rules as a struct; every rule abstains on a text without words."""
-    return F.struct(*[F.when(m["n_words"] > 0, rule(m)).cast("tinyint").alias(name) for name, rule in RULES.items()])
+    return F.struct(*[F.when(m["n_words"] > 0, rule(m)).cast("tinyint").alias(name) for name, rule in rules.items()])
 
 
 def fit_votes(voted: DataFrame, passes: int = 25) -> VoteModel:
@@ -172,8 +175,9 @@ def fit_votes(voted: DataFrame, passes: int = 25) -> VoteModel:
     either class in every pass: it tells which of the two classes is the good one
     and keeps all shares above zero. An empty table gives the first guess.
     """
+    rules = voted.schema["votes"].dataType.names
     patterns = saved(voted.groupBy("votes").agg(F.count("*").alias("n")), "vote_patterns")
-    model = VoteModel(0.8, *(dict.fromkeys(RULES, FIRST_GUESS[c]) for c in ("good", "bad")))
+    model = VoteModel(0.8, *(dict.fromkeys(rules, FIRST_GUESS[c]) for c in ("good", "bad")))
     for _ in range(passes):
         weighed = patterns.select("votes", "n", (F.col("n") * model.posterior(F.col("votes"))).alias("good"))
         weights = {"good": F.col("good"), "bad": F.col("n") - F.col("good")}
@@ -182,7 +186,7 @@ def fit_votes(voted: DataFrame, passes: int = 25) -> VoteModel:
             *[
                 F.coalesce(F.sum(F.when(F.col("votes")[r] == vote, w)), F.lit(0.0)).alias(f"{c}_{r}_{vote}")
                 for c, w in weights.items()
-                for r in RULES
+                for r in rules
                 for vote in (0, 1)
             ],
         ).first()
@@ -192,7 +196,7 @@ def fit_votes(voted: DataFrame, passes: int = 25) -> VoteModel:
                     (sums[f"{c}_{r}_{vote}"] + GUESS_WEIGHT * FIRST_GUESS[c][vote]) / (sums[c] + GUESS_WEIGHT)
                     for vote in (0, 1)
                 )
-                for r in RULES
+                for r in rules
             }
             for c in weights
         }
@@ -234,12 +238,13 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns. Texts are
-    measured again in the filter, so that they are never shuffled."""
-    model = fit_votes(measured(docs))
+    """The documents with words that are good by the votes of ``FILTER_RULES``,
+    with all their columns. Neither length nor repeats reject a text alone. Texts
+    are measured again in the filter, so that they are never shuffled."""
+    model = fit_votes(measured(docs).withColumn("votes", votes(F.col("m"), FILTER_RULES)))
     kept = let(
         measures(F.col("text")),
-        lambda m: ~base_failed(m) & let(votes(m), lambda v: model.posterior(v) >= 0.5),
+        lambda m: (m["n_words"] > 0) & let(votes(m, FILTER_RULES), lambda v: model.posterior(v) >= 0.5),
     )
     return docs.filter(kept)
 

@@ -76,6 +76,15 @@ def test_rule_measures(docs, rows):
     assert out[0].kept and not out[len(rows) - 1].kept and not out[len(rows) - 2].kept
 
 
+def test_short_clean_texts_pass_the_filter(spark):
+    # Made-up texts: long and short prose, and symbol junk.
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("abdeorst") for _ in range(5)) for _ in range(n)) + "."
+    texts = [prose(50) for _ in range(60)] + [prose(12) for _ in range(20)] + ["#*$ %&| <>! " * 15 for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, ""), (101, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in rule_votes.keep_good(docs).collect()) == list(range(80))
+
+
 @pytest.mark.parametrize("limits", [(20_000, 20_000_000), (4, 300)])  # the second cuts the groups
 def test_near_copies_match_all_pairs(docs, rows, limits, monkeypatch):
     monkeypatch.setattr(near_copies, "GROUP", limits[0])
