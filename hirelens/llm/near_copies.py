@@ -222,6 +222,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     doc_id takes part in links and is kept only if its group has no other id.
     Repeated ids and repeated rows are linked by their texts like any others.
     """
+    return _grouped_rows(docs, shingle_words, percent).drop("first")
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of ``near_copies`` with column ``first``: whether id and text are
+    those that stand for the group. One text does so, also where ids repeat or are NULL."""
     signed = saved(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")).mapInArrow(
             lambda batches: _signed(batches, shingle_words),
@@ -235,6 +241,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         .agg(
             F.min("doc_id").alias("least"),
             F.min(F.struct("doc_id", "text_hash")).alias("shown"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("front"),
             F.first("signature").alias("signature"),
             F.first("n_shingles").alias("n_shingles"),
         ),
@@ -264,9 +271,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     )
     linked = components(saved(links.distinct(), "confirmed_links"))
     # Of every linked node, the smallest doc_id in its component.
-    least = linked.join(nodes.select("node", "least"), "node").groupBy("root").agg(F.min("least").alias("component_id"))
-    named = nodes.select("node", "least").join(linked, "node", "left").join(least, "root", "left")
-    named = named.select(F.col("node"), F.coalesce("component_id", "least").alias("component_id"))
+    least = (
+        linked.join(nodes.select("node", "least", "front"), "node")
+        .groupBy("root")
+        .agg(F.min("least").alias("component_id"), F.min("front").alias("group_front"))
+    )
+    named = nodes.select("node", "least", "front").join(linked, "node", "left").join(least, "root", "left")
+    named = named.select(
+        "node", F.coalesce("component_id", "least").alias("component_id"), F.coalesce("group_front", "front").alias("front")
+    )
     return (
         signed.drop("signature")
         .join(named, "node", "left")
@@ -276,6 +289,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
+            # A text without shingles stands for itself.
+            (
+                F.col("front").isNull()
+                | (F.col("doc_id").eqNullSafe(F.col("front.doc_id")) & (F.col("text_hash") == F.col("front.text_hash")))
+            ).alias("first"),
         )
     )
 
@@ -283,9 +301,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near copies, with all its columns."""
     groups = (
-        near_copies(docs, shingle_words, percent)
+        _grouped_rows(docs, shingle_words, percent)
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
-        .agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+        .agg(F.first("first").alias("kept"), F.count("*").alias("n"))
     )
     groups = saved(groups, "groups")
     # Texts of which every row stays are not shuffled.

@@ -105,6 +105,15 @@ def test_near_copies_match_all_pairs(docs, rows, limits, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
 
 
+def test_one_near_copy_stays_without_own_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    copies = lambda own, ids: [(i, " ".join([own, *words, f"end{k}"])) for k, i in enumerate(ids)]
+    other = " ".join(reversed(words))
+    odd = [*copies("a", [None, None, None]), (7, other), (7, other + " end"), (None, other + " x")]
+    kept = near_copies.keep_first(spark.createDataFrame(odd, "doc_id long, text string"), 2).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["7", "None"]
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 1000])  # the second parts most copies
 def test_repeated_passages_match_all_windows(docs, rows, shard, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD", shard)
