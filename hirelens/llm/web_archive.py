@@ -39,14 +39,21 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else f"file://{root}")
 
 
-def record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_name(page_id: int | None, url: str, payload: bytes) -> str:
+    """The record id of a page; without a page id it is made from address and payload."""
+    if page_id is not None:
+        return f"<urn:page:{page_id}>"
+    return f"<urn:sha1:{hashlib.sha1(url.encode() + hashlib.sha1(payload).digest()).hexdigest()}>"
+
+
+def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One compressed WARC record: a response, or a revisit of ``refers_to``."""
     digest = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
     head = HTTP % len(payload)
     block = head if refers_to is not None else head + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": record_name(page_id, url, payload),
         "WARC-Date": date,
         "WARC-Target-URI": "".join(url.split()),
         "WARC-Payload-Digest": digest(payload),
@@ -123,27 +130,32 @@ def write_archives(pages: DataFrame, root: str, date: str = "2000-01-01T00:00:00
 
     ``root`` is a new folder in a store that both Spark and pyarrow reach. NULL
     html is an empty payload, NULL url an empty address. Rows without page_id are
-    left out, for a record needs a name. Rows that repeat an id are written each.
+    named by address and payload; they revisit pages with an id, and are stored
+    whole if no such page has their payload. Rows that repeat an id are written each.
     """
     store, folder = _file_system(root)
     store.create_dir(folder, recursive=True)
     html = F.coalesce("html", F.lit(""))
-    pages = pages.filter("page_id is not null").select(
+    pages = pages.select(
         "page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest")
     )
-    narrow = saved(pages.select("page_id", "digest", F.octet_length("html").alias("size")), "page_digests")
+    # Pages without an id have no place in the order; a hash spreads them over the shards.
+    pages = pages.withColumn("spread", F.when(F.col("page_id").isNull(), F.xxhash64("url", "digest")))
+    narrow = saved(pages.select("page_id", "digest", "spread", F.octet_length("html").alias("size")), "page_digests")
     total = narrow.agg(F.sum("size")).first()[0] or 0
     shards = 1 + total // SHARD
-    sample = sorted(r[0] for r in narrow.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE).collect())
+    sample = sorted(r[0] for r in narrow.select("page_id").filter("page_id is not null").orderBy(F.xxhash64("page_id")).limit(SAMPLE).collect())
     borders = [sample[len(sample) * i // shards] for i in range(1, shards)] if sample else []
     shard = F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b <= F.col("page_id"))) if borders else F.lit(0)
+    shard = F.when(F.col("page_id").isNull(), F.pmod("spread", F.lit(shards)).cast("int")).otherwise(shard)
     large = narrow.filter(F.col("size") >= SHARED_FROM)
-    shared = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = large.join(shared, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    shared = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1 and refers_to is not null")
+    others = large.join(shared, "digest").filter("not (page_id <=> refers_to)")
+    revisits = others.select("page_id", "digest", "spread", "refers_to").distinct()
     rows = pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
     files = (
         rows.repartition(shards, "shard")
-        .sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").desc_nulls_last())
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").desc_nulls_last(), "url")
         .mapInArrow(lambda batches: _written(batches, root, date), MANIFEST)
     )
     files.write.parquet(f"{root}/manifest")
@@ -171,7 +183,7 @@ def read_archives(manifest: DataFrame, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _file_system(root)
-        number = lambda name: int(name.rpartition(":")[2][:-1])
+        number = lambda name: int(name.rpartition(":")[2][:-1]) if name.startswith("<urn:page:") else None
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 rows = []

@@ -220,11 +220,15 @@ def test_nearest_codes_match_brute_force(spark):
 
 def test_archives_round_trip(spark, scratch_dir):
     pages = [(1, "u", "x" * 2000), (2, "u", "x" * 2000), (5, None, "x" * 2000), (3, "v", "y"), (4, "v", "y"), (6, "v", None)]
-    df = spark.createDataFrame([*pages, (None, "n", "n")], "page_id long, url string, html string")
+    pages += [(None, "n", "n"), (None, "m", "x" * 2000), (None, "m", "z" * 2000), (None, "n", "z" * 2000)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
     root = os.path.join(scratch_dir, "archives")
-    out = {r.page_id: r for r in web_archive.read_archives(web_archive.write_archives(df, root), root).collect()}
+    found = web_archive.read_archives(web_archive.write_archives(df, root), root).collect()
+    nameless = sorted((r.url, r.refers_to or 0, r.payload or b"") for r in found if r.page_id is None)
+    assert nameless == [("m", 0, b"z" * 2000), ("m", 5, b""), ("n", 0, b"n"), ("n", 0, b"z" * 2000)]
+    out = {r.page_id: r for r in found if r.page_id is not None}
     assert {i: r.refers_to for i, r in out.items()} == {1: 5, 2: 5, 3: None, 4: None, 5: None, 6: None}
-    for i, _, html in pages:
+    for i, _, html in pages[:6]:
         assert out[i].payload_digest == hashlib.sha1((html or "").encode()).hexdigest()
         assert out[i].payload == (None if i in (1, 2) else (html or "").encode())
     again = os.path.join(scratch_dir, "again")
