@@ -1,6 +1,9 @@
 """Exact nearest neighbours among binary codes by multi-index hashing.
 
-A vector's code has one bit for the sign of each dimension. Codes are cut into
+A vector's code has one bit for the sign of each dimension, or for its side of each
+of a number of random planes. Neighbours are those of the codes, not of the vectors:
+signs of few dimensions miss most of the nearest vectors by cosine, and more planes
+find more of them at a higher cost. Codes are cut into
 segments of 16 bits, and every segment is an index. Two codes at distance d agree
 up to d // segments bits in some segment. The search looks up segment values at
 growing radius and checks the full distance of what it finds; it stops once the
@@ -29,15 +32,23 @@ NEIGHBOURS = 10
 QUERY_EVERY = 50
 
 
-def codes_of(vectors: pa.Array, bits: int) -> np.ndarray:
-    """Sign codes as rows of 16-bit segments; a shorter vector counts as padded with zeros."""
+def codes_of(vectors: pa.Array, bits: int, planes: int = 0) -> np.ndarray:
+    """Codes as rows of 16-bit segments: signs of ``bits`` dimensions, or sides of
+    ``planes`` random planes. A shorter vector counts as padded with zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
     flat = vectors.flatten().to_numpy(zero_copy_only=False)
-    signs = np.zeros((len(sizes), -(-bits // SEGMENT) * SEGMENT), bool)
+    values = np.zeros((len(sizes), -(-bits // SEGMENT) * SEGMENT), np.float32)
     row = np.repeat(np.arange(len(sizes)), sizes)
     column = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    signs[row, column] = flat > 0
-    return np.packbits(signs, axis=1).view(np.uint16)
+    values[row, column] = flat
+    if not planes:
+        return np.packbits(values > 0, axis=1).view(np.uint16)
+    normals = np.random.default_rng(0).standard_normal((bits, planes), np.float32)
+    codes = np.zeros((len(sizes), -(-planes // SEGMENT) * 2), np.uint8)
+    for at in range(0, len(sizes), 1024):
+        sides = np.packbits(values[at : at + 1024, :bits] @ normals > 0, axis=1)
+        codes[at : at + 1024, : sides.shape[1]] = sides
+    return codes.view(np.uint16)
 
 
 class SegmentIndex:
@@ -65,6 +76,8 @@ class SegmentIndex:
                 found.append(new)
                 distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ code).sum(axis=1, dtype=np.int64)])
                 covered += 1
+                if seen.all():
+                    return self._best(np.concatenate(found), distances, k)
                 if len(distances) >= k and np.partition(distances, k - 1)[k - 1] <= covered:
                     return self._best(np.concatenate(found), distances, k)
         return self._best(np.concatenate(found), distances, k)
@@ -79,14 +92,14 @@ _MASKS = [
 ]
 
 
-def _blocks(rows: DataFrame, bits: int, size: int, name: str) -> DataFrame:
+def _blocks(rows: DataFrame, bits: int, planes: int, size: int, name: str) -> DataFrame:
     """Stored blocks of ids and codes."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
-            codes = codes_of(batch.column("vector"), bits)
+            codes = codes_of(batch.column("vector"), bits, planes)
             for at in range(0, len(ids), size):
                 some = order[at : at + size]
                 yield pa.RecordBatch.from_arrays(
@@ -96,10 +109,11 @@ def _blocks(rows: DataFrame, bits: int, size: int, name: str) -> DataFrame:
     return saved(rows.mapInArrow(packed, "ids binary, codes binary"), name)
 
 
-def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` rows nearest to each query by Hamming distance of sign codes.
+def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, planes: int = 0) -> DataFrame:
+    """The ``k`` rows nearest to each query by Hamming distance of their codes.
 
-    Both tables have ``id`` (long) and ``vector`` (array of numbers). Returns
+    Codes are the signs of the dimensions, or have one bit for each of ``planes``
+    random planes if that is given. Both tables have ``id`` (long) and ``vector`` (array of numbers). Returns
     query_id, rank (from 1), id and distance; ties go to the smaller id, and a row
     is no neighbour of the query with its own id. Rows without id or vector take
     no part, NULL numbers count as not positive. Rows that repeat an id count
@@ -108,15 +122,15 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     whole = lambda t: t.filter("id is not null and size(vector) > 0").select("id", F.expr("transform(vector, x -> float(coalesce(x, 0)))").alias("vector"))
     rows, queries = whole(rows), whole(queries)
     bits = rows.unionByName(queries).agg(F.max(F.size("vector"))).first()[0] or SEGMENT
-    stored = _blocks(rows, bits, ROWS, "code_blocks")
+    stored = _blocks(rows, bits, planes, ROWS, "code_blocks")
     # Block numbers need only be distinct; each query block goes to every one of them.
     numbered = saved(stored.withColumn("block", F.monotonically_increasing_id()), "numbered_code_blocks")
     numbers = numbered.agg(F.sort_array(F.collect_list("block"))).first()[0]
-    asked = _blocks(queries, bits, QUERIES, "query_blocks").select(
+    asked = _blocks(queries, bits, planes, QUERIES, "query_blocks").select(
         F.col("ids").alias("query_ids"), F.col("codes").alias("query_codes"),
         F.explode(F.array(*map(F.lit, numbers)) if numbers else F.array().cast("array<bigint>")).alias("block"),
     )
-    width = -(-bits // SEGMENT)
+    width = -(-(planes or bits) // SEGMENT)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -218,6 +218,15 @@ def test_nearest_codes_match_brute_force(spark):
         assert sorted((r.distance, r.id) for r in out if r.query_id == q) == best
 
 
+def test_longer_codes_find_more_of_the_nearest_vectors(spark):
+    vectors = np.random.default_rng(6).normal(size=(200, 24)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = {(q, int(i)) for q in range(0, 200, 20) for i in np.argsort(-unit @ unit[q])[1:6]}
+    hits = lambda planes: len(nearest & {(r.query_id, r.id) for r in code_search.nearest_codes(rows, rows.filter("id % 20 = 0"), 5, planes).collect()})
+    assert hits(1000) >= 35 > hits(0)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [(1, "u", "x" * 2000), (2, "u", "x" * 2000), (5, None, "x" * 2000), (3, "v", "y"), (4, "v", "y"), (6, "v", None)]
     pages += [(None, "n", "n"), (None, "m", "x" * 2000), (None, "m", "z" * 2000), (None, "n", "z" * 2000)]
