@@ -23,12 +23,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHORTEST = 24
 REPEATS = 3
 
+BYTES_AT_ONCE = 1 << 21
 WORDS_AT_ONCE = 1 << 17
 CELLS_AT_ONCE = 1 << 20
 _FIRST_SCALE = 8  # blocks of this size fit SHORTEST-word runs of the shortest periods
@@ -215,6 +217,13 @@ def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     kind = pa.struct([("runs", pa.list_(run)), ("collapsed", pa.string())])
 
     def find(column: pa.Array) -> pa.Array:
+        if not len(column):
+            return pa.array([], kind)
+        place = np.cumsum(pc.binary_length(column).to_numpy()) // BYTES_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(place)) + 1), len(column)]
+        return pa.concat_arrays([find_in(column[a:b]) for a, b in zip(edges, edges[1:])])
+
+    def find_in(column: pa.Array) -> pa.Array:
         texts = [value.encode().split() for value in column.to_pylist()]  # ASCII white space
         runs, collapsed = [], []
         for words, found in zip(texts, runs_of_texts(texts)):
