@@ -1,15 +1,11 @@
-"""Candidate fit: which demanded skills a profile holds, what it lacks, and
-which postings it qualifies for.
+"""Candidate fit: which demanded skills a profile holds, what it lacks, which
+postings it qualifies for, and what to learn next.
 
 A profile holds the distinct skill names of its rows, compared exactly (case
-counts). Scoring needs every (profile, posting) pair. When a bounded read
-shows the profile table is small, the per-profile skill sets are compiled
-into literal arrays and every posting is scored against them map-side;
-otherwise the pairs come from a replicated-bucket join (profiles copied to
-each of B buckets, postings hashed to one), and held skills are matched with
-an equi-join on the skill name, so nothing passes through the driver. A
-posting's own skills are collected per posting (at most one entry per
-dictionary term).
+counts). Profiles and postings are compared as bit vectors of the demanded skills
+(``operators.skill_sets``), the same way for any number of profiles. Reports that
+only count postings compare each distinct set of a profile with each distinct set
+of a posting once.
 """
 
 from __future__ import annotations
@@ -20,13 +16,11 @@ from pyspark.sql import functions as F
 from hirelens.functions.numbers import pct, pct_half_up, pct_half_up_sql, pct_sql
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE, SKILL_STATS_SELECT, demand_order
+from hirelens.operators.skill_sets import SkillPlaces, skill_places
 
 HAVE = "✅ You Have"
 GAP = "❌ Gap"
 
-# Profiles compiled into literal arrays when the table has at most this many.
-LITERAL_PROFILES = 256
-
 DEFAULT_THRESHOLD = 0.4
 
 
@@ -66,20 +60,6 @@ def profile_overlap(profiles: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _small_profile_sets(profiles: DataFrame, limit: int) -> list[tuple[int, list[str]]] | None:
-    """Per-profile held skill names when there are at most ``limit`` profiles
-    (read with a bound, never the whole table), else None."""
-    rows = (
-        profiles.groupBy("profile_id")
-        .agg(F.array_sort(F.collect_set("skill_name")).alias("skills"))
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    return sorted((r["profile_id"], list(r["skills"])) for r in rows)
-
-
 def all_pairs(left: DataFrame, right: DataFrame, buckets: int) -> DataFrame:
     """Every (left row, right row). ``right`` (the smaller side) is copied to
     each of ``buckets`` keys and each ``left`` row hashed to one key, so the
@@ -93,92 +73,61 @@ def _buckets(df: DataFrame) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _profile_literal(chunk: list[tuple[int, list[str]]]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(pid).cast("long").alias("profile_id"),
-                F.array(*[F.lit(s) for s in skills]).cast("array<string>").alias("held"),
-            )
-            for pid, skills in chunk
-        ]
+def posting_sets(postings: DataFrame, tags: DataFrame, places: SkillPlaces) -> DataFrame:
+    """``(job_id, job_category, asked)`` of every posting, also of those without skills."""
+    asked = places.sets(tags, "job_id", "asked")
+    return postings.select("job_id", "job_category").join(asked, "job_id", "left").select(
+        "job_id", "job_category", F.coalesce("asked", places.none()).alias("asked")
     )
 
 
-def posting_skill_sets(postings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Every posting with the array of its distinct skill names (empty if none)."""
-    per_job = tags.groupBy("job_id").agg(F.collect_set("skill_name").alias("skills"))
-    return postings.select("job_id", "job_category").join(per_job, "job_id", "left").select(
-        "job_id", "job_category", F.coalesce(F.col("skills"), F.array().cast("array<string>")).alias("skills")
+def profile_sets(profiles: DataFrame, places: SkillPlaces) -> DataFrame:
+    """``(profile_id, held)`` of every profile, also of those without a demanded skill."""
+    held = places.sets(profiles, "profile_id", "held")
+    return profile_ids(profiles).join(held, "profile_id", "left").select(
+        "profile_id", F.coalesce("held", places.none()).alias("held")
     )
 
 
+def enough(matched: Column, required: Column, threshold: float) -> Column:
+    """Whether holding ``matched`` of ``required`` skills qualifies."""
+    return (required == 0) | (matched.cast("double") / F.greatest(required, F.lit(1)) >= F.lit(float(threshold)))
+
+
 def posting_qualification(
-    profiles: DataFrame,
-    postings: DataFrame,
-    tags: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
-    literal_limit: int = LITERAL_PROFILES,
+    profiles: DataFrame, postings: DataFrame, tags: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """One row per (profile, posting): skills required and held, and whether
     the profile holds at least ``threshold`` of them (a posting with no
-    skills qualifies). Also carries the posting's ``job_category``."""
-    sets = posting_skill_sets(postings, tags)
-    small = _small_profile_sets(profiles, literal_limit)
-    if small is not None:
-        if not small:
-            return postings.sparkSession.createDataFrame(
-                [],
-                "profile_id bigint, job_id bigint, required_skills bigint, matched_skills bigint, "
-                "qualifies boolean, job_category string",
-            )
-        scored = sets.select("job_id", "job_category", "skills", F.explode(_profile_literal(small)).alias("p"))
-        required = F.size("skills").cast("long")
-        matched = F.size(F.array_intersect("skills", "p.held")).cast("long")
-        pairs = scored.select(
-            F.col("p.profile_id").alias("profile_id"),
+    skills qualifies)."""
+    places = skill_places(tags)
+    asked = posting_sets(postings, tags, places).select("job_id", "asked")
+    return (
+        all_pairs(asked, profile_sets(profiles, places), _buckets(postings))
+        .select(
+            "profile_id",
             "job_id",
-            required.alias("required_skills"),
-            matched.alias("matched_skills"),
-            "job_category",
-        )
-    else:
-        held = held_skills(profiles)
-        matched = (
-            tags.select("job_id", "skill_name")
-            .join(held, "skill_name")
-            .groupBy("profile_id", "job_id")
-            .agg(F.count(F.lit(1)).alias("matched_skills"))
-        )
-        base = sets.select("job_id", "job_category", F.size("skills").cast("long").alias("required_skills"))
-        pairs = (
-            all_pairs(base, profile_ids(profiles), _buckets(postings))
-            .join(matched, ["profile_id", "job_id"], "left")
-            .select(
-                "profile_id",
-                "job_id",
-                "required_skills",
-                F.coalesce(F.col("matched_skills"), F.lit(0)).cast("long").alias("matched_skills"),
-                "job_category",
-            )
+            places.count(F.col("asked")).alias("required_skills"),
+            places.shared(F.col("asked"), F.col("held")).alias("matched_skills"),
         )
-    required = F.col("required_skills")
-    matched = F.col("matched_skills")
-    return pairs.select(
-        "profile_id",
-        "job_id",
-        "required_skills",
-        "matched_skills",
-        ((required == 0) | (matched.cast("double") / required >= F.lit(float(threshold)))).alias("qualifies"),
-        "job_category",
+        .withColumn("qualifies", enough(F.col("matched_skills"), F.col("required_skills"), threshold))
     )
 
 
-def qualification_by_category(qualified: DataFrame) -> DataFrame:
-    return qualified.groupBy("profile_id", "job_category").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("qualifies").alias("qualifies"),
-    ).select(
+def qualification_by_category(
+    profiles: DataFrame, postings: DataFrame, tags: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per profile and job category, how many postings the profile qualifies for."""
+    places = skill_places(tags)
+    asked = posting_sets(postings, tags, places).groupBy("job_category", "asked").agg(F.count(F.lit(1)).alias("n"))
+    holders = profile_sets(profiles, places)
+    fits = enough(places.shared(F.col("asked"), F.col("held")), places.count(F.col("asked")), threshold)
+    counted = (
+        all_pairs(asked, holders.select("held").distinct(), _buckets(postings))
+        .groupBy("held", "job_category")
+        .agg(F.sum("n").alias("total"), F.sum(F.when(fits, F.col("n")).otherwise(0)).alias("qualifies"))
+    )
+    return holders.join(counted, "held").select(
         "profile_id",
         "job_category",
         "total",
@@ -187,6 +136,41 @@ def qualification_by_category(qualified: DataFrame) -> DataFrame:
     )
 
 
+def next_skill_to_learn(
+    profiles: DataFrame, postings: DataFrame, tags: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per profile and demanded skill it lacks, how many postings it would newly
+    qualify for with that skill, best first.
+
+    Only a posting that lies one skill short counts, once for each of its skills
+    that the profile lacks.
+    """
+    places = skill_places(tags)
+    asked = posting_sets(postings, tags, places).groupBy("asked").agg(F.count(F.lit(1)).alias("n"))
+    holders = profile_sets(profiles, places)
+    matched = places.shared(F.col("asked"), F.col("held"))
+    required = places.count(F.col("asked"))
+    gained = (
+        all_pairs(asked, holders.select("held").distinct(), _buckets(postings))
+        .where(~enough(matched, required, threshold) & enough(matched + 1, required, threshold))
+        .select("held", "n", F.explode(places.places(F.col("asked"), without=F.col("held"))).alias("place"))
+        .groupBy("held", "place")
+        .agg(F.sum("n").alias("new_postings"))
+    )
+    every = places.skills.agg(F.collect_list("place")).scalar()
+    lacking = (
+        holders.withColumn("every", every)
+        .select("profile_id", "held", F.explode(F.array_except("every", places.places(F.col("held")))).alias("place"))
+        .join(F.broadcast(places.skills), "place")
+        .join(gained, ["held", "place"], "left")
+        .withColumn("new_postings", F.coalesce("new_postings", F.lit(0).cast("long")))
+    )
+    order = Window.partitionBy("profile_id").orderBy(F.desc("new_postings"), F.desc("job_count"), "skill_name")
+    return lacking.select(
+        "profile_id", "skill_name", F.row_number().over(order).cast("int").alias("rank"), "new_postings", "job_count"
+    )
+
+
 def skill_fit(stats: DataFrame, profiles: DataFrame, profile_id: int) -> DataFrame:
     mine = held_skills(profiles).where(F.col("profile_id") == profile_id).select("skill_name", F.lit(True).alias("has"))
     has = F.coalesce(F.col("has"), F.lit(False))
@@ -202,25 +186,17 @@ def skill_fit(stats: DataFrame, profiles: DataFrame, profile_id: int) -> DataFra
     )
 
 
-def _per_profile(overall: DataFrame, profiles: DataFrame, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
+def _per_profile(overall: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every (profile, demanded skill) with ``held``; profiles x dictionary-sized."""
-    small = _small_profile_sets(profiles, literal_limit)
-    if small is not None:
-        if not small:
-            return overall.select("*", F.lit(None).cast("long").alias("profile_id"), F.lit(False).alias("held")).where(
-                "false"
-            )
-        out = overall.select("*", F.explode(_profile_literal(small)).alias("p"))
-        return out.select(
-            "*",
-            F.col("p.profile_id").alias("profile_id"),
-            F.array_contains("p.held", F.col("skill_name")).alias("held"),
-        ).drop("p")
-    held = held_skills(profiles).withColumn("held", F.lit(True))
-    pairs = all_pairs(profile_ids(profiles), overall, _buckets(overall))
-    return pairs.join(held, ["profile_id", "skill_name"], "left").withColumn(
-        "held", F.coalesce(F.col("held"), F.lit(False))
+    known = overall.select("skill_name", F.lit(True).alias("known"))
+    held = (
+        profiles.join(F.broadcast(known), "skill_name", "left")
+        .groupBy("profile_id")
+        .agg(F.collect_set(F.when(F.col("known"), F.col("skill_name"))).alias("names"))
     )
+    skills = overall.agg(F.collect_list(F.struct(*overall.columns))).scalar()
+    pairs = held.withColumn("skills", skills).select("profile_id", "names", F.explode("skills").alias("s"))
+    return pairs.select("profile_id", "s.*", F.array_contains("names", F.col("s.skill_name")).alias("held"))
 
 
 def _rank_per_profile(df: DataFrame, k: int) -> DataFrame:
@@ -228,23 +204,21 @@ def _rank_per_profile(df: DataFrame, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def owned_skills(overall: DataFrame, profiles: DataFrame, k: int = 15, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
-    rows = _per_profile(overall, profiles, literal_limit).where("held")
+def owned_skills(overall: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
+    rows = _per_profile(overall, profiles).where("held")
     return _rank_per_profile(rows, k).select("profile_id", "rank", "skill_name", "job_count", "pct")
 
 
-def skill_gaps(overall: DataFrame, profiles: DataFrame, k: int = 15, literal_limit: int = LITERAL_PROFILES) -> DataFrame:
-    rows = _per_profile(overall, profiles, literal_limit).where(~F.col("held"))
+def skill_gaps(overall: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
+    rows = _per_profile(overall, profiles).where(~F.col("held"))
     return _rank_per_profile(rows, k).select("profile_id", "rank", "skill_name", "job_count", "pct")
 
 
-def top_skill_coverage(
-    overall: DataFrame, profiles: DataFrame, k: int = 25, literal_limit: int = LITERAL_PROFILES
-) -> DataFrame:
+def top_skill_coverage(overall: DataFrame, profiles: DataFrame, k: int = 25) -> DataFrame:
     top = overall.orderBy(*demand_order()).limit(k).withColumn(
         "rank", F.row_number().over(Window.orderBy(*demand_order())).cast("int")
     )
-    return _per_profile(top, profiles, literal_limit).select(
+    return _per_profile(top, profiles).select(
         "profile_id",
         "rank",
         "skill_name",
@@ -307,6 +281,24 @@ FROM qualified GROUP BY profile_id, job_category""",
     *QUALIFICATION_CTES,
 )
 
+POSTING_QUALIFICATION_LARGE_SQL = POSTING_QUALIFICATION_SQL.replace("candidate_profiles", "candidate_pool")
+
+NEXT_SKILL_TO_LEARN_SQL = star_sql(
+    f"""SELECT profile_id, skill_name,
+       CAST(row_number() OVER (PARTITION BY profile_id ORDER BY new_postings DESC, job_count DESC, skill_name) AS INTEGER) AS rank,
+       new_postings, job_count
+FROM (
+  SELECT i.profile_id, d.skill_name, count(*) AS job_count,
+         count_if(NOT q.qualifies AND (q.matched_skills + 1) / q.required_skills >= {DEFAULT_THRESHOLD}) AS new_postings
+  FROM pids i CROSS JOIN dim d
+  JOIN tags t ON t.skill_name = d.skill_name
+  JOIN qualified q ON q.profile_id = i.profile_id AND q.job_id = t.job_id
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.profile_id = i.profile_id AND h.skill_name = d.skill_name)
+  GROUP BY i.profile_id, d.skill_name
+)""",
+    *QUALIFICATION_CTES,
+)
+
 SKILL_FIT_SQL = star_sql(
     f"""SELECT s.*, CASE WHEN h.skill_name IS NULL THEN 'No' ELSE 'Yes' END AS you_have,
        CASE WHEN h.skill_name IS NULL THEN '{GAP}' ELSE '{HAVE}' END AS status

@@ -16,7 +16,7 @@ from hirelens.functions.quantiles import exact_quantiles
 from hirelens.functions.sampling import sample_exact
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE
-from hirelens.operators import demand, fit, market, pay, star as star_ops
+from hirelens.operators import demand, fit, job_matches, market, pay, star as star_ops
 from hirelens.plans.star import star_for
 from hirelens.sources import tables
 
@@ -183,10 +183,29 @@ def profile_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_qualification(spark: SparkSession, data_dir: str, threshold: float = fit.DEFAULT_THRESHOLD) -> DataFrame:
+    """For every profile and posting, whether the profile holds enough of the posting's skills."""
     s = star_for(spark, data_dir)
-    return fit.posting_qualification(_profiles(spark, data_dir), s.postings, s.tags(), threshold).drop(
-        "job_category"
-    )
+    return fit.posting_qualification(_profiles(spark, data_dir), s.postings, s.tags(), threshold)
+
+
+def posting_qualification_large(
+    spark: SparkSession, data_dir: str, threshold: float = fit.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The same for a large pool of candidates."""
+    s = star_for(spark, data_dir)
+    return fit.posting_qualification(tables.candidate_pool(spark, data_dir), s.postings, s.tags(), threshold)
+
+
+def candidate_job_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each candidate of a large pool, the ``k`` postings that fit their skills best."""
+    s = star_for(spark, data_dir)
+    return job_matches.best_postings(tables.candidate_pool(spark, data_dir), s.postings, s.tags(), k)
+
+
+def next_skill_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile, how many more postings each skill that it lacks would open."""
+    s = star_for(spark, data_dir)
+    return fit.next_skill_to_learn(_profiles(spark, data_dir), s.postings, s.tags())
 
 
 def qualification_by_category(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
@@ -194,7 +213,7 @@ def qualification_by_category(spark: SparkSession, data_dir: str, n: int | None
     postings = s.postings
     if n is not None:
         postings = postings.join(sample_postings(spark, data_dir, n, seed).select("job_id"), "job_id", "left_semi")
-    return fit.qualification_by_category(fit.posting_qualification(_profiles(spark, data_dir), postings, s.tags()))
+    return fit.qualification_by_category(_profiles(spark, data_dir), postings, s.tags())
 
 
 def skill_fit(spark: SparkSession, data_dir: str, profile_id: int = DEFAULT_PROFILE) -> DataFrame:

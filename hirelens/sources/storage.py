@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.session import work_path
+
 # Marker written into a version folder once all of it is written and checked.
 PUBLISHED = "_PUBLISHED"
 
@@ -75,6 +77,14 @@ def latest_published(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result below the shared working folder and read it
+    back, so that later steps neither repeat nor lose the work behind it."""
+    path = new_version(work_path(df.sparkSession, "steps", name))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 FILES_SCHEMA = "path string, length long, modificationTime timestamp"
 
 

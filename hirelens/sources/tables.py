@@ -62,6 +62,10 @@ def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candidate_profiles", schemas.CANDIDATE_PROFILES)
 
 
+def candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candidate_pool", schemas.CANDIDATE_PROFILES)
+
+
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_rules", schemas.MATCH_RULES)
 

@@ -64,8 +64,9 @@ def diff(df, con, sql: str, limit: int = 5) -> str | None:
         return f"columns differ: spark {scols} vs sql {dcols}"
     if srows == drows:
         return None
-    s_only = [r for r in srows if r not in set(drows)]
-    d_only = [r for r in drows if r not in set(srows)]
+    in_spark, in_sql = set(srows), set(drows)
+    s_only = [r for r in srows if r not in in_sql]
+    d_only = [r for r in drows if r not in in_spark]
     return (
         f"rows differ: spark {len(srows)} vs sql {len(drows)}; "
         f"spark only {s_only[:limit]}; sql only {d_only[:limit]}"

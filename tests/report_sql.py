@@ -1,6 +1,6 @@
 """Pairs of (report, reference SQL) checked against each other."""
 
-from hirelens.operators import clean, demand, fit, market, pay, skills, star
+from hirelens.operators import clean, demand, fit, job_matches, market, pay, skills, star
 from hirelens.plans import ingest, inputs, reports, warehouse
 from hirelens.streaming import clean_stream, feed_stream
 
@@ -38,6 +38,9 @@ REPORT_SQL = {
     "profile_overlap": (reports.profile_overlap, fit.PROFILE_OVERLAP_SQL),
     "posting_qualification": (reports.posting_qualification, fit.POSTING_QUALIFICATION_SQL),
     "qualification_by_category": (reports.qualification_by_category, fit.QUALIFICATION_BY_CATEGORY_SQL),
+    "posting_qualification_large": (reports.posting_qualification_large, fit.POSTING_QUALIFICATION_LARGE_SQL),
+    "candidate_job_matches": (reports.candidate_job_matches, job_matches.CANDIDATE_JOB_MATCHES_SQL),
+    "next_skill_to_learn": (reports.next_skill_to_learn, fit.NEXT_SKILL_TO_LEARN_SQL),
     "skill_fit": (reports.skill_fit, fit.SKILL_FIT_SQL),
     "owned_skills": (reports.owned_skills, fit.OWNED_SKILLS_SQL),
     "skill_gaps": (reports.skill_gaps, fit.SKILL_GAPS_SQL),
