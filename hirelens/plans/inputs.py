@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.pay import TEXT_FACTORS, TEXT_NOISE, parse_pay_text as pay_columns
 from hirelens.operators import skills
+from hirelens.operators.pay_history import pay_history
 from hirelens.sources import tables
 from hirelens.sources.dictionary import dictionary_terms
 
@@ -32,6 +33,11 @@ def parse_pay_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("src_seq", "salary_text", lo.alias("pay_min"), hi.alias("pay_max"))
 
 
+def feed_pay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed posting's stated pay over its repeated arrivals, one row per version."""
+    return pay_history(tables.feed_postings(spark, data_dir))
+
+
 def document_term_matches(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = DOCUMENT_TERMS
 ) -> DataFrame:

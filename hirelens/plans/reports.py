@@ -16,7 +16,7 @@ from hirelens.functions.quantiles import exact_quantiles
 from hirelens.functions.sampling import sample_exact
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE
-from hirelens.operators import demand, fit, job_matches, market, pay, star as star_ops
+from hirelens.operators import demand, fit, job_matches, market, pay, star as star_ops, trends
 from hirelens.plans.star import star_for
 from hirelens.sources import tables
 
@@ -53,6 +53,12 @@ def top_skills(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return demand.top_skills(_overall(spark, data_dir), k)
 
 
+def monthly_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand for each skill month by month, beside the month before."""
+    s = star_for(spark, data_dir)
+    return trends.monthly_skill_demand(s.postings, s.tags())
+
+
 def skill_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.skill_category_totals(star_for(spark, data_dir).tags())
 

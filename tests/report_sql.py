@@ -1,6 +1,6 @@
 """Pairs of (report, reference SQL) checked against each other."""
 
-from hirelens.operators import clean, demand, fit, job_matches, market, pay, skills, star
+from hirelens.operators import clean, demand, fit, job_matches, market, pay, pay_history, skills, star, trends
 from hirelens.plans import ingest, inputs, reports, warehouse
 from hirelens.streaming import clean_stream, feed_stream
 
@@ -10,6 +10,7 @@ REPORT_SQL = {
     "skill_demand": (reports.skill_demand, demand.SKILL_DEMAND_SQL),
     "skill_demand_overall": (reports.skill_demand_overall, demand.SKILL_DEMAND_OVERALL_SQL),
     "top_skills": (reports.top_skills, demand.TOP_SKILLS_SQL),
+    "monthly_skill_demand": (reports.monthly_skill_demand, trends.MONTHLY_SKILL_DEMAND_SQL),
     "skill_category_totals": (reports.skill_category_totals, demand.SKILL_CATEGORY_TOTALS_SQL),
     "skill_hierarchy": (reports.skill_hierarchy, demand.SKILL_HIERARCHY_SQL),
     "skill_stats": (reports.skill_stats, demand.SKILL_STATS_SQL),
@@ -54,6 +55,7 @@ REPORT_SQL = {
 REPORT_SQL.update(
     {
         "skill_dictionary_terms": (inputs.skill_dictionary_terms, skills.SKILL_DICTIONARY_TERMS_SQL),
+        "feed_pay_history": (inputs.feed_pay_history, pay_history.FEED_PAY_HISTORY_SQL),
         "parse_pay_text": (inputs.parse_pay_text, inputs.PARSE_PAY_TEXT_SQL),
         "document_term_matches": (inputs.document_term_matches, inputs.DOCUMENT_TERM_MATCHES_SQL),
         "ingest_sources": (ingest.ingest_sources, ingest.INGEST_SOURCES_SQL),
