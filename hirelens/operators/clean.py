@@ -22,13 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens import schemas
 from hirelens.functions import rules as R
 from hirelens.functions.ids import DEFAULT_BUCKET_WIDTH, number_rows
+from hirelens.functions.numbers import pct_half_up, pct_half_up_sql
 from hirelens.functions.text import NULL_TOKENS, WHITE_SPACE, empty_to_null, null_if_token, strip_space
 
 STRIPPED = ("job_title", "company", "location", "description")
@@ -173,6 +174,48 @@ def clean_postings(
     return finish_postings(numbered, rules)
 
 
+def cleaning_report(raw: DataFrame, postings: DataFrame, cities: int = 10) -> DataFrame:
+    """The figures of one cleaning run as ``(section, rank, label, value, pct)``:
+    duplicates removed, pay coverage, and how postings spread over categories,
+    seniority levels and the most frequent ``cities``."""
+    sections = {"job_category": "category", "city": "city", "seniority": "seniority"}
+    label = F.coalesce(*sections)
+    section = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(name)) for c, name in sections.items()])
+    spread = (
+        postings.groupingSets([[c] for c in sections], *sections)
+        .agg(F.count(F.lit(1)).alias("value"))
+        .select(section.alias("section"), label.alias("label"), "value")
+        .where("section IS NOT NULL")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy(F.desc("value"), "label")))
+        .where((F.col("section") != "city") | (F.col("rank") <= cities))
+        .select("section", "rank", "label", "value", F.lit(None).cast("double").alias("pct"))
+    )
+    counts = postings.agg(F.count(F.lit(1)).alias("kept"), F.count("salary_avg").alias("paid"))
+    loaded = raw.agg(F.count(F.lit(1))).scalar()
+
+    def row(section: str, rank: int, label: str, value: Column, pct: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"),
+            F.lit(rank).alias("rank"),
+            F.lit(label).alias("label"),
+            value.cast("long").alias("value"),
+            (F.lit(None) if pct is None else pct).cast("double").alias("pct"),
+        )
+
+    kept, paid = F.col("kept"), F.col("paid")
+    totals = counts.withColumn("loaded", loaded).select(
+        F.inline(
+            F.array(
+                row("rows", 1, "loaded", F.col("loaded")),
+                row("rows", 2, "duplicates_removed", F.col("loaded") - kept),
+                row("rows", 3, "remaining", kept),
+                row("salary", 1, "with_salary", paid, pct_half_up(paid, kept, 0)),
+            )
+        )
+    )
+    return totals.unionByName(spread)
+
+
 def _sql_string_list(values: Sequence[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
@@ -258,6 +301,28 @@ CLEAN_POSTINGS_CTES = clean_postings_ctes()
 
 CLEAN_POSTINGS_SQL = "WITH " + CLEAN_POSTINGS_CTES + "\nSELECT * FROM postings"
 
+CLEANING_REPORT_SQL = (
+    "WITH "
+    + CLEAN_POSTINGS_CTES
+    + f""",
+loaded AS (SELECT count(*) AS n FROM raw_postings),
+kept AS (SELECT count(*) AS n, count(salary_avg) AS paid FROM postings),
+labels AS (
+  SELECT 'category' AS section, job_category AS label FROM postings
+  UNION ALL SELECT 'city', city FROM postings
+  UNION ALL SELECT 'seniority', seniority FROM postings
+)
+SELECT 'rows' AS section, 1 AS rank, 'loaded' AS label, n AS value, CAST(NULL AS DOUBLE) AS pct FROM loaded
+UNION ALL SELECT 'rows', 2, 'duplicates_removed', loaded.n - kept.n, NULL FROM loaded, kept
+UNION ALL SELECT 'rows', 3, 'remaining', n, NULL FROM kept
+UNION ALL SELECT 'salary', 1, 'with_salary', paid, {pct_half_up_sql("paid", "n", 0)} FROM kept
+UNION ALL SELECT section, rank, label, value, NULL FROM (
+  SELECT section, CAST(row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, label) AS INTEGER) AS rank,
+         label, count(*) AS value
+  FROM labels WHERE label IS NOT NULL GROUP BY section, label
+) WHERE section <> 'city' OR rank <= 10"""
+)
+
 
 def star_sql(select: str, *ctes: str, before: str = "", source_ctes: str | None = None) -> str:
     """Reference SQL over the cleaned postings and tagged skills CTEs, plus

@@ -41,9 +41,8 @@ def numbered_sources(spark: SparkSession, data_dir: str, with_survey: bool = Tru
 def write_raw_postings(df: DataFrame, base: str) -> DataFrame:
     """Write raw postings as a new published version below ``base`` (which
     replaces earlier output for readers) and read them back."""
-    path = storage.new_version(base)
-    df.select(*feed_ops.RAW_COLUMNS).write.parquet(path)
-    storage.publish(df.sparkSession, path)
+    with storage.output(df.sparkSession, base) as path:
+        df.select(*feed_ops.RAW_COLUMNS).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -182,9 +181,8 @@ def extract_job_cards(spark: SparkSession, data_dir: str, source: str = "cards")
     from hirelens.sources.pages import extract_job_cards as cards_of
 
     cards = cards_of(tables.result_pages(spark, data_dir), source)
-    path = storage.new_version(output_path(spark, data_dir, "job_cards"))
-    cards.write.parquet(path)
-    storage.publish(spark, path)
+    with storage.output(spark, output_path(spark, data_dir, "job_cards")) as path:
+        cards.write.parquet(path)
     return spark.read.parquet(path)
 
 STREAM_FEED_INGEST_SQL = f"WITH {INGEST_CTES}\nSELECT {_RAW_SELECT} FROM ingested WHERE part = 0"

@@ -17,7 +17,7 @@ from hirelens.functions.sampling import sample_exact
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE
 from hirelens.operators import demand, fit, job_matches, market, pay, star as star_ops, trends
-from hirelens.plans.star import star_for
+from hirelens.plans.star import Star, star_for
 from hirelens.sources import tables
 
 DEFAULT_PROFILE = 9001
@@ -33,6 +33,11 @@ def clean_postings_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_for(spark, data_dir).postings
 
 
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the cleaning run behind the star logged."""
+    return spark.read.parquet(f"{star_for(spark, data_dir).root}/cleaning_report")
+
+
 def tag_skills_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per matched (posting, skill) with the skill's name and category."""
     return star_for(spark, data_dir).tags()
@@ -244,10 +249,14 @@ FINDING_ROLES = ("Data Analyst", "Data Scientist", "Data Engineer")
 
 def key_findings(spark: SparkSession, data_dir: str, profile_id: int = DEFAULT_PROFILE) -> DataFrame:
     """Headline findings as ``(section, rank, label, value)`` rows."""
-    s = star_for(spark, data_dir)
-    postings = s.postings
-    overall = _overall(spark, data_dir)
-    profiles = _profiles(spark, data_dir).where(F.col("profile_id") == profile_id)
+    return findings_of(star_for(spark, data_dir), _profiles(spark, data_dir), profile_id)
+
+
+def findings_of(s: Star, profiles: DataFrame, profile_id: int = DEFAULT_PROFILE) -> DataFrame:
+    """The headline findings of a star, with the fit of one profile."""
+    spark, postings = s.postings.sparkSession, s.postings
+    overall = demand.skill_demand_overall(s.tags(), postings)
+    profiles = profiles.where(F.col("profile_id") == profile_id)
 
     def rows(df: DataFrame, section: str, label: str, value: str) -> DataFrame:
         return df.select(

@@ -31,7 +31,7 @@ log = logging.getLogger("hirelens.star")
 
 # Raise this when cleaning or tagging stores other rows or columns than before;
 # stars of another version are then no longer read.
-STORED_VERSION = 1
+STORED_VERSION = 2
 
 _LOCK = threading.Lock()
 _OPEN: dict[tuple[str, str], "Star"] = {}
@@ -79,7 +79,8 @@ def build_from_raw(
     """Clean ``raw``, tag it, write the three tables under ``root``."""
     clean.clean_postings(raw, rules).write.parquet(f"{root}/postings")
     postings = spark.read.parquet(f"{root}/postings")
-    log_cleaning(raw, postings)
+    clean.cleaning_report(raw, postings).write.parquet(f"{root}/cleaning_report")
+    log_cleaning(spark.read.parquet(f"{root}/cleaning_report"))
 
     skills.match_skills(postings, terms).write.parquet(f"{root}/pairs")
     pairs = spark.read.parquet(f"{root}/pairs")
@@ -93,21 +94,22 @@ def build_from_raw(
     return open_star(spark, raw, rules, terms, root)
 
 
-def log_cleaning(raw: DataFrame, postings: DataFrame) -> None:
-    """Log how many duplicates cleaning removed and how many postings name their pay."""
-    before = raw.count()
-    kept, paid = postings.agg(F.count(F.lit(1)), F.count("salary_avg")).first()
-    log.info("removed %d duplicates of %d postings", before - kept, before)
-    log.info("%d of %d postings have a salary (%.1f%%)", paid, kept, 100 * paid / max(kept, 1))
+def log_cleaning(report: DataFrame, most: int = 20) -> None:
+    """Log the figures of a cleaning run, at most ``most`` labels a section."""
+    for r in report.where(F.col("rank") <= most).orderBy("section", "rank").collect():
+        log.info("%s: %s %d%s", r["section"], r["label"], r["value"], "" if r["pct"] is None else f" ({r['pct']:.0f}%)")
+
+
+def star_inputs(spark: SparkSession, data_dir: str) -> str:
+    """A token for the files that a star of ``data_dir`` is built from."""
+    names = ("raw_postings", "match_rules", "skill_dictionary")
+    return storage.input_identity(spark, *(tables.table_path(data_dir, name) for name in names))
 
 
 def star_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Star:
     """The star of ``data_dir``'s raw postings as they are now. A stored one is
     read if it was built from the same files, unless ``rebuild`` is set."""
-    inputs = [tables.table_path(data_dir, name) for name in ("raw_postings", "match_rules", "skill_dictionary")]
-    base = work_path(
-        spark, f"star.{STORED_VERSION}", path_fingerprint(data_dir), storage.input_identity(spark, *inputs)
-    )
+    base = work_path(spark, f"star.{STORED_VERSION}", path_fingerprint(data_dir), star_inputs(spark, data_dir))
     key = (spark.sparkContext.applicationId, base)
     with _LOCK:
         if rebuild or key not in _OPEN:
@@ -117,7 +119,6 @@ def star_for(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Star:
             if stored:
                 _OPEN[key] = open_star(spark, raw, rules, terms, stored)
             else:
-                root = storage.new_version(base)
-                _OPEN[key] = build_from_raw(spark, raw, rules, terms, root)
-                storage.publish(spark, root)
+                with storage.output(spark, base) as root:
+                    _OPEN[key] = build_from_raw(spark, raw, rules, terms, root)
         return _OPEN[key]

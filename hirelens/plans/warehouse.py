@@ -20,7 +20,7 @@ from hirelens.operators.clean import CLEAN_POSTINGS_SQL, clean_postings_ctes, st
 from hirelens.operators import demand, fit, market, pay
 from hirelens.operators import star as star_ops
 from hirelens.plans import ingest
-from hirelens.plans.star import Star, build_from_raw, load_config, star_for
+from hirelens.plans.star import Star, build_from_raw, load_config, star_for, star_inputs
 from hirelens.session import path_fingerprint, work_path
 from hirelens.sources import csv as csv_io
 from hirelens.sources import storage, tables
@@ -60,22 +60,30 @@ class LoadedStar:
         )
 
 
-def publish_star(spark: SparkSession, postings: DataFrame, dim: DataFrame, bridge: DataFrame, root: str) -> LoadedStar:
-    """Write, audit and publish one full copy of the star under ``root``."""
-    version = storage.version_name()
-    vdir = f"{root}/{version}"
-    star_ops.fact_rows(postings).write.parquet(f"{vdir}/fact_jobs")
-    dim.select("skill_id", "skill_name", "skill_category").write.parquet(f"{vdir}/dim_skills")
-    bridge.select("job_id", "skill_id").write.parquet(f"{vdir}/job_skills")
-    loaded = open_version(spark, root, version)
-    problems = [
-        (r["check"], r["violations"])
-        for r in star_ops.star_integrity_audit(loaded.fact, loaded.dim, loaded.bridge).collect()
-        if r["violations"]
-    ]
-    if problems:
-        raise IntegrityError(f"star not published, key checks failed: {problems}")
-    storage.publish(spark, vdir)
+def built_from(inputs: str) -> str:
+    """The name of the marker that tells which files a published star was built from."""
+    return f"_BUILT_FROM_{inputs}"
+
+
+def publish_star(
+    spark: SparkSession, postings: DataFrame, dim: DataFrame, bridge: DataFrame, root: str, inputs: str = ""
+) -> LoadedStar:
+    """Write, audit and publish one full copy of the star under ``root``.
+    ``inputs`` is a token for the files it was built from."""
+    with storage.output(spark, root) as vdir:
+        version = vdir.rsplit("/", 1)[1]
+        star_ops.fact_rows(postings).write.parquet(f"{vdir}/fact_jobs")
+        dim.select("skill_id", "skill_name", "skill_category").write.parquet(f"{vdir}/dim_skills")
+        bridge.select("job_id", "skill_id").write.parquet(f"{vdir}/job_skills")
+        loaded = open_version(spark, root, version)
+        problems = [
+            (r["check"], r["violations"])
+            for r in star_ops.star_integrity_audit(loaded.fact, loaded.dim, loaded.bridge).collect()
+            if r["violations"]
+        ]
+        if problems:
+            raise IntegrityError(f"star not published, key checks failed: {problems}")
+        storage.touch(spark, f"{vdir}/{built_from(inputs)}")
     log.info("published star version %s", version)
     return loaded
 
@@ -124,12 +132,23 @@ def star_root(spark: SparkSession, data_dir: str, job: str = "warehouse") -> str
 
 def load_star(spark: SparkSession, data_dir: str) -> LoadedStar:
     """Build the star of ``data_dir``'s raw postings anew, publish and register it."""
+    inputs = star_inputs(spark, data_dir)
     s = star_for(spark, data_dir, rebuild=True)
-    loaded = publish_star(spark, s.postings, s.dim, s.bridge, star_root(spark, data_dir))
+    loaded = publish_star(spark, s.postings, s.dim, s.bridge, star_root(spark, data_dir), inputs)
     register_views(loaded)
     return loaded
 
 
+def published_star(spark: SparkSession, data_dir: str) -> LoadedStar:
+    """The star that the last load published, from this session or an earlier one.
+    It is loaded first if there is none or if its inputs have changed since."""
+    root = star_root(spark, data_dir)
+    loaded = latest_star(spark, root)
+    if loaded and storage.exists(spark, f"{root}/{loaded.version}/{built_from(star_inputs(spark, data_dir))}"):
+        return loaded
+    return load_star(spark, data_dir)
+
+
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the three star tables; row count per table."""
     return table_counts(load_star(spark, data_dir))
@@ -186,7 +205,6 @@ def export_bi_tables(spark: SparkSession, data_dir: str, profile_id: int = 9001,
     (default: below the shared folder), publish it, and report the data rows
     each extract holds."""
     s = star_for(spark, data_dir)
-    out = storage.new_version(out_dir or work_path(spark, "out", path_fingerprint(data_dir), "bi_extracts"))
     stats = demand.skill_stats(s.dim, s.bridge, s.postings)
     frames = {
         "fact_jobs": star_ops.enrich_postings(s.postings, s.bridge),
@@ -196,12 +214,14 @@ def export_bi_tables(spark: SparkSession, data_dir: str, profile_id: int = 9001,
         "skill_fit": fit.skill_fit(stats, tables.candidate_profiles(spark, data_dir), profile_id),
     }
     counted = []
-    for name in EXTRACTS:
-        df = frames[name]
-        csv_io.write_csv(df, f"{out}/{name}")
-        back = csv_io.read_csv(spark, f"{out}/{name}", df.schema)
-        counted.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("extract"), "row_count"))
-    storage.publish(spark, out)
+    with storage.output(spark, out_dir or work_path(spark, "out", path_fingerprint(data_dir), "bi_extracts")) as out:
+        for name in EXTRACTS:
+            df = frames[name]
+            csv_io.write_csv(df, f"{out}/{name}")
+            back = csv_io.read_csv(spark, f"{out}/{name}", df.schema)
+            counted.append(
+                back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("extract"), "row_count")
+            )
     result = counted[0]
     for c in counted[1:]:
         result = result.unionByName(c)
@@ -216,9 +236,8 @@ def read_extract(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def postings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned postings written as CSV and read back with the declared schema."""
     s = star_for(spark, data_dir)
-    path = storage.new_version(work_path(spark, "out", path_fingerprint(data_dir), "postings_csv"))
-    csv_io.write_csv(s.postings, path)
-    storage.publish(spark, path)
+    with storage.output(spark, work_path(spark, "out", path_fingerprint(data_dir), "postings_csv")) as path:
+        csv_io.write_csv(s.postings, path)
     return csv_io.read_csv(spark, path, schemas.CLEAN_POSTINGS)
 
 
@@ -232,7 +251,8 @@ def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = ingest.ingest_sources(spark, data_dir)
     rules, terms = load_config(spark, data_dir)
     root = work_path(spark, "out", path_fingerprint(data_dir), "refresh")
-    star: Star = build_from_raw(spark, raw, rules, terms, storage.new_version(f"{root}/stages"))
+    with storage.output(spark, f"{root}/stages") as stages:
+        star: Star = build_from_raw(spark, raw, rules, terms, stages)
     loaded = publish_star(spark, star.postings, star.dim, star.bridge, f"{root}/warehouse")
     register_views(loaded)
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()

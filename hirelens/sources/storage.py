@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,24 @@ def publish(spark: SparkSession, version_dir: str) -> None:
     touch(spark, f"{version_dir}/{PUBLISHED}")
 
 
+@contextmanager
+def output(spark: SparkSession, base: str) -> Iterator[str]:
+    """A fresh folder below ``base`` for all of one run's output.
+
+    It is published when the block ends, and from then on stands for everything
+    written below ``base`` before. If the block fails, the unfinished folder is
+    removed, so that only whole copies remain.
+    """
+    made = new_version(base)
+    try:
+        yield made
+    except BaseException:
+        fs, p = _fs(spark, made)
+        fs.delete(p, True)
+        raise
+    publish(spark, made)
+
+
 def latest_published(spark: SparkSession, base: str) -> str | None:
     """The newest published version folder below ``base``, if any."""
     for name in reversed(child_dirs(spark, base)):

@@ -6,6 +6,7 @@ from hirelens.streaming import clean_stream, feed_stream
 
 REPORT_SQL = {
     "clean_postings": (reports.clean_postings_rows, clean.CLEAN_POSTINGS_SQL),
+    "cleaning_report": (reports.cleaning_report, clean.CLEANING_REPORT_SQL),
     "tag_skills": (reports.tag_skills_rows, skills.TAG_SKILLS_SQL),
     "skill_demand": (reports.skill_demand, demand.SKILL_DEMAND_SQL),
     "skill_demand_overall": (reports.skill_demand_overall, demand.SKILL_DEMAND_OVERALL_SQL),
