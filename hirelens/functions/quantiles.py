@@ -1,23 +1,9 @@
 """Exact, linearly interpolated quantiles without holding a group in one task.
 
-``percentile`` keeps every distinct value of a group in one task, which fails
-for a group holding a large share of the rows. Here each quantile is found in
-two aggregate passes whose per-task state is bounded:
-
-1. per group: the count, min, max, and a fixed-size ``percentile_approx``
-   sketch asked for the probabilities ``p - 2/accuracy`` and ``p + 2/accuracy``.
-   The sketch's rank error is at most ``n / accuracy``, so these two values
-   bracket the ranks needed at ``p`` whenever ``n >= 2 * accuracy``; smaller
-   groups use their whole range (at most ``2 * accuracy`` values);
-2. per group and quantile: the number of values below the bracket, and the
-   values inside it counted per distinct value (about ``4 n / accuracy``
-   distinct values at most). A running sum over that small, sorted bracket
-   gives the values at ranks ``floor(pos)`` and ``ceil(pos)`` with
-   ``pos = p * (n - 1)``, interpolated as ``percentile`` does.
-
-A first small aggregate finds the largest group; when it holds fewer than
-``2 * accuracy`` values, Spark's own ``percentile`` has the same bounded state
-and answers in one pass.
+Values are counted where they lie, so that only distinct values with their counts
+are shuffled. A histogram over bins of nearly equal ratio, a few ten thousand at
+most for amounts of money, then tells which bin holds each rank that a quantile
+needs, and how many values lie before it. Only the values of these bins are sorted.
 """
 
 from __future__ import annotations
@@ -27,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
+BINS_PER_E = 4096  # bins among values that differ by the factor e
 
 
 def exact_quantiles(
@@ -35,83 +21,59 @@ def exact_quantiles(
     group: Sequence[str],
     value: str,
     probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
     names: Sequence[str] | None = None,
+    bins_per_e: float = BINS_PER_E,
 ) -> DataFrame:
     """One row per group: ``group`` columns, ``n`` (non-NULL values) and one
-    column per probability (named by ``names``, default ``q0, q1, ...``)."""
-    names = list(names or [f"q{i}" for i in range(len(probs))])
-    keys = list(group) or ["__all"]
-    vals = values.select(*[F.col(g) for g in group], F.col(value).alias("__v")).where(F.col("__v").isNotNull())
-    if not group:
-        vals = vals.withColumn("__all", F.lit(0))
-    v = F.col("__v")
-    k = len(probs)
-    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).collect()[0][0] or 0
-    if largest < 2 * accuracy:
-        one_pass = vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("__q")
-        )
-        out = one_pass.select(*keys, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
-        return out.drop("__all") if not group else out
-    eps = 2.0 / accuracy
-    brackets = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    column per probability (named by ``names``, default ``q0, q1, ...``).
 
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(v).alias("__min"),
-        F.max(v).alias("__max"),
-        F.percentile_approx(v, brackets, accuracy).alias("__br"),
+    A group whose columns are NULL is a group of its own. NaN is the greatest value.
+    """
+    names = list(names or [f"q{i}" for i in range(len(probs))])
+    key = F.struct(*group) if group else F.lit(0)
+    v = F.col("v")
+    place = F.floor(F.signum(v) * F.log1p(F.abs(v)) * bins_per_e)
+    counts = (
+        values.select(key.alias("g"), F.col(value).cast("double").alias("v"))
+        .where("v IS NOT NULL")
+        .groupBy("g", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("bin", F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(place))
     )
-    small = F.col("n") < 2 * accuracy
-    per_target = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        per_target.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.when(small, F.col("__min")).otherwise(F.col("__br")[i]).alias("lo"),
-                F.when(small, F.col("__max")).otherwise(F.col("__br")[k + i]).alias("hi"),
-                pos.alias("pos"),
-                F.floor(pos).alias("lo_idx"),
-                F.ceil(pos).alias("hi_idx"),
-            )
-        )
-    targets = stats.select(*keys, "n", F.explode(F.array(*per_target)).alias("t")).select(*keys, "n", "t.*")
 
-    joined = vals.join(targets, keys)
-    inside = v.between(F.col("lo"), F.col("hi"))
-    below = joined.groupBy(*keys, "i").agg(F.count_if(v < F.col("lo")).alias("below"))
-    window = (
-        joined.where(inside)
-        .groupBy(*keys, "i", F.col("__v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn(
-            "cum",
-            F.sum("cnt").over(
-                Window.partitionBy(*keys, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
+    by_bin = Window.partitionBy("g").orderBy("bin")
+    bins = (
+        counts.groupBy("g", "bin")
+        .agg(F.sum("c").alias("m"))
+        .withColumn("before", F.sum("m").over(by_bin) - F.col("m"))
+        .withColumn("n", F.sum("m").over(Window.partitionBy("g")))
     )
-    ranked = window.join(below, [*keys, "i"]).join(targets.select(*keys, "i", "pos", "lo_idx", "hi_idx"), [*keys, "i"])
-    lo_rank = F.col("lo_idx") + 1 - F.col("below")
-    hi_rank = F.col("hi_idx") + 1 - F.col("below")
-    picked = ranked.groupBy(*keys, "i").agg(
-        F.min(F.when(F.col("cum") >= lo_rank, F.col("v"))).alias("v_lo"),
-        F.min(F.when(F.col("cum") >= hi_rank, F.col("v"))).alias("v_hi"),
-        F.first("pos").alias("pos"),
-        F.first("lo_idx").alias("lo_idx"),
-        F.first("hi_idx").alias("hi_idx"),
+    # The ranks on both sides of each quantile's position.
+    ranks = F.array(
+        *[
+            F.struct(F.lit(2 * i + side).alias("i"), step(F.lit(float(p)) * (F.col("n") - 1)).cast("long").alias("rank"))
+            for i, p in enumerate(probs)
+            for side, step in enumerate((F.floor, F.ceil))
+        ]
     )
-    q = F.when(
-        (F.col("lo_idx") == F.col("hi_idx")) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")
-    ).otherwise(
-        (F.col("hi_idx") - F.col("pos")) * F.col("v_lo") + (F.col("pos") - F.col("lo_idx")) * F.col("v_hi")
+    wanted = (
+        bins.select("g", "n", "bin", "before", "m", F.explode(ranks).alias("r"))
+        .where((F.col("r.rank") >= F.col("before")) & (F.col("r.rank") < F.col("before") + F.col("m")))
+        .select("g", "n", "bin", "r.i", (F.col("r.rank") - F.col("before")).alias("rank"))
     )
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("i") == i, q)).alias(name) for i, name in enumerate(names)]
+    by_value = Window.partitionBy("g", "i").orderBy("v")
+    found = (
+        counts.join(wanted, ["g", "bin"])
+        .withColumn("upto", F.sum("c").over(by_value))
+        .where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("c")))
     )
-    out = stats.select(*keys, "n").join(wide, keys)
-    if not group:
-        out = out.drop("__all")
-    return out
+    sides = [F.max(F.when(F.col("i") == i, v)).alias(f"v{i}") for i in range(2 * len(probs))]
+    out = found.groupBy("g").agg(F.first("n").alias("n"), *sides)
+
+    def between(i: int, p: float) -> F.Column:
+        low, high, at = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}"), F.lit(float(p)) * (F.col("n") - 1)
+        mixed = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+        return F.when(low == high, low).otherwise(mixed)
+
+    keys = [F.col(f"g.{c}") for c in group]
+    return out.select(*keys, "n", *[between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))])

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from hirelens import schemas
 from hirelens.functions import rules as R
-from hirelens.functions.ids import DEFAULT_BUCKET_WIDTH, number_rows
+from hirelens.functions.ids import BUCKETS, number_rows
 from hirelens.functions.numbers import pct_half_up, pct_half_up_sql
 from hirelens.functions.text import NULL_TOKENS, WHITE_SPACE, empty_to_null, null_if_token, strip_space
 
@@ -70,7 +70,7 @@ def deduplicate_and_number(
     keys: Sequence[str] = DEDUP_KEYS,
     order_col: str = "src_seq",
     id_col: str = "job_id",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Dedup and numbering in one pass over narrow columns, then one join of
     the wide rows to the surviving ``(src_seq, job_id)`` pairs."""
@@ -80,7 +80,7 @@ def deduplicate_and_number(
         .agg(F.min(order_col).alias(order_col))
         .select(order_col)
     )
-    ids = number_rows(survivors, order_col, id_col, bucket_width)
+    ids = number_rows(survivors, order_col, id_col, buckets)
     return df.join(ids, order_col)
 
 
@@ -167,10 +167,10 @@ def clean_postings(
     raw: DataFrame,
     rules: dict[str, list[R.Rule]],
     keys: Sequence[str] = DEDUP_KEYS,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """The whole cleaning pipeline as one lazy plan."""
-    numbered = deduplicate_and_number(prepare_raw(raw), keys, bucket_width=bucket_width)
+    numbered = deduplicate_and_number(prepare_raw(raw), keys, buckets=buckets)
     return finish_postings(numbered, rules)
 
 

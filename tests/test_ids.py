@@ -1,4 +1,4 @@
-"""Gap-free numbering does not depend on partitioning or bucket width."""
+"""Gap-free numbering does not depend on partitioning or number of buckets."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,12 +9,12 @@ from hirelens.functions.ids import number_rows
 @settings(max_examples=15, deadline=None)
 @given(
     keys=st.lists(st.integers(min_value=-(2**62), max_value=2**62), min_size=0, max_size=60, unique=True),
-    width=st.sampled_from([1, 3, 7, 1 << 17]),
+    buckets=st.sampled_from([1, 2, 7, 1024]),
     parts=st.integers(min_value=1, max_value=5),
 )
-def test_number_rows_is_rank(spark, keys, width, parts):
+def test_number_rows_is_rank(spark, keys, buckets, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
-    got = {r["k"]: r["n"] for r in number_rows(df, "k", "n", width).collect()}
+    got = {r["k"]: r["n"] for r in number_rows(df, "k", "n", buckets).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 

@@ -25,7 +25,7 @@ def test_cleaning_ignores_partitioning(spark, odd_dir, rules):
     try:
         for parts in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            again = clean.clean_postings(raw.repartition(int(parts) + 2), rules, bucket_width=7)
+            again = clean.clean_postings(raw.repartition(int(parts) + 2), rules, buckets=7)
             assert normalized(again.collect()) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -1,6 +1,5 @@
-"""Exact quantiles equal numpy's linear percentiles, on the whole-group path
-and on the bracketed path (small sketch accuracy forces it), with ties and a
-group holding most rows."""
+"""Exact quantiles equal numpy's linear percentiles, with narrow and wide bins,
+ties and a group holding most rows."""
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,15 +13,15 @@ PROBS = [0.25, 0.5, 0.75]
 @settings(max_examples=12, deadline=None)
 @given(
     rows=st.lists(
-        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(min_value=0, max_value=40)),
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(min_value=-20, max_value=40)),
         min_size=1,
         max_size=300,
     ),
-    accuracy=st.sampled_from([3, 10, 10000]),
+    bins_per_e=st.sampled_from([0.1, 2, 4096]),
 )
-def test_matches_numpy(spark, rows, accuracy):
+def test_matches_numpy(spark, rows, bins_per_e):
     df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
-    got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, ["g"], "v", PROBS, accuracy).collect()}
+    got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, ["g"], "v", PROBS, bins_per_e=bins_per_e).collect()}
     want = {}
     for g in {g for g, _ in rows}:
         xs = np.array([v for h, v in rows if h == g], dtype=float)
