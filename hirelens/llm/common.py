@@ -31,6 +31,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that drops rows or changes texts to ``doc_id`` and ``text``, with
+    all other columns kept aside in one, so that no name the step uses meets theirs."""
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(0)])
+    done = step(docs.select("doc_id", "text", rest.alias("other_columns")))
+    return done.select(*[c if c in ("doc_id", "text") else F.col("other_columns")[c].alias(c) for c in docs.columns])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
     return F.transform(F.array(value), body)[0]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import mixed, text_blocks
-from hirelens.llm.common import in_fold, table
+from hirelens.llm.common import apart, in_fold, table
 
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_LINES = 200
@@ -274,7 +274,8 @@ def with_score(docs: DataFrame, field: LineField, name: str = "score") -> DataFr
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the field predicts to be good, with all their columns."""
-    return with_score(docs, learn(docs, labels), "_score").filter(F.col("_score") >= GOOD_FROM).select(*docs.columns)
+    field = learn(docs, labels)
+    return apart(docs, lambda rows: with_score(rows, field).filter(F.col("score") >= GOOD_FROM))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import mixed, text_blocks, words_of
-from hirelens.llm.common import HashFilter, saved, table
+from hirelens.llm.common import apart, HashFilter, saved, table
 from hirelens.llm.components import components
 
 COORDINATES = 20
@@ -300,6 +300,10 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
 
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near copies, with all its columns."""
+    return apart(docs, lambda rows: _first_copies(rows, shingle_words, percent))
+
+
+def _first_copies(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     groups = (
         _grouped_rows(docs, shingle_words, percent)
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_words import POWERS, mixed, text_blocks
-from hirelens.llm.common import HashFilter, let, saved, table
+from hirelens.llm.common import apart, HashFilter, let, saved, table
 from hirelens.llm.keyed_blocks import block_numbers, key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from hirelens.llm.near_copies import whole_groups
 
@@ -402,10 +402,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([kept_bytes(t, s).decode(errors="ignore") if s else t for t, s in pairs], pa.string())
 
-    out = with_spans(docs, "_spans").withColumn("text", F.when(F.size("_spans") > 0, cut("text", "_spans")).otherwise(F.col("text")))
+    text = F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text"))
+    out = apart(docs, lambda rows: with_spans(rows).withColumn("text", text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

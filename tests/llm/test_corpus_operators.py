@@ -175,6 +175,23 @@ def test_bucket_boundaries_are_optimal():
     assert cost(length_buckets.boundaries(lengths, counts, 4)) == best
 
 
+def test_filters_keep_columns_of_any_name(spark, rows):
+    names = ["_score", "score", "_may", "_id", "_hash", "_text", "_spans", "spans", "other_columns"]
+    given = spark.createDataFrame([(i, t, *[f"{n} {i}" for n in names]) for i, t, *_ in rows], ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    filters = [
+        rule_votes.keep_good,
+        lambda docs: line_quality.keep_good(docs, labels),
+        near_copies.keep_first,
+        repeated_passages.without_repeats,
+    ]
+    for keep in filters:
+        kept = keep(given)
+        assert kept.columns == given.columns
+        out = kept.collect()
+        assert out and all(r[n] == f"{n} {r.doc_id}" for r in out for n in names)
+
+
 def test_packing_places_every_byte(docs, rows):
     out = length_buckets.pack(docs, longest=4096, batch_tokens=16_384).collect()
     sizes = collections.Counter()
