@@ -61,7 +61,8 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str, rows
     ``order`` columns to slices of about ``rows_per_task`` rows, numbered inside
     their slice, and shifted by the sizes of the group's earlier slices. Rows
     that agree in every ``order`` column are numbered in any order.
-    ``df`` is read twice, so it should be narrow and stored.
+    ``df`` is worked out three times, twice without the columns that neither
+    ``groups`` nor ``order`` names, so it should rest on stored rows.
     """
     slices = max(1, -(-df.count() // rows_per_task))
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)).cast("int"))

@@ -13,12 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.common import let, numbered, saved, table
+from hirelens.llm.common import let, numbered, table
 
 LONGEST = 8192
 STEP = 8  # boundaries are multiples of this
 BUCKETS = 16
 BATCH_TOKENS = 262_144
+ROWS_PER_TASK = 20_000  # pieces that are sorted together, at most 160 MB of text
 
 
 def boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -63,31 +64,20 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
             F.sequence(F.lit(0), last(data)), lambda i: F.substring(data, i * longest + 1, F.lit(longest))
         ),
     )
-    # Ids repeat or are NULL, so each stored piece gets a key that joins its bytes to its place.
-    stored = saved(
-        docs.select("doc_id", F.posexplode(cut).alias("piece", "tokens")).select(
-            F.monotonically_increasing_id().alias("key"),
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * longest).alias("start"),
-            F.octet_length("tokens").alias("size"),
-            "tokens",
-        ),
-        "pieces",
-    )
-    pieces = stored.drop("tokens")
+    pieces = docs.select("doc_id", F.posexplode(cut).alias("piece", "tokens")).withColumn("size", F.octet_length("tokens"))
     padded = F.greatest(F.ceil(F.col("size") / STEP) * STEP, F.lit(STEP)).cast("int")
     # At most longest / STEP rows.
     histogram = sorted(tuple(r) for r in pieces.groupBy(padded.alias("length")).agg(F.count("*").alias("n")).collect())
     ends = boundaries(np.array([h[0] for h in histogram]), np.array([h[1] for h in histogram]), buckets)
     bucket = F.element_at(F.filter(F.array(*map(F.lit, ends or [STEP])), lambda end: end >= padded), 1)
-    placed = numbered(pieces.withColumn("bucket", bucket), ["bucket"], ["doc_id", "piece"], "place")
+    # The bytes are dealt once, in slices by id and content, and numbered where they land.
+    placed = numbered(pieces.withColumn("bucket", bucket), ["bucket"], ["doc_id", "piece", "tokens"], "place", ROWS_PER_TASK)
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
-    return placed.join(stored.select("key", "tokens"), "key").select(
+    return placed.select(
         "doc_id",
         "piece",
-        "start",
-        F.octet_length("tokens").cast("long").alias("n_tokens"),
+        (F.col("piece").cast("long") * longest).alias("start"),
+        F.col("size").cast("long").alias("n_tokens"),
         "bucket",
         F.floor(F.col("place") / room).alias("batch"),
         (F.col("place") % room).cast("int").alias("slot"),
