@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule list accepted for compilation into one expression.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -27,9 +24,7 @@ class Rule:
 def load_rules(rules: DataFrame) -> dict[str, list[Rule]]:
     """Read a ``(rule_id, rule_kind, rule_pos, label, keyword)`` table into
     ordered rule lists per kind. Ties on position keep ``rule_id`` order."""
-    rows = rules.select("rule_id", "rule_kind", "rule_pos", "label", "keyword").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rows")
+    rows = rules.select("rule_id", "rule_kind", "rule_pos", "label", "keyword").collect()
     rows.sort(key=lambda r: (r["rule_kind"], r["rule_pos"], r["rule_id"]))
     out: dict[str, list[Rule]] = {}
     for r in rows:

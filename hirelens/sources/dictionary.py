@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest dictionary compiled into one match expression.
-MAX_TERMS = 20000
-
 
 @dataclass(frozen=True)
 class Term:
@@ -49,17 +46,12 @@ def dictionary_terms(dictionary: DataFrame) -> DataFrame:
 def load_terms(dictionary: DataFrame) -> list[Term]:
     """Distinct terms in position order, for compiling the match expression.
 
-    The dictionary is configuration of bounded size; refuse one that is not.
+    The dictionary is configuration that people keep, so it is read whole.
     """
-    listed_terms = dictionary.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).collect()[0][0]
-    if listed_terms > MAX_TERMS:
-        raise ValueError(f"dictionary lists {listed_terms} terms; at most {MAX_TERMS} are supported")
     rows = dictionary.select("cat_pos", "category", "terms").collect()
     listed = [
         (r["category"], t) for r in sorted(rows, key=lambda r: r["cat_pos"]) for t in (r["terms"] or [])
     ]
-    if len(listed) > MAX_TERMS:
-        raise ValueError(f"dictionary lists more than {MAX_TERMS} terms")
     out: dict[str, Term] = {}
     for pos, (category, name) in enumerate(listed, start=1):
         if name is not None and name not in out:

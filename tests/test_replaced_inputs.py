@@ -43,8 +43,8 @@ def test_star_and_reports_follow_postings(spark, data_dir, caplog):
     with caplog.at_level(logging.INFO, "hirelens.star"):
         replace(spark, data_dir, "raw_postings", few.unionByName(again))
         assert counts(warehouse.load_star_schema(spark, data_dir))["fact_jobs"] == 20
-    assert "removed 1 duplicates of 21 postings" in caplog.text
-    assert "of 20 postings have a salary" in caplog.text
+    for line in ("rows: loaded 21", "rows: duplicates_removed 1", "rows: remaining 20", "salary: with_salary 10 (50%)"):
+        assert line in caplog.text
     assert sum(r["job_count"] for r in reports.category_share(spark, data_dir).collect()) == 20
 
 
