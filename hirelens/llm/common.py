@@ -87,15 +87,17 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str, rows
 
 class HashFilter:
     """A set of 64-bit hashes that never denies a member and sometimes claims
-    another value. It holds one bit for each value of the leading ``BITS`` bits,
+    another value. It holds one bit for each value of the last ``BITS`` bits,
     16 MB however many hashes there are, so it can always be broadcast. With few
-    members it spares most rows of a large table the shuffle of a join."""
+    members it spares most rows of a large table the shuffle of a join.
+    The last bits also tell apart hashes that are the smallest of many, whose
+    leading bits are mostly zero."""
 
     BITS = 27
 
     def __init__(self, hashes: DataFrame) -> None:
         """``hashes``: one column of longs."""
-        place = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - self.BITS)
+        place = F.col(hashes.columns[0]).bitwiseAND((1 << self.BITS) - 1)
         slices = (
             hashes.select(place.alias("place"))
             .groupBy(F.shiftright("place", 15).alias("slice"))
@@ -108,7 +110,7 @@ class HashFilter:
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each unsigned hash may be a member."""
-        at = hashes >> np.uint64(64 - self.BITS)
+        at = hashes & np.uint64((1 << self.BITS) - 1)
         return (self.shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
