@@ -16,7 +16,7 @@ from hirelens.functions.quantiles import exact_quantiles
 from hirelens.functions.sampling import sample_exact
 from hirelens.operators.clean import star_sql
 from hirelens.operators.demand import OVERALL_CTE
-from hirelens.operators import demand, fit, job_matches, market, pay, star as star_ops, trends
+from hirelens.operators import demand, fit, job_matches, market, moves, pay, star as star_ops, trends
 from hirelens.plans.star import Star, star_for
 from hirelens.sources import tables
 
@@ -64,6 +64,12 @@ def monthly_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_skill_demand(s.postings, s.tags())
 
 
+def career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a move from one job category to another changes in pay, and the skills to add."""
+    s = star_for(spark, data_dir)
+    return moves.career_moves(s.postings, s.tags())
+
+
 def skill_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.skill_category_totals(star_for(spark, data_dir).tags())
 

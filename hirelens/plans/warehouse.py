@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.functions import rules as R
+from hirelens.functions.ids import number_rows
 from hirelens.functions.numbers import pct_half_up_sql
-from hirelens.operators.clean import CLEAN_POSTINGS_SQL, clean_postings_ctes, star_sql
+from hirelens.operators import survey_pay
+from hirelens.operators.clean import CLEAN_POSTINGS_SQL, DEFAULT_CATEGORY, clean_postings, clean_postings_ctes, star_sql
 from hirelens.operators import demand, fit, market, pay
 from hirelens.operators import star as star_ops
 from hirelens.plans import ingest
 from hirelens.plans.star import Star, build_from_raw, load_config, star_for, star_inputs
 from hirelens.session import path_fingerprint, work_path
 from hirelens.sources import csv as csv_io
+from hirelens.sources import feed as feed_ops
 from hirelens.sources import storage, tables
+from hirelens.sources.pages import timed_job_cards
 
 log = logging.getLogger("hirelens.warehouse")
 
@@ -241,6 +246,17 @@ def postings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, schemas.CLEAN_POSTINGS)
 
 
+def refreshed_star(spark: SparkSession, data_dir: str, raw: DataFrame, job: str) -> tuple[Star, LoadedStar]:
+    """Clean, tag and load stored raw postings below the folder of ``job``."""
+    rules, terms = load_config(spark, data_dir)
+    root = work_path(spark, "out", path_fingerprint(data_dir), job)
+    with storage.output(spark, f"{root}/stages") as stages:
+        star = build_from_raw(spark, raw, rules, terms, stages)
+    loaded = publish_star(spark, star.postings, star.dim, star.bridge, f"{root}/warehouse")
+    register_views(loaded)
+    return star, loaded
+
+
 def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, clean, tag and load in one run; one row of stage counts.
 
@@ -249,12 +265,7 @@ def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stop at any stage rebuilds the same tables from the same inputs.
     """
     raw = ingest.ingest_sources(spark, data_dir)
-    rules, terms = load_config(spark, data_dir)
-    root = work_path(spark, "out", path_fingerprint(data_dir), "refresh")
-    with storage.output(spark, f"{root}/stages") as stages:
-        star: Star = build_from_raw(spark, raw, rules, terms, stages)
-    loaded = publish_star(spark, star.postings, star.dim, star.bridge, f"{root}/warehouse")
-    register_views(loaded)
+    _, loaded = refreshed_star(spark, data_dir, raw, "refresh")
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()
     skills = loaded.dim.agg(F.count(F.lit(1))).scalar()
     pairs = loaded.bridge.agg(F.count(F.lit(1))).scalar()
@@ -273,6 +284,30 @@ def full_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pages_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the cards of stored result pages, clean, tag and load them; the
+    loaded postings with the number of skills each asks for.
+
+    Cards count in the order their pages were fetched, so of equal cards the
+    first one seen stays. Pages without cards add nothing.
+    """
+    order = ["fetched", "page_id", "card_pos"]
+    cards = storage.stored(timed_job_cards(tables.result_pages(spark, data_dir)), "page_cards")
+    numbered = number_rows(cards.withColumn("fetched", F.unix_micros("fetched_at")), order, "src_seq", bucket_col="fetched")
+    unknown = {"seniority": F.lit(None).cast("string"), "date_posted": F.lit(None).cast("date")}
+    raw = ingest.write_raw_postings(numbered.withColumns(unknown), ingest.output_path(spark, data_dir, "page_postings"))
+    star, loaded = refreshed_star(spark, data_dir, raw, "page_refresh")
+    skills = loaded.bridge.groupBy("job_id").agg(F.count(F.lit(1)).alias("skill_count"))
+    return star.postings.join(skills, "job_id", "left").fillna(0, ["skill_count"])
+
+
+def posted_vs_survey_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay that the feed's postings advertise beside surveyed pay, per job category."""
+    rules = R.load_rules(tables.match_rules(spark, data_dir))
+    postings = clean_postings(ingest.ingest_sources(spark, data_dir), rules).where(F.col("source") == feed_ops.FEED_SOURCE)
+    return survey_pay.posted_vs_survey_pay(postings, tables.survey_responses(spark, data_dir), rules.get("category", []))
+
+
 # Reference SQL (DuckDB) for the warehouse jobs' results.
 LOAD_STAR_SCHEMA_SQL = star_sql(
     """SELECT 'fact_jobs' AS table_name, count(*) AS row_count FROM postings
@@ -353,3 +388,19 @@ FROM postings""",
     before=ingest.INGEST_CTES,
     source_ctes=clean_postings_ctes("ingested", date_is_text=False),
 )
+
+POSTED_VS_SURVEY_PAY_SQL = f"""WITH {ingest.INGEST_CTES.strip()},{clean_postings_ctes("ingested", date_is_text=False)},
+posted AS (
+  SELECT job_category, count(*) AS n, quantile_cont(salary_avg, 0.5) AS median FROM postings
+  WHERE source = '{feed_ops.FEED_SOURCE}' AND salary_avg IS NOT NULL GROUP BY job_category
+),
+answers AS (
+  SELECT coalesce((SELECT arg_min(m.label, m.rule_pos * 100000000 + m.rule_id) FROM match_rules m
+                   WHERE m.rule_kind = 'category' AND contains(lower(s.job_title), m.keyword)), '{DEFAULT_CATEGORY}') AS job_category,
+         CAST(s.salary_in_usd AS DOUBLE) AS pay
+  FROM survey_responses s WHERE s.salary_in_usd IS NOT NULL
+),
+surveyed AS (SELECT job_category, count(*) AS n, quantile_cont(pay, 0.5) AS median FROM answers GROUP BY job_category)
+SELECT coalesce(p.job_category, s.job_category) AS job_category, coalesce(p.n, 0) AS posted_count, p.median AS posted_median,
+       coalesce(s.n, 0) AS survey_count, s.median AS survey_median, p.median / nullif(s.median, 0) AS pay_ratio
+FROM posted p FULL JOIN surveyed s ON p.job_category = s.job_category"""

@@ -19,7 +19,7 @@ from hirelens.operators.skills import spread
 from hirelens.sources import html_cards
 
 CARD_SCHEMA = (
-    "page_id bigint, card_pos int, job_title string, company string, location string, "
+    "page_id bigint, fetched_at timestamp, card_pos int, job_title string, company string, location string, "
     "salary_text string, description string, url string"
 )
 CARD_FIELDS = ("card_pos", "job_title", "company", "location", "salary_text", "description", "url")
@@ -41,6 +41,7 @@ def _cards_mapper():
         schema = pa.schema(
             [
                 ("page_id", pa.int64()),
+                ("fetched_at", pa.timestamp("us", "UTC")),
                 ("card_pos", pa.int32()),
                 ("job_title", pa.string()),
                 ("company", pa.string()),
@@ -53,11 +54,13 @@ def _cards_mapper():
         for batch in batches:
             cols: dict[str, list] = {name: [] for name in schema.names}
             ids = batch.column("page_id").to_pylist()
+            times = batch.column("fetched_at").to_pylist()
             urls = batch.column("url").to_pylist()
             pages = batch.column("html").to_pylist()
-            for page_id, url, html in zip(ids, urls, pages):
+            for page_id, fetched_at, url, html in zip(ids, times, urls, pages):
                 for card in extract(html, url):
                     cols["page_id"].append(page_id)
+                    cols["fetched_at"].append(fetched_at)
                     for name in CARD_FIELDS:
                         cols[name].append(card[name])
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
@@ -67,11 +70,17 @@ def _cards_mapper():
 
 def extract_job_cards(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One row per titled card with parsed annual pay."""
-    cards = spread(pages.select("page_id", "url", "html")).mapInArrow(_cards_mapper(), CARD_SCHEMA)
+    return timed_job_cards(pages.withColumn("fetched_at", F.lit(None).cast("timestamp")), source).drop("fetched_at")
+
+
+def timed_job_cards(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The rows of ``extract_job_cards``, each with the time its page was fetched."""
+    cards = spread(pages.select("page_id", "fetched_at", "url", "html")).mapInArrow(_cards_mapper(), CARD_SCHEMA)
     titled = cards.where(F.col("job_title").isNotNull() & (F.col("job_title") != ""))
     lo, hi = parse_pay_text(F.col("salary_text"))
     return titled.select(
         "page_id",
+        "fetched_at",
         "card_pos",
         "job_title",
         "company",

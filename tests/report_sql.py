@@ -1,6 +1,6 @@
 """Pairs of (report, reference SQL) checked against each other."""
 
-from hirelens.operators import clean, demand, fit, job_matches, market, pay, pay_history, skills, star, trends
+from hirelens.operators import clean, demand, fit, job_matches, market, moves, pay, pay_history, skills, star, trends
 from hirelens.plans import ingest, inputs, reports, warehouse
 from hirelens.streaming import clean_stream, feed_stream
 
@@ -12,6 +12,7 @@ REPORT_SQL = {
     "skill_demand_overall": (reports.skill_demand_overall, demand.SKILL_DEMAND_OVERALL_SQL),
     "top_skills": (reports.top_skills, demand.TOP_SKILLS_SQL),
     "monthly_skill_demand": (reports.monthly_skill_demand, trends.MONTHLY_SKILL_DEMAND_SQL),
+    "career_moves": (reports.career_moves, moves.CAREER_MOVES_SQL),
     "skill_category_totals": (reports.skill_category_totals, demand.SKILL_CATEGORY_TOTALS_SQL),
     "skill_hierarchy": (reports.skill_hierarchy, demand.SKILL_HIERARCHY_SQL),
     "skill_stats": (reports.skill_stats, demand.SKILL_STATS_SQL),
@@ -67,6 +68,7 @@ REPORT_SQL.update(
         "postings_csv_round_trip": (warehouse.postings_csv_round_trip, warehouse.POSTINGS_CSV_ROUND_TRIP_SQL),
         "load_validation_report": (warehouse.load_validation_report, warehouse.LOAD_VALIDATION_REPORT_SQL),
         "full_market_refresh": (warehouse.full_market_refresh, warehouse.FULL_MARKET_REFRESH_SQL),
+        "posted_vs_survey_pay": (warehouse.posted_vs_survey_pay, warehouse.POSTED_VS_SURVEY_PAY_SQL),
         "stream_feed_ingest": (feed_stream.stream_feed_ingest, ingest.STREAM_FEED_INGEST_SQL),
         "stream_clean_postings": (clean_stream.stream_clean_postings, clean.CLEAN_POSTINGS_SQL),
     }
