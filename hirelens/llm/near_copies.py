@@ -1,15 +1,16 @@
-"""Near-copy detection by an inverted join on MinHash signature coordinates.
+"""Near-copy detection by an inverted join on bands of MinHash signatures.
 
 A text is the set of its distinct word shingles. Texts with equal sets become
 one node. Every node has a signature of ``COORDINATES`` minimum hashes, and two
 nodes of similarity 0.8 agree in about 0.8 of them. Nodes are posted under their
-coordinate-value pairs, rarest pairs first. Two nodes that agree in at least
-``MATCHES`` coordinates must meet under one of their first
-``COORDINATES - MATCHES + 1`` pairs, so each node skips its longest lists.
-Inside a list the agreeing coordinates are counted; nodes over the threshold are
+bands, ``ROWS`` neighbouring coordinates each, so only texts that share much of
+their shingles meet in a list, however many texts share a common one. Inside a
+list the agreeing coordinates are counted; nodes that agree in ``MATCHES`` are
 candidates, and their links are confirmed on the full shingle sets.
 
-A pair of similarity 0.8 stays under the threshold with probability 2e-7.
+A pair of similarity 0.8 has no common band with probability 5e-8, and stays
+under the threshold with probability 3e-8. Few pairs below 0.5 reach it, so
+groups of candidates stay close to the true ones as the number of texts grows.
 
 Lists and groups never turn into all of their pairs: a search from node to node
 looks only at nodes it has not reached yet and returns one link for each new
@@ -30,12 +31,15 @@ from hirelens.llm.byte_words import mixed, text_blocks, words_of
 from hirelens.llm.common import apart, HashFilter, saved, table
 from hirelens.llm.components import components
 
-COORDINATES = 20
-MATCHES = 6
+COORDINATES = 128
+ROWS = 4
+MATCHES = 76
 GROUP = 20_000  # nodes of one list that a single task compares
 GROUP_SHINGLES = 20_000_000  # shingles of candidate texts that a single task holds
 
-_KEYS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+SIGNED_AT_ONCE = 1 << 16  # shingles, about
+
+_KEYS = mixed(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)).astype(np.uint32)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -59,24 +63,55 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of a set under each of the coordinates' hash functions, in 32 bits."""
-    least = [((shingles ^ a) * (b | np.uint64(1))).min() for a, b in zip(_KEYS[::2], _KEYS[1::2])]
-    return (np.array(least, np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """One row per set, none of them empty: its smallest hash under each of the
+    coordinates' hash functions, in 32 bits."""
+    shingles = np.concatenate(sets).astype(np.uint32)
+    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    least = [np.minimum.reduceat((shingles ^ a) * (b | np.uint32(1)), starts) for a, b in zip(_KEYS[::2], _KEYS[1::2])]
+    return np.stack(least, axis=1)
+
+
+def bands(signed: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of every ``ROWS`` neighbouring coordinates of each signature."""
+    rows = signed.reshape(len(signed), COORDINATES // ROWS, ROWS).astype(np.uint64)
+    out = rows[:, :, 0]
+    for k in range(1, ROWS):
+        out = mixed(out * np.uint64(3) + rows[:, :, k])
+    return out.astype(np.uint32).view(np.int32)
 
 
 def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Of each text its node, its bands, and the last byte of every coordinate as its signature."""
     for batch in batches:
-        counts, nodes, signatures = [], [], []
+        counts, nodes, shorts, posts = [], [], [], []
+        held: list[np.ndarray] = []
+        size_held = 0
+
+        def sign() -> None:
+            full = [s for s in held if len(s)]
+            signed = signatures(full) if full else np.empty((0, COORDINATES), np.uint32)
+            rows = zip(signed.astype(np.uint8), bands(signed))
+            for s in held:
+                short, post = next(rows) if len(s) else (None, None)
+                shorts.append(None if short is None else short.tobytes())
+                posts.append(post)
+            held.clear()
+
         with np.errstate(over="ignore"):
             for s in shingle_sets(batch.column("text"), size):
                 counts.append(len(s))
                 nodes.append(int(mixed(s * np.uint64(7)).sum().astype(np.int64)) if len(s) else None)
-                signatures.append(signature(s).tolist() if len(s) else None)
+                held.append(s)
+                size_held += len(s)
+                if size_held >= SIGNED_AT_ONCE:
+                    sign()
+                    size_held = 0
+            sign()
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()),
-             pa.array(nodes, pa.int64()), pa.array(signatures, pa.list_(pa.int32()))],
-            ["doc_id", "text_hash", "n_shingles", "node", "signature"],
+             pa.array(nodes, pa.int64()), pa.array(shorts, pa.binary()), pa.array(posts, pa.list_(pa.int32()))],
+            ["doc_id", "text_hash", "n_shingles", "node", "signature", "bands"],
         )
 
 
@@ -121,10 +156,16 @@ def _linked(nodes: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes[found[:, 0]]), pa.array(nodes[found[:, 1]])], ["a", "b"])
 
 
+def _signatures_of(table: pa.Table) -> np.ndarray:
+    """Column ``signature`` with one row of bytes per node."""
+    joined = b"".join(table.column("signature").to_pylist())
+    return np.frombuffer(joined, np.uint8).reshape(-1, COORDINATES)
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates of each list: nodes that agree in ``MATCHES`` coordinates."""
-    for table, offsets in whole_groups(batches, ["coordinate", "value", "part"]):
-        s = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    for table, offsets in whole_groups(batches, ["band", "value", "part"]):
+        s = _signatures_of(table)
         pairs = []
         twos = offsets[:-1][np.diff(offsets) == 2]
         hit = twos[(s[twos] == s[twos + 1]).sum(axis=1) >= MATCHES]
@@ -163,13 +204,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         sets = table.column("shingles").combine_chunks()
         at, elements = sets.offsets.to_numpy(), sets.flatten().to_numpy()
         at = at - at[0]
-        pairs = []
+        signed, pairs = _signatures_of(table), []
         for a, b in zip(offsets[:-1], offsets[1:]):
             if b - a > 1:
                 _, ids = np.unique(elements[at[a] : at[b]], return_inverse=True)
-                with np.errstate(over="ignore"):
-                    signs = np.stack([signature(elements[i:j].view(np.uint64)) for i, j in zip(at[a:b], at[a + 1 : b + 1])])
-                pairs.extend((a + x, a + y) for x, y in _similar(ids, np.diff(at[a : b + 1]), signs, percent))
+                pairs.extend((a + x, a + y) for x, y in _similar(ids, np.diff(at[a : b + 1]), signed[a:b], percent))
         yield _linked(table.column("node").to_numpy(), pairs)
 
 
@@ -191,20 +230,11 @@ def _grouped(rows: DataFrame, *keys: str) -> DataFrame:
 
 def candidate_groups(nodes: DataFrame) -> DataFrame:
     """(``node``, ``root``) of the nodes that have a candidate partner; all
-    partners of a node share its root. ``nodes`` has node and signature."""
-    posts = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    lengths = posts.groupBy("coordinate", "value").agg(F.count("*").alias("members")).filter("members > 1")
-    ranked = (
-        posts.join(lengths, ["coordinate", "value"])
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("members", "coordinate", "value"))).alias("lists"), F.count("*").alias("n"))
-        # Coordinates whose value no other node has come first in the order; they need no list.
-        .select("node", F.slice("lists", 1, F.greatest(F.lit(0), F.lit(1 - MATCHES) + F.col("n")).cast("int")).alias("lists"))
-    )
-    posted = ranked.join(nodes, "node").select("node", "signature", F.explode("lists").alias("l")).select(
-        "node", "signature", "l.members", "l.coordinate", "l.value"
-    )
-    links = _grouped(_dealt(posted, F.col("members"), GROUP, "coordinate", "value"), "coordinate", "value", "part").mapInArrow(
+    partners of a node share its root. ``nodes`` has node, signature and bands."""
+    posts = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    lengths = posts.groupBy("band", "value").agg(F.count("*").alias("members")).filter("members > 1")
+    posted = posts.join(lengths, ["band", "value"]).join(nodes.select("node", "signature"), "node")
+    links = _grouped(_dealt(posted, F.col("members"), GROUP, "band", "value"), "band", "value", "part").mapInArrow(
         _alike, "a long, b long"
     )
     return components(saved(links.distinct(), "candidate_links"))
@@ -225,16 +255,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     return _grouped_rows(docs, shingle_words, percent).drop("first")
 
 
+def signed_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles, node, signature and bands of each row; the last three are NULL without words."""
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        lambda batches: _signed(batches, shingle_words),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, "
+        "node long, signature binary, bands array<int>",
+    )
+
+
 def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The rows of ``near_copies`` with column ``first``: whether id and text are
     those that stand for the group. One text does so, also where ids repeat or are NULL."""
-    signed = saved(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")).mapInArrow(
-            lambda batches: _signed(batches, shingle_words),
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n_shingles long, node long, signature array<int>",
-        ),
-        "signatures",
-    )
+    signed = saved(signed_texts(docs, shingle_words), "signatures")
     nodes = saved(
         signed.filter("node is not null")
         .groupBy("node")
@@ -243,29 +276,31 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
             F.min(F.struct("doc_id", "text_hash")).alias("shown"),
             F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("front"),
             F.first("signature").alias("signature"),
+            F.first("bands").alias("bands"),
             F.first("n_shingles").alias("n_shingles"),
         ),
         "distinct_texts",
     )
     shown = saved(
-        candidate_groups(nodes).join(nodes, "node").select("node", "root", "n_shingles", "shown.*"), "candidates"
+        candidate_groups(nodes).join(nodes, "node").select("node", "root", "n_shingles", "signature", "shown.*"), "candidates"
     )
     sizes = shown.groupBy("root").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"))
     candidates, _ = HashFilter(shown.select("text_hash")).split(docs, F.xxhash64("text"))
     texts = shown.join(
         candidates.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text"),
         F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")),
-    ).select("node", "root", "text")
+    ).select("node", "root", "signature", "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             with np.errstate(over="ignore"):
                 sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), shingle_words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("root"), pa.array(sets, pa.list_(pa.int64()))], ["node", "root", "shingles"]
+                [*[batch.column(c) for c in ("node", "root", "signature")], pa.array(sets, pa.list_(pa.int64()))],
+                ["node", "root", "signature", "shingles"],
             )
 
-    sets = texts.mapInArrow(with_sets, "node long, root long, shingles array<bigint>").join(sizes, "root")
+    sets = texts.mapInArrow(with_sets, "node long, root long, signature binary, shingles array<bigint>").join(sizes, "root")
     links = _grouped(_dealt(sets, F.col("total"), GROUP_SHINGLES, "root"), "root", "part").mapInArrow(
         lambda batches: _confirmed(batches, percent), "a long, b long"
     )
@@ -281,7 +316,7 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
         "node", F.coalesce("component_id", "least").alias("component_id"), F.coalesce("group_front", "front").alias("front")
     )
     return (
-        signed.drop("signature")
+        signed.drop("signature", "bands")
         .join(named, "node", "left")
         .select(
             "doc_id",

@@ -105,6 +105,18 @@ def test_near_copies_match_all_pairs(docs, rows, limits, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
 
 
+def test_only_near_copies_become_candidates(spark):
+    # Made-up texts: all share a third of their word pairs, and the last two nearly all of them.
+    common = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*common, *(f"own{t}x{i}" for i in range(100))]) for t in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[-1] + " end")], "doc_id long, text string")
+    nodes = near_copies.signed_texts(docs, 2).cache()
+    found = near_copies.candidate_groups(nodes).join(nodes, "node").collect()
+    assert sorted(r.doc_id for r in found) == [59, 60]
+    blank = spark.createDataFrame([(0, ""), (1, None)], docs.schema).coalesce(1)
+    assert [(r.n_shingles, r.node, r.bands) for r in near_copies.signed_texts(blank, 2).collect()] == [(0, None, None)] * 2
+
+
 def test_one_near_copy_stays_without_own_ids(spark):
     words = [f"w{i}" for i in range(60)]
     copies = lambda own, ids: [(i, " ".join([own, *words, f"end{k}"])) for k, i in enumerate(ids)]
