@@ -38,6 +38,7 @@ LENGTH = 200
 PIECE = 64
 SHARD = 1 << 20  # bytes of passages that one suffix array covers
 TASK = 8 << 20  # bytes of passages that one task sorts, about
+BLOCK = 1 << 18  # bytes of texts hashed at once; their hashes and anchors take 80 times as much memory
 PASSAGE = 1 << 16  # most windows in one passage; a longer one goes on in the next
 PART = 4 << 20  # fingerprints that one merging task holds, about
 
@@ -100,10 +101,10 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
     for k in range(1, 8):
         eight <<= np.uint64(8)
         eight |= ends[k : n + depth + k]
-    order = np.argsort(eight[:n])
-    slots = np.arange(n)
+    order = np.argsort(eight[:n]).astype(np.int32)  # a shard's places fit 32 bits
+    slots = np.arange(n, dtype=np.int32)
     keys = eight[order]
-    group = np.zeros(n + 1, np.int64)  # of each suffix: the first slot of those that tie with it, from 1
+    group = np.zeros(n + 1, np.int32)  # of each suffix: the first slot of those that tie with it, from 1
     done = 8
     while True:
         new = np.r_[True, keys[1:] != keys[:-1]]
@@ -129,31 +130,31 @@ def common_prefixes(order: np.ndarray, group: np.ndarray, eight: np.ndarray, dep
     order among themselves; they share ``depth`` bytes and imply nothing.
     """
     n = len(order)
-    before = np.full(n, -1)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     tied = (group == group[before]) & (before >= 0)
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros(n, np.int32)
     step = 64
-    places = np.arange(0, n, step)
+    places = np.arange(0, n, step, dtype=np.int32)
     while True:
         places = places[(before[places] >= 0) & ~tied[places]]
         active = places
         while len(active):
             x = eight[active + shared[active]] ^ eight[before[active] + shared[active]]
-            same = sum((x < np.uint64(1 << (8 * k))).astype(np.int64) for k in range(8))
+            same = sum((x < np.uint64(1 << (8 * k))).astype(np.int32) for k in range(8))
             shared[active] += same
             active = active[(same == 8) & (shared[active] < depth)]
         if step == 1:
             return np.where(tied, depth, np.minimum(shared, depth))[order]
         step //= 2
-        places = np.arange(step, n, 2 * step)
+        places = np.arange(step, n, 2 * step, dtype=np.int32)
         shared[places] = np.maximum(shared[places - step] - step, 0)
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column("text")):
+            for _, data, offsets in text_blocks(batch.column("text"), BLOCK):
                 if len(data) >= LENGTH:
                     yield pa.RecordBatch.from_arrays([pa.array(anchor_places(data, offsets).view(np.int64))], ["anchor"])
 
@@ -174,7 +175,7 @@ def _passages(batches: Iterator[pa.RecordBatch], repeated: HashFilter, id_type:
     the same place in every copy. Its last window's bytes may lie in the next one too."""
     for batch in batches:
         ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
-        for row, data, offsets in text_blocks(batch.column("text")):
+        for row, data, offsets in text_blocks(batch.column("text"), BLOCK):
             if len(data) < LENGTH:
                 continue
             _, least, whole = anchors(data, offsets)
@@ -208,7 +209,7 @@ def _shards(batches: Iterator[pa.RecordBatch], places: pa.DataType, most: int) -
         offsets = np.cumsum([0] + [len(h["data"]) for h in held])
         _, least, whole = anchors(data, offsets)
         order, group, eight = suffix_array(data, LENGTH)
-        kind = np.empty(len(data), np.int64)
+        kind = np.empty(len(data), np.int32)
         kind[order] = np.cumsum(common_prefixes(order, group, eight, LENGTH) < LENGTH)
         kind = kind[: len(whole)][whole]
         spots = [{"doc_id": h["doc_id"], "text_hash": h["text_hash"], "start": h["start"], "size": len(h["data"])} for h in held]

@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirelens.llm import (
@@ -126,6 +128,18 @@ def test_one_near_copy_stays_without_own_ids(spark):
     assert sorted(str(r.doc_id) for r in kept) == ["7", "None"]
 
 
+def test_anchors_need_little_memory_however_many_texts_a_batch_holds():
+    # Made-up texts, 4 MB in all.
+    data = np.random.default_rng(3).bytes(2 << 20).hex()
+    batch = pa.RecordBatch.from_arrays([pa.array([data[k : k + 4096] for k in range(0, len(data), 4096)])], ["text"])
+    tracemalloc.start()
+    with np.errstate(over="ignore"):
+        found = sum(len(b) for b in repeated_passages._anchored(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0 and peak < 40 << 20
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 1000])  # the second parts most copies
 def test_repeated_passages_match_all_windows(docs, rows, shard, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD", shard)
