@@ -142,6 +142,16 @@ def test_without_labelled_findings_patterns_alone_count(spark):
     assert secret_scan.with_findings(docs.limit(0), model).count() == 0
 
 
+def test_all_findings_count(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TASK", 300_000)  # several tasks learn
+    rng = random.Random(5)  # made-up tokens and numbers, with some that look alike
+    rows = [(" id ", ("%020x" if i % 2 and i % 50 > 1 else "%d") % rng.getrandbits(80), " ", i % 2 == 1) for i in range(20_000)]
+    model = secret_scan.learn(spark.createDataFrame(rows, secret_scan.LABELLED))
+    held_out = [r[:3] for r in rows if r[3] and hashlib.sha256(r[1].encode()).digest()[0] % 10 > 7]
+    found = (model.probabilities(held_out) >= model.threshold - 1e-12).sum()
+    assert found == int(np.ceil(secret_scan.RECALL * len(held_out)))
+
+
 def test_threshold_keeps_recall():
     rng = random.Random(2)
     parts = [(" id ", "%020x" % rng.getrandbits(80) if i % 2 else str(rng.getrandbits(66)), " ") for i in range(2000)]
